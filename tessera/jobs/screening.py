@@ -39,7 +39,7 @@ def write_cohort_history(
     months = month_range(first_month, last_month)
     replace_period(published, path, "compreferencia", months)
     hist = read_partitioned(spark, path, _history_schema())
-    return hist.where(hist.compreferencia.isin(months))
+    return hist.where(hist.compreferencia.isin(months)).select(*[c.name for c in plan.SNAPSHOT_COLUMNS])
 
 
 def enrolment_month_expand(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -75,9 +75,10 @@ def add_months_to_key(key: ColumnOrName, n: int | Column) -> Column:
 
 
 def month_keys_between(first: ColumnOrName, last: ColumnOrName) -> Column:
-    """Array of the month keys from ``first`` to ``last`` inclusive; empty when last < first.
+    """Array of the month keys from ``first`` to ``last`` inclusive.
 
-    NULL bounds give NULL, which ``explode`` turns into no rows.
+    A span that ends before it starts, or a NULL bound, gives NULL, which
+    ``explode`` turns into no rows.
     """
     lo = month_index(first)
     hi = month_index(last)

@@ -1,8 +1,9 @@
 """Lookups: decoding keys through code lists and dimensions.
 
-A lookup is a left join of a fact to one row per key of a map. The map is first
-reduced to one row per key (the first row by a given order wins), so a lookup
-never multiplies fact rows. Small maps of fixed size (the code list) are
+A lookup is a left join of a fact to one row per key of a map, so it never
+multiplies fact rows. The dimension tables promise unique keys and are joined
+as they are; a map without that promise is first reduced with ``one_per_key``
+(the first row by a given order wins). Small maps of fixed size (the code list) are
 broadcast explicitly; dimensions that grow with the data are left to the planner,
 which broadcasts them only under ``spark.sql.autoBroadcastJoinThreshold`` (by
 plan statistics) or at run time under adaptive execution, and otherwise uses a
@@ -92,5 +93,5 @@ def decode(
 
 
 def code_names(code_table: DataFrame) -> DataFrame:
-    """The code list as one (chave, nome) row per key."""
-    return code_table.select("chave", "nome").dropDuplicates(["chave"])
+    """The code list as (chave, nome); its keys are unique, as the code list promises."""
+    return code_table.select("chave", "nome")

@@ -11,14 +11,14 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
 from ..functions.dates import age_years, month_key
 from ..functions.numbers import CENT, TENTH, round_to_step
 from ..functions.text import text_before_markers
-from ..operators.lookups import code_names, key_text, lookup, one_per_key
+from ..operators.lookups import code_names, key_text, lookup
 from ..operators.ranking import top_k_per_group
 
 AMOUNT_COLUMNS = ("quantidadecobrada", "total", "cobrado", "glosado", "coparticip")
@@ -45,7 +45,7 @@ def money_sum(c: str) -> Column:
 
 def member_age_band(claims: DataFrame, member: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Adds ``faixa_etaria`` of the line's member (``dependente``) on ``as_of``."""
-    births = member.select("chave", "dtnascimento")
+    births = member.select("chave", "dtnascimento")  # member keys are unique
     j = lookup(claims, "dependente", births, "chave", {"dtnascimento": "_nasc"})
     age = age_years("_nasc", F.lit(as_of))
     return j.withColumn("faixa_etaria", rules.age_band(age)).drop("_nasc", "_hit__nasc")
@@ -130,15 +130,37 @@ def claim_bundle_flag(claim_line: DataFrame, bundle_item: DataFrame) -> DataFram
 
 
 def entity_codes(entity: DataFrame) -> DataFrame:
-    return entity.select("chave", "codigo", "nome", "classe").dropDuplicates(["chave"])
+    """Entity keys with code, name and class (keys are unique, as the entity table promises)."""
+    return entity.select("chave", "codigo", "nome", "classe")
+
+
+def provider_dimension(entity: DataFrame, code_table: DataFrame) -> DataFrame:
+    """Entities with their class name resolved on the dimension side.
+
+    ``classe_nome`` is the code name of the entity's class, or the class digits
+    when the code list lacks it, NULL for a NULL class. Joining this once per
+    role gives every provider attribute the claim fact needs.
+    """
+    j = lookup(entity_codes(entity), "classe", code_names(code_table), "chave", {"nome": "_cn"}, broadcast=True)
+    return j.select(
+        "chave", "codigo", "nome",
+        F.when(F.col("_hit__cn"), F.col("_cn")).otherwise(key_text("classe")).alias("classe_nome"),
+    )
+
+
+def _role(j: DataFrame, role: str, dim: DataFrame, attrs: dict[str, str]) -> DataFrame:
+    """Join ``dim`` on the role key, adding ``attrs`` {dim column: new name} and ``_hit_<role>``."""
+    m = dim.select(F.col("chave").alias(f"_k_{role}"), F.lit(True).alias(f"_hit_{role}"),
+                   *[F.col(src).alias(dst) for src, dst in attrs.items()])
+    return j.join(m, F.col(role) == F.col(f"_k_{role}"), "left").drop(f"_k_{role}")
 
 
 def with_provider_network(lines: DataFrame, entity: DataFrame) -> DataFrame:
     ent = entity_codes(entity)
-    j = lookup(lines, "credenciado", ent, "chave", {"codigo": "_cod_cred"})
-    j = lookup(j, "executante", ent, "chave", {"codigo": "_cod_exec"})
+    j = _role(lines, "credenciado", ent, {"codigo": "_cod_cred"})
+    j = _role(j, "executante", ent, {"codigo": "_cod_exec"})
     return j.withColumn("tipo_rede", rules.provider_network("_cod_cred", "_cod_exec")).drop(
-        "_cod_cred", "_cod_exec", "_hit__cod_cred", "_hit__cod_exec"
+        "_cod_cred", "_cod_exec", "_hit_credenciado", "_hit_executante"
     )
 
 
@@ -150,26 +172,28 @@ def claim_provider_network(claim_line: DataFrame, entity: DataFrame) -> DataFram
 PROVIDER_ROLES = ("credenciado", "solicitante", "executante")
 
 
+def _or_key(value: str, role: str) -> Column:
+    return F.when(F.col(f"_hit_{role}"), F.col(value)).otherwise(key_text(role))
+
+
+def with_member_name(lines: DataFrame, member: DataFrame) -> DataFrame:
+    j = _role(lines, "dependente", member.select("chave", "nome"), {"nome": "_dep_n"})
+    return j.withColumn("dependente_nome", _or_key("_dep_n", "dependente")).drop("_dep_n", "_hit_dependente")
+
+
 def with_provider_roles(lines: DataFrame, entity: DataFrame, member: DataFrame) -> DataFrame:
     """Code and name of each provider role and the member's name; a miss gives the key's digits.
 
-    One join per role against the entity dimension, each one row per key.
+    One join per role against the entity dimension (unique keys).
     """
     ent = entity_codes(entity)
     j = lines
     for role in PROVIDER_ROLES:
-        j = lookup(j, role, ent, "chave", {"codigo": f"_{role}_c", "nome": f"_{role}_n"})
-        hit = F.col(f"_hit__{role}_c")
-        j = j.withColumn(
-            f"{role}_codigo", F.when(hit, F.col(f"_{role}_c")).otherwise(key_text(role))
-        ).withColumn(
-            f"{role}_nome", F.when(hit, F.col(f"_{role}_n")).otherwise(key_text(role))
-        ).drop(f"_{role}_c", f"_{role}_n", f"_hit__{role}_c")
-    names = member.select("chave", "nome").dropDuplicates(["chave"])
-    j = lookup(j, "dependente", names, "chave", {"nome": "_dep_n"})
-    return j.withColumn(
-        "dependente_nome", F.when(F.col("_hit__dep_n"), F.col("_dep_n")).otherwise(key_text("dependente"))
-    ).drop("_dep_n", "_hit__dep_n")
+        j = _role(j, role, ent, {"codigo": f"_{role}_c", "nome": f"_{role}_n"})
+        j = j.withColumn(f"{role}_codigo", _or_key(f"_{role}_c", role)).withColumn(
+            f"{role}_nome", _or_key(f"_{role}_n", role)
+        ).drop(f"_{role}_c", f"_{role}_n", f"_hit_{role}")
+    return with_member_name(j, member)
 
 
 def claim_provider_roles(claim_line: DataFrame, entity: DataFrame, member: DataFrame) -> DataFrame:
@@ -183,20 +207,26 @@ def claim_provider_roles(claim_line: DataFrame, entity: DataFrame, member: DataF
     )
 
 
+def _class_of_missing_provider(j: DataFrame, code_table: DataFrame, hit: str, class_name: str) -> DataFrame:
+    """For lines whose provider is not an entity, the provider key itself is looked up
+    in the code list (a broadcast join); ``class_name`` is then final."""
+    j = lookup(j, "credenciado", code_names(code_table), "chave", {"nome": "_pk_cn"}, broadcast=True)
+    missing = F.when(F.col("_hit__pk_cn"), F.col("_pk_cn")).otherwise(key_text("credenciado"))
+    return j.withColumn(
+        "credenciado_classe_nome", F.when(F.col(hit), F.col(class_name)).otherwise(missing)
+    ).drop("_pk_cn", "_hit__pk_cn")
+
+
 def with_provider_class(lines: DataFrame, entity: DataFrame, code_table: DataFrame) -> DataFrame:
     """Adds ``credenciado_classe_nome``: provider -> entity class -> class name.
 
     A missed entity carries the provider key on to the second hop; a missed class
     gives the digits of what reached it.
     """
-    ent = entity_codes(entity).select("chave", "classe")
-    j = lookup(lines, "credenciado", ent, "chave", {"classe": "_cls"})
-    j = j.withColumn("_x", F.when(F.col("_hit__cls"), F.col("_cls")).otherwise(F.col("credenciado")))
-    j = lookup(j, "_x", code_names(code_table), "chave", {"nome": "_cls_nome"}, broadcast=True)
-    return j.withColumn(
-        "credenciado_classe_nome",
-        F.when(F.col("_hit__cls_nome"), F.col("_cls_nome")).otherwise(key_text("_x")),
-    ).drop("_cls", "_hit__cls", "_x", "_cls_nome", "_hit__cls_nome")
+    dim = provider_dimension(entity, code_table)
+    j = _role(lines, "credenciado", dim, {"classe_nome": "_cls_nome"})
+    j = _class_of_missing_provider(j, code_table, "_hit_credenciado", "_cls_nome")
+    return j.drop("_cls_nome", "_hit_credenciado")
 
 
 def claim_provider_class(claim_line: DataFrame, entity: DataFrame, code_table: DataFrame) -> DataFrame:
@@ -393,23 +423,43 @@ def claim_lines(
 ) -> DataFrame:
     """The decoded claim-line fact: one row per line key.
 
-    Provider roles and member name, provider class and network, decoded line,
-    procedure and contract codes, dates and times, rounded amounts and taxes,
-    administration fee, flags (bundle, emergency sibling, self-referral), the
-    contract's business segments and the member's age band. Every lookup is a
-    many-to-one join; the code list is broadcast, larger dimensions are left to
-    the planner.
+    Provider roles (code, name, and the billing provider's class and network),
+    the member's name and age band, decoded line, procedure and contract codes,
+    dates and times, rounded amounts and taxes, administration fee, flags
+    (bundle, emergency sibling, self-referral) and the contract's business
+    segments.
+
+    Plan shape: the line key de-duplication and the bundle flag share one
+    partitioning on the key; the entity dimension, with its class name resolved
+    on the dimension side, is joined once per role; the member and contract
+    dimensions once each; the fixed-size code list is broadcast for every code.
+    Dimensions are left to the planner, which broadcasts them only below the
+    size threshold and otherwise shuffles (adaptive execution splits hot keys).
     """
     codes = code_names(code_table)
-    lines = distinct_claims(claim_line)
-    j = with_provider_roles(lines, entity, member if member is not None else entity.limit(0).select("chave", "nome"))
-    j = with_provider_class(j, entity, code_table)
-    j = with_provider_network(j, entity)
-    j = with_emergency_flag(j, claim_line)
+    j = distinct_claims(claim_line)
     if bundle_item is not None:
         j = with_bundle_flags(j, bundle_item)
     else:
         j = j.withColumn("pacote", F.col("unificador").isNotNull().cast("int"))
+    dim = provider_dimension(entity, code_table)
+    for role in PROVIDER_ROLES:
+        attrs = {"codigo": f"_{role}_c", "nome": f"_{role}_n"}
+        if role == "credenciado":
+            attrs["classe_nome"] = "_cls_nome"
+        j = _role(j, role, dim, attrs)
+        j = j.withColumn(f"{role}_codigo", _or_key(f"_{role}_c", role)).withColumn(
+            f"{role}_nome", _or_key(f"_{role}_n", role))
+    j = j.withColumn("tipo_rede", rules.provider_network("_credenciado_c", "_executante_c"))
+    j = _class_of_missing_provider(j, code_table, "_hit_credenciado", "_cls_nome")
+    j = j.drop("_cls_nome", *[c for r in PROVIDER_ROLES for c in (f"_{r}_c", f"_{r}_n", f"_hit_{r}")])
+    if member is not None:
+        mem = member.select("chave", "nome", "dtnascimento")
+        j = _role(j, "dependente", mem, {"nome": "_dep_n", "dtnascimento": "_nasc"})
+        j = j.withColumn("dependente_nome", _or_key("_dep_n", "dependente")).withColumn(
+            "faixa_etaria", rules.age_band(age_years("_nasc", F.lit(as_of)))
+        ).drop("_dep_n", "_nasc", "_hit_dependente")
+    j = with_emergency_flag(j, claim_line)
     for key, out in (("classe", "classe_guia"), ("procedimento", "procedimento_nome"),
                      ("classecontrato", "classe_contrato"), ("custoassistencial", "custo_assistencial"),
                      ("recurso", "recurso_nome")):
@@ -417,7 +467,7 @@ def claim_lines(
         j = j.withColumn(out, F.when(F.col(f"_hit__{out}"), F.col(f"_{out}")).otherwise(key_text(key))).drop(
             f"_{out}", f"_hit__{out}"
         )
-    proc_codes = code_table.select("chave", "codigo").dropDuplicates(["chave"])
+    proc_codes = code_table.select("chave", "codigo")
     j = lookup(j, "procedimento", proc_codes, "chave", {"codigo": "procedimento_codigo"}, broadcast=True).drop(
         "_hit_procedimento_codigo"
     )
@@ -426,15 +476,13 @@ def claim_lines(
         F.col("chavecontrato").alias("_ck"),
         F.col("codcontrato").alias("_codcontrato"),
         F.col("classecontratochave").alias("_cclass"),
-    ).dropDuplicates(["_ck"])
+    )
     j = j.join(seg, F.col("contratante") == F.col("_ck"), "left")
     j = lookup(j, "_cclass", codes, "chave", {"nome": "_cclass_nome"}, broadcast=True)
     ccode = rules.contract_code_number(F.coalesce("_codcontrato", "codigocontrato"))
     j = j.withColumn(
         "tipo_empresa_detalhado", rules.contract_segment_detail(ccode, F.col("_cclass_nome"), "claims")
     ).withColumn("tipo_empresa", rules.contract_segment(ccode, F.col("_cclass_nome"), "claims"))
-    if member is not None:
-        j = member_age_band(j, member, as_of)
     fee, charge = rules.admin_fee("cobbc", "taxaadminperccob")
     j = j.withColumn("taxa_admin", fee).withColumn("valor_cobranca", charge)
     rounded = {c: round_to_step(c, CENT, 2, 18) for c in AMOUNT_COLUMNS}

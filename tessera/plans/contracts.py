@@ -171,7 +171,7 @@ def contract_dimension(contract: DataFrame, events: DataFrame, code_table: DataF
 
 def new_sale_sellers(contract: DataFrame, entity: DataFrame) -> DataFrame:
     """Contracts with the seller's upper-cased name, party type and a new-sale flag."""
-    sellers = entity.select("chave", upper_text("nome").alias("_vendedor")).dropDuplicates(["chave"])
+    sellers = entity.select("chave", upper_text("nome").alias("_vendedor"))
     j = lookup(contract, "svendedor", sellers, "chave", {"_vendedor": "vendedor"})
     return j.select(
         "chavecontrato",

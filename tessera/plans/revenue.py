@@ -89,10 +89,10 @@ def revenue_fact(
     o = revenue_line.where(in_trailing_months("scompetencia", as_of_month, months))
     o = lookup(o, "classepedido", codes, "chave", {"nome": "_cp"}, broadcast=True)
     o = o.withColumn("classe_pedido", F.when(F.col("_hit__cp"), F.col("_cp")).otherwise(key_text("classepedido")))
-    people = entity.select("chave", "codigo", "nome", "cnp").dropDuplicates(["chave"])
+    people = entity.select("chave", "codigo", "nome", "cnp")
     o = lookup(o, "pessoapedido", people, "chave", {"codigo": "pessoa_codigo", "nome": "pessoa_nome", "cnp": "_cnp"})
     o = o.withColumn("tipo_pessoa", rules.party_type("_cnp"))
-    ctr = contract.select("chavecontrato", "nome").dropDuplicates(["chavecontrato"])
+    ctr = contract.select("chavecontrato", "nome")
     o = lookup(o, "chavecontrato", ctr, "chavecontrato", {"nome": "contratante_nome"})
     o = with_revenue_segments(o, code_table)
     rounded = {c: round_to_step(c, CENT, 2, 18) for c in REVENUE_AMOUNTS}

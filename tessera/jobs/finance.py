@@ -293,3 +293,8 @@ def finance_reload(spark: SparkSession, tables_dir: str, stop_after: str | None
     log.finish()
     path = storage.table_path(spark, tables_dir, "claim_cost_fact")
     return spark.read.option("basePath", path).parquet(path)
+
+
+def claim_cost_by_provider_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return claims.claim_cost_by_provider_network(t["claim_line"], t["entity"])

@@ -498,3 +498,16 @@ def claim_lines(
         "id_autorizacao": claim_surrogate_id("file_month", "numero", "credenciado"),
     })
     return j.drop("_ck", "_codcontrato", "_cclass", "_cclass_nome", "_hit__cclass_nome")
+
+
+def claim_cost_by_provider_network(claim_line: DataFrame, entity: DataFrame) -> DataFrame:
+    """Paid cost, denied amount and lines per file month and care network (own clinics,
+    rehabilitation, network), the cost fact's network view."""
+    lines = distinct_claims(claim_line).select("chave", "file_month", "credenciado", "executante",
+                                               "total", "glosado")
+    net = with_provider_network(lines, entity)
+    return net.groupBy("file_month", "tipo_rede").agg(
+        F.count(F.lit(1)).alias("linhas"),
+        money_sum("total").alias("custo"),
+        money_sum("glosado").alias("glosado"),
+    )

@@ -62,8 +62,9 @@ def cohort_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _cohort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cohort columns the reports need, for the default months."""
     t = Tables(spark, tables_dir)
-    return plan.cohort_snapshot(t["enrolment"], t["member"], FIRST, LAST)
+    return plan.cohort_members(t["enrolment"], t["member"], FIRST, LAST)
 
 
 def cohort_care_team(spark: SparkSession, tables_dir: str) -> DataFrame:

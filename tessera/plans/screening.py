@@ -201,6 +201,30 @@ def cohort_snapshot(
     ).distinct()
 
 
+def cohort_members(
+    enrolment: DataFrame,
+    member: DataFrame,
+    first_month: int = DEFAULT_FIRST_MONTH,
+    last_month: int = DEFAULT_LAST_MONTH,
+) -> DataFrame:
+    """The cohort columns the status, care-team and detail reports use, distinct.
+
+    Equal to the same columns of ``cohort_snapshot`` (every other snapshot column
+    depends on the member key), but de-duplicated on five columns instead of
+    twenty-six, which keeps the shuffle narrow.
+    """
+    rows = _eligible_member_months(
+        enrolment, member, first_month, last_month, member_columns=("cnp", "codigo_produto"),
+    )
+    return rows.select(
+        "chavebeneficiarioplanosaude",
+        "carteirinha",
+        clean_tax_id("cnp").alias("cpf"),
+        "compreferencia",
+        rules.product_network("contrato_codigo", "codigo_produto").alias("grupoempresa_mv"),
+    ).distinct()
+
+
 SNAPSHOT_COLUMNS = (
     PublishedColumn("chavebeneficiarioplanosaude", "bigint"),
     PublishedColumn("codigo", "string", 50),

@@ -298,3 +298,8 @@ def finance_reload(spark: SparkSession, tables_dir: str, stop_after: str | None
 def claim_cost_by_provider_network(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return claims.claim_cost_by_provider_network(t["claim_line"], t["entity"])
+
+
+def claim_cost_by_procedure_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return claims.claim_cost_by_procedure_group(t["claim_line"], t["code_table"])

@@ -2,8 +2,8 @@
 
 Claim lines are filed by the month of their source file (``file_month``) and may
 be re-sent as identical rows; ``distinct_claims`` keeps one row per line key.
-Every view is one Spark plan over all months: the months the reference loaded
-one file at a time are a partition filter or a grouping key here.
+Every view is one Spark plan over all months: a month is a partition filter or
+a grouping key, never a separate load.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ TAX_COLUMNS = (
 EMERGENCY_PROCEDURE = 25023641
 DEFAULT_AS_OF = dt.date(2024, 12, 31)
 MONEY_SUM = "decimal(28,6)"
+PROCEDURE_CODE_CLASS = -1895970001
 
 
 def distinct_claims(claim_line: DataFrame) -> DataFrame:
@@ -511,3 +512,22 @@ def claim_cost_by_provider_network(claim_line: DataFrame, entity: DataFrame) ->
         money_sum("total").alias("custo"),
         money_sum("glosado").alias("glosado"),
     )
+
+
+def claim_cost_by_procedure_group(claim_line: DataFrame, code_table: DataFrame) -> DataFrame:
+    """Paid cost and lines per file month and procedure cost group.
+
+    The cost group is the procedure name before its act markers (see
+    ``procedure_short_name``); a procedure the code list lacks has an empty group
+    name and keeps its key in ``procedimento`` so it stays visible.
+    """
+    lines = distinct_claims(claim_line).select("chave", "file_month", "procedimento", "total")
+    names = code_table.where(F.col("classe") == PROCEDURE_CODE_CLASS).select("chave", "nome")
+    j = lookup(lines, "procedimento", names, "chave", {"nome": "_pn"}, broadcast=True)
+    grupo = F.when(F.col("_hit__pn"), text_before_markers("_pn", ("-Ato", "- Ato")))
+    return (
+        j.withColumn("grupo", F.coalesce(grupo, F.lit("")))
+        .withColumn("procedimento", F.when(F.col("_hit__pn"), F.lit(None).cast("bigint")).otherwise(F.col("procedimento")))
+        .groupBy("file_month", "grupo", "procedimento")
+        .agg(F.count(F.lit(1)).alias("linhas"), money_sum("total").alias("custo"))
+    )

@@ -7,7 +7,9 @@ group, so a group holding a third of all rows sends only ``k`` rows per task.
 ``positions`` numbers every row of every group 1, 2, ... in a total order
 without putting a group into one task: a global range-partitioned sort splits a
 large group across many tasks, each task numbers its rows locally, and a small
-table of per-(task, group) counts gives each task its offset.
+table of per-(task, group) counts gives each task its offset. The numbered rows
+are checkpointed to the session's checkpoint directory, so the counts and the
+rows they are joined back to come from one evaluation.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .. import storage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -38,7 +42,11 @@ def positions(
     boundary, so its size does not grow with group sizes.
     """
     sort_cols = [F.col(g).asc_nulls_first() for g in groups] + list(order)
-    s = df.orderBy(*sort_cols).withColumn("_mid", F.monotonically_increasing_id())
+    storage.checkpoint_dir(df.sparkSession)
+    # The row ids depend on how the sorted rows fall into tasks, which adaptive
+    # execution may change from one evaluation to the next; the numbered rows are
+    # therefore checkpointed once and both uses below read the same rows.
+    s = df.orderBy(*sort_cols).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
     s = s.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )

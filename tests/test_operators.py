@@ -81,3 +81,25 @@ def test_table_profile_counts(spark):
     df = spark.createDataFrame([(1, None), (2, "x"), (2, "x")], "a bigint, b string")
     got = sorted(tuple(r) for r in table_profile(df, "t").collect())
     assert got == [("t", "a", "bigint", 3, 3), ("t", "b", "string", 2, 3)]
+
+
+def test_positions_keep_every_row_across_many_tasks(spark):
+    # Many sorted tasks that adaptive execution coalesces: every row must keep one position.
+    old = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions",
+                                         "spark.sql.adaptive.advisoryPartitionSizeInBytes")}
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        # An aggregated input numbered twice in a row, as race classification does.
+        df = spark.range(0, 400_000).groupBy((F.col("id") % 200_000).alias("k")).agg(
+            F.sum("id").alias("v"), F.min("id").alias("w")
+        ).withColumn("g", F.col("k") % 97)
+        got = positions(df, ["g"], [F.desc("v"), F.asc("k")], "p")
+        got = positions(got, ["g"], [F.asc("w"), F.asc("k")], "q")
+        assert got.count() == 200_000
+        want = df.withColumn("p", F.row_number().over(Window.partitionBy("g").orderBy(F.desc("v"), F.asc("k"))))
+        want = want.withColumn("q", F.row_number().over(Window.partitionBy("g").orderBy(F.asc("w"), F.asc("k"))))
+        assert got.select(*want.columns).exceptAll(want).count() == 0
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)

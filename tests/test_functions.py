@@ -88,3 +88,44 @@ def test_member_network(spark):
 def test_flag_treats_null_as_zero(spark):
     out = one(spark, rules.flag(F.col("a") == F.col("b")), [(1, 1), (1, 2), (None, 1)], "a int, b int")
     assert out == [1, 0, 0]
+
+
+def test_small_calendar_and_text_helpers(spark):
+    from tessera.functions.dates import add_months_to_key, month_bounds, month_key_text_to_date
+    from tessera.functions.text import field, prefix
+
+    row = spark.createDataFrame(
+        [("202402", 202412, dt.date(2024, 2, 10), "0014 2222", "A/B/C")],
+        "t string, k int, d date, c string, s string",
+    ).select(
+        month_key_text_to_date("t").alias("first"),
+        add_months_to_key("k", 1).alias("next"),
+        add_months_to_key("k", -12).alias("year_before"),
+        *month_bounds("d"),
+        prefix("c", 4).alias("p"),
+        field("s", "/", 2).alias("f2"),
+        field("s", "/", 5).alias("f5"),
+    ).first()
+    assert row[0] == dt.date(2024, 2, 1)
+    assert (row[1], row[2]) == (202501, 202312)
+    assert (row[3], row[4]) == (dt.date(2024, 2, 1), dt.date(2024, 2, 29))
+    assert (row[5], row[6], row[7]) == ("0014", "B", "")
+    bad = spark.createDataFrame([("2024-13",)], "t string").select(month_key_text_to_date("t")).first()[0]
+    assert bad is None
+
+
+def test_first_match_rules(spark):
+    rule = rules.first_match([(F.col("x") > 10, "big"), (F.col("x") > 5, "mid")], "small")
+    assert one(spark, rule, [(11,), (7,), (1,), (None,)], "x int") == ["big", "mid", "small", "small"]
+
+
+def test_contract_segments_together(spark):
+    from tessera.plans.contracts import contract_segments
+
+    contract = spark.createDataFrame([(1, "7800", 10), (2, " 00042", 11), (3, None, 99)],
+                                     "chavecontrato long, codcontrato string, classecontratochave long")
+    codes = spark.createDataFrame([(10, "Contratos de Custo Operacional"), (11, "Contratos Individuais")],
+                                  "chave long, nome string")
+    got = sorted(tuple(r) for r in contract_segments(contract, codes).collect())
+    assert got == [(1, "SOU CO", "SOU"), (2, "Pré Pagamento PF", "Pré Pagamento"),
+                   (3, "Contrato Não Identificado", "Contrato Não Identificado")]

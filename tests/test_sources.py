@@ -101,3 +101,15 @@ def test_trailing_scan_prunes_to_months(spark):
 
     df = trailing_month_scan(spark, folder + "/t", 202412, 3)
     assert sorted(r.v for r in df.collect()) == [1, 2]
+
+
+def test_filtered_scan_pushes_filter_and_projection(spark):
+    from tessera.sources.tables import filtered_scan
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(1, "a", 2.0), (2, "b", 3.0)], "k int, s string, x double").write.parquet(folder + "/t")
+    df = filtered_scan(spark, folder + "/t", ["k", "s"], "k > 1")
+    assert [tuple(r) for r in df.collect()] == [(2, "b")]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(k), GreaterThan(k,1)]" in plan
+    assert "ReadSchema: struct<k:int,s:string>" in plan

@@ -10,7 +10,7 @@ from ..functions.dates import month_key
 from ..functions.numbers import CENT, TENTH, amount_text, round_to_step
 from ..operators.lookups import code_names, key_text, lookup
 from ..sources.tables import trailing_months
-from .claims import MONEY_SUM, TAX_COLUMNS, money_sum
+from .claims import TAX_COLUMNS, money_sum
 
 REVENUE_WINDOW_MONTHS = 24
 DEFAULT_AS_OF_MONTH = 202412
@@ -107,7 +107,6 @@ def revenue_fact(
 
 
 __all__ = [
-    "MONEY_SUM",
     "amount_report_text",
     "revenue_billing_discount",
     "revenue_by_segment_month",

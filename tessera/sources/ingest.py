@@ -21,7 +21,6 @@ from xml.etree import ElementTree
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -221,8 +220,3 @@ def jdbc_truncate_reload(
     for k, v in (properties or {}).items():
         writer = writer.option(k, v)
     writer.save()
-
-
-def text_columns(df: DataFrame) -> DataFrame:
-    """All columns as text (for writing sheets or CSV with exact values)."""
-    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])

@@ -7,7 +7,6 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.dates import month_index, month_key_from_index
 
 SCREENING_TABLES = ("enrolment", "member", "exam_claim", "care_registry")
 FINANCE_TABLES = (
@@ -119,8 +118,6 @@ class Tables:
 __all__ = [
     "Tables",
     "filtered_scan",
-    "month_index",
-    "month_key_from_index",
     "month_range",
     "parquet_scan",
     "table_location",

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import storage
 from ..plans import screening as screening_plan
-from ..sources.sinks import overwrite_and_read
 from ..sources.tables import Tables
 from ..streaming import claims as claim_stream
 from ..streaming import rides as ride_stream
@@ -82,10 +81,8 @@ def maintain_screening_status(
     if not table_exists(spark, status_path):
         t = Tables(spark, tables_dir)
         history = screening_plan.cohort_snapshot(t["enrolment"], t["member"], first_month, last_month)
-        cohort = overwrite_and_read(
-            screening_stream.cohort_with_lower_bound(history, as_of_month), cohort_path
-        )
-        screening_stream.initialise(cohort, status_path)
+        screening_stream.write_cohort(screening_stream.cohort_with_lower_bound(history, as_of_month), cohort_path)
+        screening_stream.initialise(spark.read.parquet(cohort_path), status_path)
     run_to_completion(lambda: screening_stream.start(
         read_stream(spark, exam_path), cohort_path, status_path, f"{work_dir}/checkpoint"
     ))

@@ -9,6 +9,10 @@ after a restart changes nothing.
 
 Exams are de-duplicated in streaming state on (tax id, exam month), the only
 part of an exam the status uses.
+
+The cohort and the status table are partitioned by a hash bucket of the tax id.
+A micro-batch reads only the cohort buckets its exams fall in and rewrites only
+those status buckets, so its cost follows the batch, not the cohort.
 """
 
 from __future__ import annotations
@@ -22,6 +26,13 @@ from ..functions.text import strip_chars
 from .upsert import table_exists, upsert
 
 STATUS_KEYS = ("chavebeneficiarioplanosaude", "carteirinha", "compreferencia")
+TAX_BUCKETS = 256
+BUCKET = "_bucket"
+
+
+def tax_bucket(tax_id: str = "cpf"):
+    """Partition bucket of a tax id (NULL for a NULL tax id)."""
+    return F.when(F.col(tax_id).isNotNull(), F.pmod(F.xxhash64(tax_id), F.lit(TAX_BUCKETS)).cast("int"))
 
 
 def cohort_with_lower_bound(history: DataFrame, as_of_month: int) -> DataFrame:
@@ -37,9 +48,15 @@ def cohort_with_lower_bound(history: DataFrame, as_of_month: int) -> DataFrame:
         "chavebeneficiarioplanosaude", "carteirinha", "cpf", "compreferencia",
         F.when(F.col("_other") == 1, F.lit(0)).otherwise(F.lit(1)).alias("lo"),
         month_index("compreferencia").alias("month_idx"),
+        tax_bucket().alias(BUCKET),
     )
 
 
+def write_cohort(cohort: DataFrame, path: str) -> None:
+    """Store the cohort partitioned by tax-id bucket."""
+    cohort.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
 def exam_months(exams: DataFrame) -> DataFrame:
     """(tax id, exam month index) of performed exams, de-duplicated."""
     return (
@@ -55,10 +72,11 @@ def exam_months(exams: DataFrame) -> DataFrame:
 
 def candidate_gaps(cohort: DataFrame, exams: DataFrame) -> DataFrame:
     """Smallest qualifying gap per status key from the given exams."""
-    j = cohort.join(exams, "cpf").withColumn("gap", F.col("month_idx") - F.col("exam_idx"))
+    j = cohort.join(exams.select("cpf", "exam_idx"), "cpf").withColumn(
+        "gap", F.col("month_idx") - F.col("exam_idx"))
     return (
         j.where(F.col("gap").between(F.col("lo"), F.lit(rules.OVERDUE_MAX_GAP)))
-        .groupBy(*STATUS_KEYS)
+        .groupBy(*STATUS_KEYS, BUCKET)
         .agg(F.min("gap").alias("gap"))
     )
 
@@ -68,8 +86,8 @@ def initialise(cohort: DataFrame, status_path: str) -> None:
     spark = cohort.sparkSession
     if table_exists(spark, status_path):
         return
-    rows = cohort.select(*STATUS_KEYS, F.lit(None).cast("int").alias("gap"))
-    rows.write.mode("overwrite").partitionBy("compreferencia").parquet(status_path)
+    rows = cohort.select(*STATUS_KEYS, BUCKET, F.lit(None).cast("int").alias("gap"))
+    rows.write.mode("overwrite").partitionBy(BUCKET).parquet(status_path)
 
 
 def _least(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -77,6 +95,7 @@ def _least(old: DataFrame, new: DataFrame) -> DataFrame:
     cond = [o[k].eqNullSafe(new[k]) for k in STATUS_KEYS]
     j = new.join(o, cond, "left").select(
         *[new[k] for k in STATUS_KEYS],
+        new[BUCKET],
         F.least(new["gap"], o["_old"]).alias("gap"),
     )
     return j
@@ -92,9 +111,14 @@ def start(exam_stream: DataFrame, cohort_path: str, status_path: str, checkpoint
     exams = exam_months(exam_stream)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        cohort = spark.read.parquet(cohort_path)
-        cand = candidate_gaps(cohort, batch)
-        upsert(cand, status_path, list(STATUS_KEYS), "compreferencia", combine=_least)
+        exams_b = batch.withColumn(BUCKET, tax_bucket())
+        # The buckets a batch touches: at most TAX_BUCKETS small integers.
+        touched = [r[0] for r in exams_b.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        cohort = spark.read.parquet(cohort_path).where(F.col(BUCKET).isin(touched))
+        cand = candidate_gaps(cohort, exams_b)
+        upsert(cand, status_path, list(STATUS_KEYS), BUCKET, combine=_least)
 
     writer = exams.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
     if trigger_available_now:

@@ -34,6 +34,7 @@ def test_amount_text(spark):
 
 
 def test_tidy_name(spark):
+    # Names made up for the test.
     rows = [("CONCEIÇÃO",), ("D'AVILA",), ("ANA-MARIA",), ("RITA DAS NEVES",), ("JOSE DA DE SILVA",),
             ("DOS SANTOS",), (None,)]
     assert one(spark, tidy_name("s"), rows, "s string") == [

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import storage
+from ..streaming.upsert import table_exists
 
 _FINISHED = "__finished__"
 _SCHEMA = T.StructType(
@@ -39,12 +40,9 @@ class StepLog:
         self.generation = (max(finished) + 1) if finished else 0
 
     def _load(self) -> list[tuple[int, str]]:
-        try:
-            df = self.spark.read.schema(_SCHEMA).parquet(self.path)
-        except Exception as exc:  # the log does not exist before the first step
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
+        if not table_exists(self.spark, self.path):
+            return []
+        df = self.spark.read.schema(_SCHEMA).parquet(self.path)
         rows = df.where(F.col("run_key") == self.run_key).select("generation", "step").collect()
         return [(int(r[0]), r[1]) for r in rows]
 

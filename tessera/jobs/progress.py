@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import storage
-from ..streaming.upsert import table_exists
 
 _FINISHED = "__finished__"
 _SCHEMA = T.StructType(
@@ -40,7 +39,7 @@ class StepLog:
         self.generation = (max(finished) + 1) if finished else 0
 
     def _load(self) -> list[tuple[int, str]]:
-        if not table_exists(self.spark, self.path):
+        if not storage.path_exists(self.spark, self.path):
             return []
         df = self.spark.read.schema(_SCHEMA).parquet(self.path)
         rows = df.where(F.col("run_key") == self.run_key).select("generation", "step").collect()

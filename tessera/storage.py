@@ -71,3 +71,11 @@ def table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
 def fresh_run_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     """A new, unique folder for one run of a job (streaming state, restart tests)."""
     return f"{output_root(spark)}/{dataset_tag(tables_dir)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists on its file system (a metadata call, no data read)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

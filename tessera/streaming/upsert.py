@@ -9,7 +9,8 @@ partition overwrite. Untouched months are not read or written.
 Replaying a batch after a failure writes the same values again, so the table
 ends the same (the checkpointed query commits a batch only after its sink call
 returns). The merged frame is checkpointed before the write, because a Spark
-job may not overwrite a path it is still reading from.
+job may not overwrite a path it is still reading from. The partition values a
+batch touches are a bounded set (months, hash buckets) collected as a filter.
 """
 
 from __future__ import annotations
@@ -22,15 +23,8 @@ from pyspark.sql import functions as F
 from .. import storage
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return _exists(spark, path)
+    return storage.path_exists(spark, path)
 
 
 def upsert(
@@ -49,14 +43,18 @@ def upsert(
     spark = changed.sparkSession
     storage.checkpoint_dir(spark)
     changed = changed.checkpoint()
-    if not _exists(spark, path):
+    if not table_exists(spark, path):
         changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(partition_col).parquet(path)
         return
-    months = changed.select(partition_col).distinct()
-    stored = spark.read.option("basePath", path).parquet(path).join(
-        F.broadcast(months), partition_col, "left_semi"
-    ).select(*changed.columns)
+    # The partition values a batch touches (months or hash buckets: a bounded
+    # set) become a literal filter, so the read is pruned to those folders.
+    touched = [r[0] for r in changed.select(partition_col).distinct().collect()]
+    stored_all = spark.read.option("basePath", path).parquet(path)
+    in_touched = F.col(partition_col).isin([v for v in touched if v is not None])
+    if None in touched:
+        in_touched = in_touched | F.col(partition_col).isNull()
+    stored = stored_all.where(in_touched).select(*changed.columns)
     cond = [stored[k].eqNullSafe(changed[k]) for k in keys]
     kept = stored.join(changed.select(*keys), cond, "left_anti")
     if combine is not None:

@@ -150,3 +150,30 @@ def test_table_profile_counts_rows(spark, small):
 def test_segment_variant_is_checked(spark):
     with pytest.raises(ValueError):
         rules.contract_segment("n", "k", "other")
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_claim_fact_columns_agree_with_their_queries(spark, scratch, data_root, dataset):
+    tables = f"{data_root}/{dataset}"
+    fact = finance.claim_lines(spark, tables)
+    parts = {
+        "tipo_rede": finance.claim_provider_network(spark, tables),
+        "credenciado_classe_nome": finance.claim_provider_class(spark, tables),
+        "faixa_etaria": finance.claim_age_band(spark, tables),
+        "pronto_socorro": finance.claim_emergency_sibling_flag(spark, tables),
+        "tem_itens": finance.claim_bundle_flag(spark, tables).select("chave", "tem_itens"),
+        "solicitante_nome": finance.claim_provider_roles(spark, tables).select("chave", "solicitante_nome"),
+        "taxa_admin": finance.claim_admin_fee(spark, tables).select("chave", "taxa_admin"),
+        "total": finance.claim_amounts_rounded(spark, tables).select("chave", "total"),
+    }
+    for column, part in parts.items():
+        mine = fact.select("chave", column)
+        assert mine.exceptAll(part).count() == 0, column
+        assert part.exceptAll(mine).count() == 0, column
+
+
+def test_revenue_fact_columns_agree_with_their_queries(spark, scratch, data_root):
+    tables = f"{data_root}/odd"
+    fact = finance.revenue_fact(spark, tables).select("chavepedido", "desconto_cobranca")
+    disc = finance.revenue_billing_discount(spark, tables)
+    assert fact.exceptAll(disc).count() == 0

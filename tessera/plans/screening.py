@@ -367,24 +367,34 @@ def screening_status(
     as_of_month: int = DEFAULT_LAST_MONTH,
     first_month: int = DEFAULT_FIRST_MONTH,
     last_month: int = DEFAULT_LAST_MONTH,
+    same_month_rule: str = "card",
 ) -> DataFrame:
     """Status flags per (member, card, month) from the months since the nearest exam.
 
-    The lower gap bound is 0 for a card that also appears in a month other than
-    ``as_of_month`` and 1 otherwise: a same-month exam counts only for such cards.
-    Gaps 0..24 are up to date, 25..30 overdue, no qualifying exam none.
+    ``same_month_rule`` decides when an exam of the cohort month itself (gap 0)
+    counts. ``"card"`` (the published rule): for a card that also appears in a
+    month other than ``as_of_month``, in every month of that card. ``"month"``:
+    in every month except ``as_of_month``, card by card month by month.
+    Gaps up to 24 are up to date, 25..30 overdue, no qualifying exam none.
     """
+    if same_month_rule not in ("card", "month"):
+        raise ValueError("same_month_rule must be 'card' or 'month'")
     cohort = history.where(
         F.col("carteirinha").isNotNull()
         & F.col("compreferencia").between(first_month, last_month)
     ).select("chavebeneficiarioplanosaude", "carteirinha", "cpf", "compreferencia")
-    other_month = (
-        cohort.groupBy("carteirinha")
-        .agg(F.max((F.col("compreferencia") != as_of_month).cast("int")).alias("_other"))
-    )
-    with_lo = cohort.join(other_month, "carteirinha").withColumn(
-        "lo", F.when(F.col("_other") == 1, F.lit(0)).otherwise(F.lit(1))
-    )
+    if same_month_rule == "month":
+        with_lo = cohort.withColumn(
+            "lo", F.when(F.col("compreferencia") != as_of_month, F.lit(0)).otherwise(F.lit(1))
+        )
+    else:
+        other_month = (
+            cohort.groupBy("carteirinha")
+            .agg(F.max((F.col("compreferencia") != as_of_month).cast("int")).alias("_other"))
+        )
+        with_lo = cohort.join(other_month, "carteirinha").withColumn(
+            "lo", F.when(F.col("_other") == 1, F.lit(0)).otherwise(F.lit(1))
+        )
     gaps = _exam_gaps_by_month(exam_claim, first_month, last_month)
     joined = with_lo.withColumn("month_idx", month_index("compreferencia")).join(
         gaps, ["cpf", "month_idx"], "left"
@@ -407,13 +417,13 @@ def screening_status(
 # --- detail ------------------------------------------------------------------------------------
 
 
-def screening_detail(care_team: DataFrame, exams: DataFrame) -> DataFrame:
+def screening_detail(care_team: DataFrame, exams: DataFrame, keep_all_months: bool = False) -> DataFrame:
     """Cohort rows with the claims of their own month (or of an unknown month).
 
     One left join on the clean tax id; a row is kept when the claim month equals
     the cohort month, when the claim month is NULL, or when nothing matched (then
     with placeholders). A member-month whose matches all fall in other months
-    gives no row.
+    gives no row, unless ``keep_all_months`` asks for a placeholder row there too.
     """
     cohort = care_team.select(
         "carteirinha", "cpf", "compreferencia", "medico_familia", "ds_multi_empresa"
@@ -436,7 +446,13 @@ def screening_detail(care_team: DataFrame, exams: DataFrame) -> DataFrame:
         | F.col("_claim_month").isNull()
         | (F.col("_claim_month") == F.col("compreferencia"))
     )
-    return j.where(keep).select(
+    kept = j.where(keep)
+    if keep_all_months:
+        keys = list(cohort.columns)
+        seen = kept.select(*[F.col(k).alias(f"_s{k}") for k in keys]).distinct()
+        missing = cohort.join(seen, [cohort[k].eqNullSafe(seen[f"_s{k}"]) for k in keys], "left_anti")
+        kept = kept.unionByName(missing, allowMissingColumns=True)
+    return kept.select(
         "carteirinha",
         "cpf",
         "compreferencia",

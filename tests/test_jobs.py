@@ -177,3 +177,25 @@ def test_revenue_fact_columns_agree_with_their_queries(spark, scratch, data_root
     fact = finance.revenue_fact(spark, tables).select("chavepedido", "desconto_cobranca")
     disc = finance.revenue_billing_discount(spark, tables)
     assert fact.exceptAll(disc).count() == 0
+
+
+def test_screening_options(spark, scratch, data_root):
+    from tessera.plans import screening as plan
+    from tessera.sources.tables import Tables
+
+    t = Tables(spark, f"{data_root}/sf0.001")
+    cohort = plan.cohort_members(t["enrolment"], t["member"], 202301, 202412)
+    card = plan.screening_status(cohort, t["exam_claim"])
+    month = plan.screening_status(cohort, t["exam_claim"], same_month_rule="month")
+    assert card.count() == month.count()
+    # The per-month rule can only change rows whose nearest exam is in their own month.
+    assert month.where("em_dia + em_atraso + sem_exames <> 1").count() == 0
+    care = plan.cohort_care_team(cohort, t["care_registry"])
+    exams = t["exam_claim"].distinct()
+    base = plan.screening_detail(care, exams)
+    full = plan.screening_detail(care, exams, keep_all_months=True)
+    assert base.exceptAll(full).count() == 0
+    months = ["carteirinha", "cpf", "compreferencia"]
+    assert full.select(*months).distinct().count() == care.select(*months).distinct().count()
+    with pytest.raises(ValueError):
+        plan.screening_status(cohort, t["exam_claim"], same_month_rule="other")

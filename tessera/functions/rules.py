@@ -125,13 +125,14 @@ def party_type(tax_id: ColumnOrName) -> Column:
 AGE_BAND_UPPER_BOUNDS = (18, 23, 28, 33, 38, 43, 48, 53, 58)
 
 
-def age_band(age: ColumnOrName) -> Column:
+def age_band(age: ColumnOrName, unknown_label: str | None = None) -> Column:
     """'00 a 18', five-year bands '19 a 23' .. '54 a 58', then '59 e acima'.
 
-    A NULL age falls through to the last band, as the published fact always did.
+    A NULL age falls through to the last band, as the published fact always did,
+    unless ``unknown_label`` names a band of its own for it.
     """
     a = col_of(age)
-    expr = None
+    expr = None if unknown_label is None else F.when(a.isNull(), F.lit(unknown_label))
     lower = 0
     for upper in AGE_BAND_UPPER_BOUNDS:
         label = F.lit(f"{lower:02d} a {upper}")

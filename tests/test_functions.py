@@ -60,6 +60,7 @@ def test_age_band_edges(spark):
     rows = [(18,), (19,), (58,), (59,), (None,)]
     assert one(spark, rules.age_band("a"), rows, "a int") == [
         "00 a 18", "19 a 23", "54 a 58", "59 e acima", "59 e acima"]
+    assert one(spark, rules.age_band("a", "sem data"), rows, "a int")[-1] == "sem data"
 
 
 def test_text_before_markers(spark):

@@ -225,11 +225,19 @@ def claim_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
                               t["member"], t["bundle_item"])
 
 
-def claim_cost_fact_rows(t: Tables) -> DataFrame:
-    """Claim lines and bundle items of every month, classified, as one frame."""
-    lines = claims.claim_lines(t["claim_line"], t["entity"], t["contract"], t["code_table"],
+def claim_cost_fact_rows(t: Tables, months: list[int] | None = None) -> DataFrame:
+    """Claim lines and bundle items, classified, as one frame.
+
+    With ``months``, only lines filed in those months (and their bundle items):
+    the filter sits on the claim-line scan, before the key de-duplication, so a
+    month's rebuild reads only that month.
+    """
+    raw = t["claim_line"]
+    if months is not None:
+        raw = raw.where(F.col("file_month").isin(months))
+    lines = claims.claim_lines(raw, t["entity"], t["contract"], t["code_table"],
                                t["member"], t["bundle_item"])
-    items = claims.bundle_items_all_months(t["claim_line"], t["bundle_item"])
+    items = claims.bundle_items_all_months(raw, t["bundle_item"])
     items = claims.member_age_band(items, t["member"])
     items = claims.with_provider_network(items, t["entity"])
     # Items carry no contract code: only their contract class decides the segment.
@@ -242,17 +250,25 @@ def claim_cost_fact_rows(t: Tables) -> DataFrame:
 
 
 def claim_cost_fact(spark: SparkSession, tables_dir: str, months: list[int] | None = None) -> DataFrame:
-    """Store the cost fact, one partition per file month; returns the stored months."""
+    """Store the cost fact, one partition per file month; returns the stored months.
+
+    Without ``months`` every file month is rebuilt in one plan; with them, only
+    those partitions are replaced.
+    """
     t = _t(spark, tables_dir)
-    rows = claim_cost_fact_rows(t)
-    if months is not None:
-        rows = rows.where(F.col("file_month").isin(months))
+    rows = claim_cost_fact_rows(t, months)
     path = storage.table_path(spark, tables_dir, "claim_cost_fact")
     monthly_partition_sink(rows, path, "file_month")
     stored = spark.read.option("basePath", path).parquet(path)
     return stored if months is None else stored.where(F.col("file_month").isin(months))
 
 
+def claim_file_months(spark: SparkSession, tables_dir: str) -> list[int]:
+    """The file months present in the claim lines (a calendar-bounded list)."""
+    rows = _t(spark, tables_dir)["claim_line"].select("file_month").distinct().collect()
+    return sorted(int(r[0]) for r in rows if r[0] is not None)
+
+
 def revenue_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the trailing 24 months of the revenue fact, one partition per month."""
     t = _t(spark, tables_dir)
@@ -270,20 +286,28 @@ def rows_first_month(as_of: int, n: int = revenue.REVENUE_WINDOW_MONTHS) -> int:
     return trailing_months(as_of, n)[0]
 
 
-def finance_reload(spark: SparkSession, tables_dir: str, stop_after: str | None = None) -> DataFrame | None:
-    """The whole finance reload, restartable step by step.
+def finance_reload(
+    spark: SparkSession, tables_dir: str, stop_after: str | None = None, months_per_step: int = 6
+) -> DataFrame | None:
+    """The whole finance reload, restartable by blocks of file months.
 
-    Steps: contract dimension, cost fact (claim lines and bundle items, all file
-    months), revenue fact. Each step replaces its own output, so a re-run of a
-    step is harmless; the step log lets a stopped run resume where it stopped.
-    Returns the cost fact.
+    Steps: the contract dimension, then the cost fact ``months_per_step`` file
+    months at a time (each step replaces its months' partitions in one plan),
+    then the trailing revenue fact. Every step replaces only its own output, so
+    re-running a step is harmless, and the step log lets a stopped run resume at
+    the first unfinished block; ``months_per_step=1`` restarts month by month.
+    ``stop_after`` ends the run after the named step (``claim_cost_fact:<first
+    month>-<last month>`` for a block), as an interrupted run would. Returns the
+    cost fact.
     """
-    log = StepLog(spark, tables_dir, "finance_reload", str(AS_OF_MONTH))
-    steps = [
-        ("contract_dimension", lambda: contract_dimension(spark, tables_dir)),
-        ("claim_cost_fact", lambda: claim_cost_fact(spark, tables_dir)),
-        ("revenue_fact", lambda: revenue_fact(spark, tables_dir)),
-    ]
+    log = StepLog(spark, tables_dir, "finance_reload", f"{AS_OF_MONTH}:{months_per_step}")
+    steps = [("contract_dimension", lambda: contract_dimension(spark, tables_dir))]
+    months = claim_file_months(spark, tables_dir)
+    for i in range(0, len(months), months_per_step):
+        block = months[i:i + months_per_step]
+        steps.append((f"claim_cost_fact:{block[0]}-{block[-1]}",
+                      lambda b=block: claim_cost_fact(spark, tables_dir, b)))
+    steps.append(("revenue_fact", lambda: revenue_fact(spark, tables_dir)))
     for name, run in steps:
         if not log.done(name):
             run()

@@ -75,8 +75,13 @@ def test_screening_backfill_resumes_after_a_stop(spark, scratch, data_root):
 
 def test_finance_reload_resumes_after_a_stop(spark, scratch, data_root):
     tables = f"{data_root}/sf0.001"
-    assert finance.finance_reload(spark, tables, stop_after="claim_cost_fact") is None
+    months = finance.claim_file_months(spark, tables)
+    block = months[6:12]
+    assert finance.finance_reload(spark, tables, stop_after=f"claim_cost_fact:{block[0]}-{block[-1]}") is None
     done = finance.finance_reload(spark, tables)
-    lines = done.where(F.col("origem") == "GUIA").count()
+    lines = done.where(F.col("origem") == "GUIA")
     raw = spark.read.parquet(f"{tables}/claim_line.parquet").select("chave").distinct().count()
-    assert lines == raw
+    assert lines.count() == raw
+    assert lines.select("chave").distinct().count() == raw
+    whole = finance.claim_cost_fact_rows(finance.Tables(spark, tables))
+    assert bag(done.select(*whole.columns).collect()) == bag(whole.collect())

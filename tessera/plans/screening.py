@@ -159,11 +159,21 @@ def cohort_snapshot(
     first_month: int = DEFAULT_FIRST_MONTH,
     last_month: int = DEFAULT_LAST_MONTH,
 ) -> DataFrame:
-    """History rows of the cohort: member, contract and product attributes per month."""
-    rows = _eligible_member_months(
-        enrolment, member, first_month, last_month,
-        member_columns=SNAPSHOT_MEMBER_COLUMNS + ("cnp", "grupo_contrato_codigo"),
+    """History rows of the cohort: member, contract and product attributes per month.
+
+    Every attribute depends on the member key alone (member keys are unique), so
+    distinct (member, card, month) keys are formed first, a narrow shuffle, and
+    the member attributes are joined to them afterwards; no wide row is shuffled
+    for de-duplication.
+    """
+    keys = _eligible_member_months(enrolment, member, first_month, last_month).select(
+        "chavebeneficiarioplanosaude", "carteirinha", "compreferencia"
+    ).distinct()
+    attrs = member.select(
+        F.col("chave").alias("chavebeneficiarioplanosaude"),
+        *SNAPSHOT_MEMBER_COLUMNS, "cnp", "grupo_contrato_codigo",
     )
+    rows = keys.join(attrs, "chavebeneficiarioplanosaude")
     return rows.select(
         "chavebeneficiarioplanosaude",
         "codigo",
@@ -191,7 +201,7 @@ def cohort_snapshot(
         "compreferencia",
         concat_text("codigo", F.col("compreferencia").cast("string")).alias("chave_mes"),
         last_day_of_month("compreferencia").alias("data_referencia"),
-    ).distinct()
+    )
 
 
 def cohort_members(

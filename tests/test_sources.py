@@ -113,3 +113,22 @@ def test_filtered_scan_pushes_filter_and_projection(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(k), GreaterThan(k,1)]" in plan
     assert "ReadSchema: struct<k:int,s:string>" in plan
+
+
+def test_sheet_rows_reads_shared_strings_and_numbers(tmp_path):
+    ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    p = tmp_path / "shared.xlsx"
+    with zipfile.ZipFile(p, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{ns}" xmlns:r="{rel}"><sheets>'
+                   '<sheet name="S" sheetId="1" r:id="rId7"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId7" Target="/xl/worksheets/data.xml"/></Relationships>')
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{ns}"><si><t>codigo</t></si>'
+                   '<si><r><t>va</t></r><r><t>lor</t></r></si><si><t>Ação</t></si></sst>')
+        z.writestr("xl/worksheets/data.xml", f'<worksheet xmlns="{ns}"><sheetData>'
+                   '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>'
+                   '<row r="2"><c r="A2"><v>42</v></c><c r="C2" t="s"><v>2</v></c></row>'
+                   '</sheetData></worksheet>')
+    assert sheet_rows(p.read_bytes(), "S") == [["codigo", "valor"], ["42", None, "Ação"]]

@@ -327,3 +327,8 @@ def claim_cost_by_provider_network(spark: SparkSession, tables_dir: str) -> Data
 def claim_cost_by_procedure_group(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return claims.claim_cost_by_procedure_group(t["claim_line"], t["code_table"])
+
+
+def segment_loss_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return revenue.segment_loss_ratio(t["claim_line"], t["revenue_line"], t["code_table"])

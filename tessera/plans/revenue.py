@@ -112,3 +112,39 @@ __all__ = [
     "revenue_by_segment_month",
     "revenue_fact",
 ]
+
+
+def segment_loss_ratio(claim_line: DataFrame, revenue_line: DataFrame, code_table: DataFrame) -> DataFrame:
+    """Claim cost over net revenue per coarse segment and accounting month.
+
+    Cost: distinct claim lines with an accounting month, segmented by the claims
+    variant from the line's own contract code and class. Revenue: orders with an
+    accounting month, segmented by the revenue variant. Both sides are aggregated
+    before the full outer join, which then joins one row per (month, segment).
+    """
+    from .claims import distinct_claims, with_line_segments
+
+    lines = distinct_claims(claim_line).where(F.col("scompetencia").isNotNull()).select(
+        "chave", "scompetencia", "codigocontrato", "classecontrato", "total"
+    )
+    cost = (
+        with_line_segments(lines, code_table, "claims")
+        .groupBy(month_key("scompetencia").alias("competencia"), "tipo_empresa")
+        .agg(money_sum("total").alias("custo"))
+    )
+    orders = revenue_line.where(F.col("scompetencia").isNotNull()).select(
+        "scompetencia", "codcontrato", "classecontrato", "liquido"
+    )
+    rev = (
+        with_revenue_segments(orders, code_table)
+        .groupBy(month_key("scompetencia").alias("competencia"), "tipo_empresa")
+        .agg(money_sum("liquido").alias("receita"))
+    )
+    j = cost.join(rev, ["competencia", "tipo_empresa"], "full")
+    zero = F.lit(0).cast("decimal(28,6)")
+    custo = F.coalesce("custo", zero)
+    receita = F.coalesce("receita", zero)
+    return j.select(
+        "competencia", "tipo_empresa", custo.alias("custo"), receita.alias("receita"),
+        F.when(receita != 0, custo.cast("double") / receita.cast("double")).alias("sinistralidade"),
+    )

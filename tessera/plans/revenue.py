@@ -10,7 +10,7 @@ from ..functions.dates import month_key
 from ..functions.numbers import CENT, TENTH, amount_text, round_to_step
 from ..operators.lookups import code_names, key_text, lookup
 from ..sources.tables import trailing_months
-from .claims import TAX_COLUMNS, money_sum
+from .claims import TAX_COLUMNS, distinct_claims, money_sum, with_line_segments
 
 REVENUE_WINDOW_MONTHS = 24
 DEFAULT_AS_OF_MONTH = 202412
@@ -122,8 +122,6 @@ def segment_loss_ratio(claim_line: DataFrame, revenue_line: DataFrame, code_tabl
     accounting month, segmented by the revenue variant. Both sides are aggregated
     before the full outer join, which then joins one row per (month, segment).
     """
-    from .claims import distinct_claims, with_line_segments
-
     lines = distinct_claims(claim_line).where(F.col("scompetencia").isNotNull()).select(
         "chave", "scompetencia", "codigocontrato", "classecontrato", "total"
     )

@@ -149,11 +149,29 @@ def provider_dimension(entity: DataFrame, code_table: DataFrame) -> DataFrame:
     )
 
 
+NULL_KEY_SPREAD = 256
+
+
 def _role(j: DataFrame, role: str, dim: DataFrame, attrs: dict[str, str]) -> DataFrame:
-    """Join ``dim`` on the role key, adding ``attrs`` {dim column: new name} and ``_hit_<role>``."""
-    m = dim.select(F.col("chave").alias(f"_k_{role}"), F.lit(True).alias(f"_hit_{role}"),
-                   *[F.col(src).alias(dst) for src, dst in attrs.items()])
-    return j.join(m, F.col(role) == F.col(f"_k_{role}"), "left").drop(f"_k_{role}")
+    """Join ``dim`` on the role key, adding ``attrs`` {dim column: new name} and ``_hit_<role>``.
+
+    The join key is (role key, spread): the spread is 0 on both sides for a
+    present key and, for a NULL key (a line without that role, which never
+    matches), one of ``NULL_KEY_SPREAD`` values taken from the line key. So in a
+    shuffle join the lines without a role are spread over many tasks instead of
+    all landing in the one task of the NULL key; present hot keys are split by
+    adaptive skew-join handling.
+    """
+    spread = F.when(F.col(role).isNull(), 1 + F.pmod(F.xxhash64("chave"), F.lit(NULL_KEY_SPREAD))) \
+        .otherwise(F.lit(0)).cast("int")
+    fact = j.withColumn(f"_jk_{role}", F.struct(F.col(role).alias("k"), spread.alias("s")))
+    m = dim.select(
+        F.struct(F.col("chave").alias("k"), F.lit(0).alias("s")).alias(f"_mk_{role}"),
+        F.lit(True).alias(f"_hit_{role}"),
+        *[F.col(src).alias(dst) for src, dst in attrs.items()],
+    )
+    joined = fact.join(m, F.col(f"_jk_{role}") == F.col(f"_mk_{role}"), "left")
+    return joined.drop(f"_jk_{role}", f"_mk_{role}")
 
 
 def with_provider_network(lines: DataFrame, entity: DataFrame) -> DataFrame:

@@ -453,7 +453,8 @@ def claim_lines(
     on the dimension side, is joined once per role; the member and contract
     dimensions once each; the fixed-size code list is broadcast for every code.
     Dimensions are left to the planner, which broadcasts them only below the
-    size threshold and otherwise shuffles (adaptive execution splits hot keys).
+    size threshold and otherwise shuffles (adaptive execution splits hot keys);
+    lines without a role are spread over many tasks in that role's join.
     """
     codes = code_names(code_table)
     j = distinct_claims(claim_line)

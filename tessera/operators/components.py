@@ -1,11 +1,13 @@
 """Connected components of a large undirected graph, as iterated DataFrame joins.
 
-Each vertex starts labelled with itself. A round sets every label to the
-smallest label among the vertex and its neighbours, then jumps pointers (a
-vertex takes the label of its label), which roughly halves the remaining
-distance. Rounds repeat until no label changes. Labels are checkpointed after
-each round to the session's checkpoint directory, which cuts the lineage and
-lets a lost executor be recovered from the last round instead of the first.
+Edges are rewired until every component is a star around its smallest vertex. A round
+has two steps: first every vertex hands its larger neighbours to its smallest neighbour,
+then its smaller ones. Both keep components whole, and whole branches move at once, so
+the number of rounds grows with the logarithm of the longest chain, in whatever order
+its vertices are numbered. Rounds repeat until the edges stay the same; there is no cap.
+
+Edges are written to the session's checkpoint folder after each round, which cuts the
+lineage and lets a lost executor be recovered from the last round.
 
 Edges from a shared attribute (tax id, card) are built as a star to the group's
 smallest member rather than all pairs, so a group of n vertices gives n - 1
@@ -31,44 +33,42 @@ def star_edges(memberships: DataFrame, vertex: str, group: str) -> DataFrame:
     )
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _hand_over_larger(edges: DataFrame) -> DataFrame:
+    """Each vertex links its larger neighbours to its smallest neighbour (or itself, if smaller)."""
+    both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    smallest = both.groupBy("u").agg(F.min("v").alias("m"))
+    return both.where(F.col("v") > F.col("u")).join(smallest, "u").select(
+        F.col("v").alias("u"), F.least("u", "m").alias("v")
+    ).distinct()
+
+
+def _hand_over_smaller(edges: DataFrame) -> DataFrame:
+    """Each vertex links its smaller neighbours and itself to the smallest of them. ``u`` is above ``v`` in every edge."""
+    smallest = edges.groupBy("u").agg(F.min("v").alias("m"))
+    passed_on = edges.join(smallest, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return passed_on.unionByName(smallest.select("u", F.col("m").alias("v"))).distinct()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(vertex, component) where component is the smallest vertex id of its component.
 
     ``vertices`` has a column ``vertex``; ``edges`` has ``src`` and ``dst`` (either
     direction). Vertices named only by edges are included.
     """
     storage.checkpoint_dir(vertices.sparkSession)
-    both = edges.select("src", "dst").unionByName(
-        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).where(F.col("src") != F.col("dst")).distinct()
-    both = both.checkpoint()
-    labels = (
-        vertices.select(F.col("vertex").alias("v"))
-        .unionByName(both.select(F.col("src").alias("v")))
-        .distinct()
-        .withColumn("label", F.col("v"))
-        .checkpoint()
-    )
-    for _ in range(max_rounds):
-        neighbour_min = (
-            both.join(labels.select(F.col("v").alias("dst"), F.col("label").alias("nl")), "dst")
-            .groupBy(F.col("src").alias("v"))
-            .agg(F.min("nl").alias("nl"))
-        )
-        stepped = labels.join(neighbour_min, "v", "left").select(
-            "v", F.least("label", F.coalesce("nl", "label")).alias("label"), F.col("label").alias("old")
-        )
-        parent = stepped.select(F.col("v").alias("label"), F.col("label").alias("pl"))
-        jumped = stepped.join(parent, "label", "left").select(
-            "v", F.least("label", F.coalesce("pl", "label")).alias("label"), "old"
-        ).checkpoint()
-        changed = jumped.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped.select("v", "label")
-        if changed == 0:
+    state = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v")).distinct().checkpoint()
+    seen = None
+    while True:
+        mark = tuple(state.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.hash("u", "v").cast("long"))).first())
+        if mark == seen:
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
+        seen = mark
+        state = _hand_over_smaller(_hand_over_larger(state)).checkpoint()
+    every = vertices.select("vertex").unionByName(state.select(F.col("v").alias("vertex"))).distinct()
+    return every.join(state, F.col("vertex") == F.col("u"), "full").select(
+        F.coalesce("vertex", "u").alias("vertex"), F.coalesce("v", "vertex").alias("component")
+    )
 
 
 def non_empty(c: Column) -> Column:

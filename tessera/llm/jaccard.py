@@ -168,7 +168,8 @@ def _with_ngrams(members: DataFrame, docs: DataFrame) -> DataFrame:
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in members.schema.fields)
     texts = docs.select("doc_id", F.col("text").alias("_text"))
-    return members.join(texts, "doc_id").mapInArrow(run, f"{fields}, grams array<long>")
+    # Sorted and merged at every size: the candidates grow with the corpus and are not broadcast.
+    return members.hint("merge").join(texts, "doc_id").mapInArrow(run, f"{fields}, grams array<long>")
 
 
 def similar_pairs(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
@@ -274,7 +275,8 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     Rows that repeat a doc_id count as one document; rows without one all stay.
     """
     found = materialize(near_duplicates(docs).where(F.col("n_links") > 0), "groups")
-    kept = docs.join(found.where(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    others = found.where(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct()
+    kept = docs.join(others.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
     repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
     if repeated.isEmpty():
         return kept

@@ -29,6 +29,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 PREFIXED = re.compile(r"(?:gh[oprsu]_|github_pat_|glpat-|sk_live_|xox[abprs]-|AIza)[A-Za-z0-9_-]{20,}")
 KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]+-----END [A-Z ]*PRIVATE KEY-----")
 
+#: What every candidate contains; texts without it need no closer look.
+TRACES = r"(?i)passw|secret|token|api_?key|AKIA|[0-9a-f]{24}|gh[oprsu]_|github_pat_|glpat-|sk_live_|xox[abprs]-|AIza|PRIVATE KEY"
+
 #: In the order in which spans with one start are listed; the first three are always reported.
 KINDS = ("assign", "access", "hex", "prefixed", "key_block")
 BASE_KINDS = 3
@@ -118,10 +121,13 @@ def mask_live(docs: DataFrame, text: str = "text", owner: str = "source", reposi
     """``docs`` with every live-looking secret replaced by a mask; other texts and columns are unchanged.
 
     Equal texts have equal spans, so spans are attached by a digest of the text: rows
-    need no key, and repeated rows are masked alike.
+    need no key, and repeated rows are masked alike. Texts without a trace of a secret
+    are passed through and take no part in the join.
     """
     digest = F.sha2(F.col(text), 256)
-    found = candidates(docs.where(F.col(text).isNotNull()), {
+    traces = F.coalesce(F.col(text).rlike(TRACES), F.lit(False))
+    suspects = docs.where(traces)
+    found = candidates(suspects, {
         "digest": digest, "owner": F.col(owner), "repository": F.col(repository)}, text)
     found = found.where(F.size("found") > 0)
     one = found.groupBy("digest").agg(F.first("found").alias("found"))
@@ -141,8 +147,9 @@ def mask_live(docs: DataFrame, text: str = "text", owner: str = "source", reposi
     merged = F.aggregate("_spans", F.array().cast("array<struct<start:bigint,end:bigint>>"), merge)
     masked = F.aggregate(F.reverse(merged), F.col(text), lambda t, s: F.concat(
         F.substring(t, F.lit(1), s["start"].cast("int")), F.lit(MASK), F.substring(t, s["end"].cast("int") + 1, F.length(t))))
-    return docs.withColumn("_digest", digest).join(live, F.col("_digest") == F.col("digest"), "left").withColumn(
+    masked_docs = suspects.withColumn("_digest", digest).join(live.withColumnRenamed("digest", "_digest"), "_digest", "left").withColumn(
         text, F.when(F.col("_spans").isNotNull(), masked).otherwise(F.col(text))).select(*docs.columns)
+    return docs.where(~traces).unionByName(masked_docs)
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,13 +20,12 @@ def round_to_step(x: ColumnOrName, step: Decimal | str = CENT, scale: int = 2, p
     """Nearest multiple of ``step``, halves upward (toward +infinity), exactly in decimal.
 
     ``1.005`` by 0.01 is 1.01, ``-2.505`` by 0.01 is -2.50, ``1.25`` by 0.1 is 1.3.
-    Doubles would get 1.005 wrong, so the value is cast to decimal first.
+    ``step`` is a power of ten. Doubles would get 1.005 wrong, so the value is cast to
+    decimal first, with enough decimals for a product of two amounts: it is rounded once.
     """
     step_d = Decimal(str(step))
-    c = col_of(x).cast(f"decimal({min(38, precision + 2)},{max(scale, 6)})")
-    step_lit = F.lit(step_d)
-    rounded = F.floor(c / step_lit + F.lit(Decimal("0.5"))) * step_lit
-    return rounded.cast(f"decimal({precision},{scale})")
+    value = col_of(x).cast("decimal(36,14)") + F.lit(step_d / 2)
+    return F.floor(value, F.lit(-step_d.adjusted())).cast(f"decimal({precision},{scale})")
 
 
 def round_half_even(x: ColumnOrName, digits: int = 2) -> Column:

@@ -131,3 +131,8 @@ def test_contract_segments_together(spark):
     got = sorted(tuple(r) for r in contract_segments(contract, codes).collect())
     assert got == [(1, "SOU CO", "SOU"), (2, "Pré Pagamento PF", "Pré Pagamento"),
                    (3, "Contrato Não Identificado", "Contrato Não Identificado")]
+
+
+def test_discount_is_rounded_once(spark):
+    row = spark.sql("SELECT CAST(-1895922225 AS BIGINT) k, CAST(0.09999 AS DECIMAL(18,6)) net, CAST(5 AS DECIMAL(18,6)) pct")
+    assert row.select(rules.billing_discount("k", "net", "pct")).first()[0] == 0

@@ -2,9 +2,12 @@
 
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tessera.operators import components
 from tessera.operators.components import connected_components
 from tessera.operators.lookups import decode, one_per_key
 from tessera.operators.profile import table_profile
@@ -68,6 +71,22 @@ def test_connected_components_match_union_find(spark):
     assert got == want
 
 
+@pytest.mark.parametrize("order", ["descending", "random"])
+def test_long_chains_are_one_component(spark, order, monkeypatch):
+    chain = list(range(1999, -1, -1))
+    if order == "random":
+        random.Random(5).shuffle(chain)
+    rounds = []
+    step = components._hand_over_larger
+    monkeypatch.setattr(components, "_hand_over_larger", lambda edges: rounds.append(1) or step(edges))
+    comp = connected_components(
+        spark.createDataFrame([(v,) for v in chain], "vertex long"),
+        spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long"),
+    )
+    assert [tuple(r) for r in comp.groupBy("component").count().collect()] == [(0, 2000)]
+    assert len(rounds) < 30
+
+
 def test_lookup_picks_one_row_per_key_and_falls_back_to_digits(spark):
     codes = spark.createDataFrame([(1, "um"), (1, "a"), (2, None)], "chave long, nome string")
     fact = spark.createDataFrame([(1,), (2,), (-3,), (None,)], "k long")

@@ -221,7 +221,7 @@ def claim_month_partition_write(spark: SparkSession, tables_dir: str) -> DataFra
 
 def claim_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return claims.claim_lines(t["claim_line"], t["entity"], t["contract"], t["code_table"],
+    return claims.claim_lines(t["claim_line"], t["entity"], t["code_table"],
                               t["member"], t["bundle_item"])
 
 
@@ -235,15 +235,12 @@ def claim_cost_fact_rows(t: Tables, months: list[int] | None = None) -> DataFram
     raw = t["claim_line"]
     if months is not None:
         raw = raw.where(F.col("file_month").isin(months))
-    lines = claims.claim_lines(raw, t["entity"], t["contract"], t["code_table"],
+    lines = claims.claim_lines(raw, t["entity"], t["code_table"],
                                t["member"], t["bundle_item"])
     items = claims.bundle_items_all_months(raw, t["bundle_item"])
     items = claims.member_age_band(items, t["member"])
     items = claims.with_provider_network(items, t["entity"])
-    # Items carry no contract code: only their contract class decides the segment.
-    items = claims.with_line_segments(
-        items.withColumn("codigocontrato", F.lit(None).cast("string")), t["code_table"], "claims"
-    )
+    items = claims.with_line_segments(items, t["code_table"], "claims")
     items = items.withColumn("origem", F.lit("ITEM_PACOTE"))
     lines = lines.withColumn("origem", F.lit("GUIA"))
     return lines.unionByName(items, allowMissingColumns=True)

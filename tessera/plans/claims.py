@@ -316,10 +316,10 @@ def bundle_items_of_month(claim_line: DataFrame, bundle_item: DataFrame, file_mo
 
 
 def bundle_items_all_months(claim_line: DataFrame, bundle_item: DataFrame) -> DataFrame:
-    """Items of every month's bundles, each taking its parent's file month (one plan)."""
+    """Items of every month's bundles, each taking its parent's months and contract code (one plan)."""
     parents = claim_line.select(
         F.col("chave").alias("_pk"), F.col("file_month").alias("_p_month"),
-        F.col("scompetencia").alias("_p_comp"),
+        F.col("scompetencia").alias("_p_comp"), F.col("codigocontrato").alias("_p_code"),
     ).dropDuplicates(["_pk"])
     j = bundle_item.distinct().join(parents, F.col("unificador") == F.col("_pk"), "inner")
     return j.select(
@@ -330,7 +330,7 @@ def bundle_items_all_months(claim_line: DataFrame, bundle_item: DataFrame) -> Da
         round_to_step("cobrado", CENT, 2, 18).alias("cobrado_item_pacote"),
         round_to_step("glosado", CENT, 2, 18).alias("glosado_item_pacote"),
         round_to_step("coparticip", CENT, 2, 18).alias("coparticip"),
-        "credenciado", "executante", "dependente", "classecontrato",
+        "credenciado", "executante", "dependente", "classecontrato", F.col("_p_code").alias("codigocontrato"),
     )
 
 
@@ -434,7 +434,6 @@ def claim_line_validation(claim_line: DataFrame) -> tuple[DataFrame, DataFrame]:
 def claim_lines(
     claim_line: DataFrame,
     entity: DataFrame,
-    contract: DataFrame,
     code_table: DataFrame,
     member: DataFrame | None = None,
     bundle_item: DataFrame | None = None,
@@ -445,13 +444,12 @@ def claim_lines(
     Provider roles (code, name, and the billing provider's class and network),
     the member's name and age band, decoded line, procedure and contract codes,
     dates and times, rounded amounts and taxes, administration fee, flags
-    (bundle, emergency sibling, self-referral) and the contract's business
-    segments.
+    (bundle, emergency sibling, self-referral) and the business segments of the
+    line's own contract code and class.
 
     Plan shape: the line key de-duplication and the bundle flag share one
     partitioning on the key; the entity dimension, with its class name resolved
-    on the dimension side, is joined once per role; the member and contract
-    dimensions once each; the fixed-size code list is broadcast for every code.
+    on the dimension side, is joined once per role; the member dimension once; the fixed-size code list is broadcast for every code.
     Dimensions are left to the planner, which broadcasts them only below the
     size threshold and otherwise shuffles (adaptive execution splits hot keys);
     lines without a role are spread over many tasks in that role's join.
@@ -492,17 +490,7 @@ def claim_lines(
         "_hit_procedimento_codigo"
     )
     j = j.withColumn("procedimento_grupo", text_before_markers("procedimento_nome", ("-Ato", "- Ato")))
-    seg = contract.select(
-        F.col("chavecontrato").alias("_ck"),
-        F.col("codcontrato").alias("_codcontrato"),
-        F.col("classecontratochave").alias("_cclass"),
-    )
-    j = j.join(seg, F.col("contratante") == F.col("_ck"), "left")
-    j = lookup(j, "_cclass", codes, "chave", {"nome": "_cclass_nome"}, broadcast=True)
-    ccode = rules.contract_code_number(F.coalesce("_codcontrato", "codigocontrato"))
-    j = j.withColumn(
-        "tipo_empresa_detalhado", rules.contract_segment_detail(ccode, F.col("_cclass_nome"), "claims")
-    ).withColumn("tipo_empresa", rules.contract_segment(ccode, F.col("_cclass_nome"), "claims"))
+    j = with_line_segments(j, code_table, "claims")
     fee, charge = rules.admin_fee("cobbc", "taxaadminperccob")
     j = j.withColumn("taxa_admin", fee).withColumn("valor_cobranca", charge)
     rounded = {c: round_to_step(c, CENT, 2, 18) for c in AMOUNT_COLUMNS}
@@ -517,7 +505,7 @@ def claim_lines(
         "solicitante_executante": rules.flag(F.col("solicitante") == F.col("executante")),
         "id_autorizacao": claim_surrogate_id("file_month", "numero", "credenciado"),
     })
-    return j.drop("_ck", "_codcontrato", "_cclass", "_cclass_nome", "_hit__cclass_nome")
+    return j
 
 
 def claim_cost_by_provider_network(claim_line: DataFrame, entity: DataFrame) -> DataFrame:

@@ -199,3 +199,10 @@ def test_screening_options(spark, scratch, data_root):
     assert full.select(*months).distinct().count() == care.select(*months).distinct().count()
     with pytest.raises(ValueError):
         plan.screening_status(cohort, t["exam_claim"], same_month_rule="other")
+
+
+def test_cost_fact_segments_agree_with_the_segment_view(spark, tables, scratch):
+    fact = finance.claim_cost_fact(spark, tables).where("origem = 'GUIA'")
+    got = fact.groupBy("file_month", "tipo_empresa_detalhado").count().collect()
+    want = finance.claim_cost_by_segment_month(spark, tables).select("file_month", "tipo_empresa_detalhado", "linhas").collect()
+    assert sorted(map(str, map(tuple, got))) == sorted(map(str, map(tuple, want)))

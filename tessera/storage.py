@@ -5,7 +5,10 @@ Everything a job writes lives under one shared root, taken from the session:
 1. ``tessera.output.dir`` if the user set it;
 2. otherwise ``spark.checkpoint.dir`` (the cluster's shared checkpoint folder),
    with a ``tessera`` sub-folder;
-3. otherwise ``spark.sql.warehouse.dir``.
+3. otherwise ``spark.sql.warehouse.dir``, if all executors can reach it.
+
+On a cluster whose warehouse is a folder of one machine, jobs stop with an error
+until a shared folder is configured.
 
 The checkpoint directory used for ``DataFrame.checkpoint()`` is read from the
 session; when none is configured it is set to a folder under the warehouse
@@ -31,6 +34,14 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
+def _warehouse(spark: SparkSession) -> str:
+    folder = _conf(spark, "spark.sql.warehouse.dir").rstrip("/")
+    one_machine = spark.sparkContext.master.partition("[")[0] == "local"
+    if not one_machine and (folder.startswith("/") or folder.startswith("file:")):
+        raise RuntimeError(f"set spark.checkpoint.dir or {OUTPUT_DIR_CONF} to shared storage; {folder} is local to one machine")
+    return folder
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint directory, setting one only when none exists."""
     sc = spark.sparkContext
@@ -39,7 +50,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = _conf(spark, "spark.checkpoint.dir")
     if configured is None:
-        configured = _conf(spark, "spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        configured = _warehouse(spark) + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
@@ -52,7 +63,7 @@ def output_root(spark: SparkSession) -> str:
     ckpt = _conf(spark, "spark.checkpoint.dir")
     if ckpt:
         return ckpt.rstrip("/") + "/tessera"
-    return _conf(spark, "spark.sql.warehouse.dir").rstrip("/") + "/tessera"
+    return _warehouse(spark) + "/tessera"
 
 
 def dataset_tag(tables_dir: str) -> str:
@@ -79,3 +90,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what is directly in a folder; none if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]

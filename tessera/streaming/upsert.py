@@ -24,7 +24,8 @@ from .. import storage
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    return storage.path_exists(spark, path)
+    """True once partitions have been published; a first write that stopped before that does not count."""
+    return any("=" in name for name in storage.child_names(spark, path))
 
 
 def upsert(

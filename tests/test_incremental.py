@@ -2,6 +2,8 @@
 
 import tempfile
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tessera.jobs import finance, rides, screening, streams
 from tessera.streaming.claims import monthly_contract_cost
 
 from .helpers import bag
+from tessera.streaming.upsert import table_exists, upsert
 
 
 def _split(spark, tables, table, folder, parts=4):
@@ -85,3 +88,12 @@ def test_finance_reload_resumes_after_a_stop(spark, scratch, data_root):
     assert lines.select("chave").distinct().count() == raw
     whole = finance.claim_cost_fact_rows(finance.Tables(spark, tables))
     assert bag(done.select(*whole.columns).collect()) == bag(whole.collect())
+
+
+def test_first_write_that_stopped_midway_is_no_table(spark, scratch):
+    path = f"{scratch}/half"
+    os.makedirs(f"{path}/_temporary/0")
+    assert not table_exists(spark, path)
+    upsert(spark.createDataFrame([(1, 2, 3)], "k long, v long, part int"), path, ["k"], "part")
+    upsert(spark.createDataFrame([(1, 5, 3)], "k long, v long, part int"), path, ["k"], "part")
+    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, 5, 3)]

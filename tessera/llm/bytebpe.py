@@ -57,9 +57,8 @@ class BytePairEncoder:
         self._pieces = UnitTable(self.merge, remembered)
         self._units = UnitTable(self._encode_units, remembered)
 
-    def _encode_units(self, units: list[str]) -> list[np.ndarray]:
-        ids, counts = ids_of_texts(self._pieces, [self._split.findall(unit) for unit in units])
-        return np.split(ids, np.cumsum(counts)[:-1])
+    def _encode_units(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return ids_of_texts(self._pieces, [self._split.findall(unit) for unit in units])
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts one after another, number of ids of each text); NULL has none."""
@@ -68,15 +67,20 @@ class BytePairEncoder:
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
-    def merge(self, pieces: list[str]) -> list[np.ndarray]:
-        """Token ids of each pre-token."""
+    def merge(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(token ids of all pre-tokens one after another, number of ids of each)."""
         encoded = [piece.encode() for piece in pieces]
-        whole = [self.ranks.get(piece) for piece in encoded]
-        rest = [piece for piece, rank in zip(encoded, whole) if rank is None]
-        merged = iter(self._merge_queue(rest) if rest else ())
-        return [next(merged) if rank is None else np.array([rank]) for rank in whole]
-
-    def _merge_queue(self, pieces: list[bytes]) -> list[np.ndarray]:
+        whole = np.array([self.ranks.get(piece, -1) for piece in encoded])
+        rest = [piece for piece, rank in zip(encoded, whole) if rank < 0]
+        counts = np.ones(len(pieces), np.int64)
+        if rest:
+            merged, counts[whole < 0] = self._merge_queue(rest)
+        ids = np.repeat(whole, counts)
+        if rest:
+            ids[ids < 0] = merged
+        return ids, counts
+
+    def _merge_queue(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         data = np.frombuffer(b"\0" + b"\0".join(pieces) + b"\0", np.uint8)
         lengths = np.array([len(piece) for piece in pieces])
         barriers = np.concatenate(([0], np.cumsum(lengths + 1)))
@@ -136,8 +140,7 @@ class BytePairEncoder:
                         top |= 1 << (new >> 12)
         result = np.array(token)
         result = result[result != MERGED]
-        ends = np.flatnonzero(result == BARRIER)
-        return [result[a + 1:b] for a, b in zip(ends[:-1], ends[1:])]
+        return result[result != BARRIER], np.diff(np.flatnonzero(result == BARRIER)) - 1
 
 
 _encoders: dict[str, BytePairEncoder] = {}

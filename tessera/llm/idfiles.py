@@ -109,19 +109,25 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         model = self._tokenizer.model
         self._letters = lru_cache(maxsize=400_000)(lambda word: [token.id for token in model.tokenize(word)])
+        self._sign = lru_cache(maxsize=256)(self._whole)
         self._words = UnitTable(self._encode_words)
 
-    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids: list[int] = []
+        ends = [0]
         for word in words:
             # Lower-case letters pass the tokenizer's own normalising and splitting unchanged,
             # and one sign behind them is a word of its own.
             plain = word.lower() if word.isascii() else ""
             if plain.isalpha():
-                yield self._letters(plain)
+                ids += self._letters(plain)
             elif plain[:-1].isalpha():
-                yield self._letters(plain[:-1]) + self._whole(plain[-1])
+                ids += self._letters(plain[:-1])
+                ids += self._sign(plain[-1])
             else:
-                yield self._whole(word)
+                ids += self._whole(word)
+            ends.append(len(ids))
+        return np.array(ids, np.int32), np.diff(ends)
 
     def _whole(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids

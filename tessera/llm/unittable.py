@@ -7,7 +7,7 @@ ones are encoded for the call and forgotten, so memory is bounded and no text is
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 
@@ -26,7 +26,9 @@ class _Rows(dict):
 
 
 class UnitTable:
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], limit: int = 600_000) -> None:
+    """``encode`` gives the ids of many units one after another, and the number of ids of each."""
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 600_000) -> None:
         self._encode = encode
         self._limit = limit
         self._rows = _Rows()
@@ -35,16 +37,16 @@ class UnitTable:
 
     def _append_new(self) -> None:
         done = len(self._rows) - len(self._rows.new)
-        added = [np.asarray(ids, np.int32) for ids in self._encode(self._rows.new)]
+        added, counts = self._encode(self._rows.new)
         used = self._ends[done]
-        ends = used + np.cumsum([len(ids) for ids in added], dtype=np.int64)
+        ends = used + np.cumsum(counts, dtype=np.int64)
         self._rows.new = []
         if len(self._ends) < done + 1 + len(ends):
             self._ends = np.resize(self._ends, 2 * (done + 1 + len(ends)))
         self._ends[done + 1:done + 1 + len(ends)] = ends
         if len(self._ids) < ends[-1]:
             self._ids = np.resize(self._ids, 2 * ends[-1] + 1)
-        self._ids[used:ends[-1]] = np.concatenate(added)
+        self._ids[used:ends[-1]] = added
 
     def ids(self, units: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(the ids of all units one after another, the number of ids of each unit)."""

@@ -48,6 +48,8 @@ class BytePairEncoder:
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
+        self._token_bytes = np.frombuffer(b"".join(self.tokens), np.uint8)
+        self._token_ends = np.cumsum([0, *map(len, self.tokens)])
         self._split = regex.compile(split)
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         self._pairs = np.full((256, 256), -1, np.int64)
@@ -67,6 +69,17 @@ class BytePairEncoder:
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
+    def decode_all(self, lists: pa.ListArray) -> pa.BinaryArray:
+        """The bytes of each list of ids; a NULL list has none."""
+        ids = lists.flatten().to_numpy(zero_copy_only=False)
+        first = self._token_ends[ids]
+        sizes = self._token_ends[ids + 1] - first
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        data = self._token_bytes[np.repeat(first - ends[:-1], sizes) + np.arange(ends[-1])]
+        counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        offsets = ends[np.concatenate(([0], np.cumsum(counts)))].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
     def merge(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(token ids of all pre-tokens one after another, number of ids of each)."""
         encoded = [piece.encode() for piece in pieces]
@@ -177,10 +190,9 @@ def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(ranks_path)
         for batch in batches:
-            for start, lists in slices(batch.column(1)):
-                texts = pa.array([bpe.decode(ids or []) for ids in lists], pa.binary())
-                part = batch.slice(start, len(lists))
-                yield pa.RecordBatch.from_arrays([*part.columns, texts], names=["doc_id", "ids", "decoded"])
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                yield pa.RecordBatch.from_arrays([*part.columns, bpe.decode_all(part.column(1))], names=["doc_id", "ids", "decoded"])
 
     rows = tokens.select("doc_id", "ids")
     return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("decoded", T.BinaryType())]))

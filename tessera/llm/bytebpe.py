@@ -5,6 +5,7 @@ a linked list of tokens; a bitmap in three levels of 64-bit words says which buc
 entries, so the lowest rank is found by three find-first-set steps. A merge does not
 look for the entries it invalidates: they are skipped when they come up. The work for a
 pre-token of n bytes is thus n log n, also when one run of letters is a whole document.
+A bucket is emptied in one go, unless its merges can bring up a pair of a lower rank.
 
 New pre-tokens of a batch go through the queue together, with a barrier between them.
 """
@@ -56,6 +57,10 @@ class BytePairEncoder:
         for token, rank in ranks.items():
             if len(token) == 2:
                 self._pairs[token[0], token[1]] = rank
+        # Ranks whose merge can form a pair of a lower rank: some token of that rank begins or ends with them.
+        self._one_by_one = {
+            part for token, rank in ranks.items() for cut in range(1, len(token))
+            for part in (ranks.get(token[:cut], -1), ranks.get(token[cut:], -1)) if part > rank}
         self._pieces = UnitTable(self.merge, remembered)
         self._units = UnitTable(self._encode_units, remembered)
 
@@ -117,15 +122,18 @@ class BytePairEncoder:
 
         token, pair = first.tolist(), rank_at.tolist()
         after, before = list(range(1, len(token) + 1)), list(range(-1, len(token) - 1))
-        tokens, rank_of = self.tokens, self.ranks.get
+        tokens, rank_of, one_by_one = self.tokens, self.ranks.get, self._one_by_one
         while top:
             i = (top & -top).bit_length() - 1
             word = middle[i]
             i = i << 6 | (word & -word).bit_length() - 1
             word = low[i]
             rank = i << 6 | (word & -word).bit_length() - 1
-            bucket = buckets[rank]
-            at = heappop(bucket)
+            if rank in one_by_one:
+                bucket = buckets[rank]
+                now = (heappop(bucket),)
+            else:
+                bucket, now = (), sorted(buckets[rank])
             if not bucket:
                 del buckets[rank]
                 low[i] ^= 1 << (rank & 63)
@@ -133,17 +141,21 @@ class BytePairEncoder:
                     middle[i >> 6] ^= 1 << (i & 63)
                     if not middle[i >> 6]:
                         top ^= 1 << (i >> 6)
-            if pair[at] != rank:
-                continue  # stale: one of the two tokens has been merged since
-            gone = after[at]
-            right = after[gone]
-            left = before[at]
-            token[at], token[gone], pair[gone] = rank, MERGED, -1
-            after[at], before[right] = right, at
-            for start, a, b in ((left, token[left], rank), (at, rank, token[right])):
-                new = rank_of(tokens[a] + tokens[b], -1) if a >= 0 and b >= 0 else -1
-                pair[start] = new
-                if new >= 0:
+            merged = tokens[rank]
+            for at in now:
+                if pair[at] != rank:
+                    continue  # stale: one of the two tokens has been merged since
+                gone = after[at]
+                right = after[gone]
+                left = before[at]
+                token[at], token[gone], pair[gone] = rank, MERGED, -1
+                after[at], before[right] = right, at
+                a, b = token[left], token[right]
+                pair[left] = to_left = rank_of(tokens[a] + merged, -1) if a >= 0 else -1
+                pair[at] = to_right = rank_of(merged + tokens[b], -1) if b >= 0 else -1
+                for new, start in ((to_left, left), (to_right, at)):
+                    if new < 0:
+                        continue
                     if new in buckets:
                         heappush(buckets[new], start)
                     else:

@@ -141,6 +141,10 @@ def claim_cost_by_contract_month(spark: SparkSession, tables_dir: str) -> DataFr
     return claims.claim_cost_by_contract_month(_t(spark, tables_dir)["claim_line"])
 
 
+def claim_runoff_triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return claims.claim_runoff_triangle(_t(spark, tables_dir)["claim_line"])
+
+
 def contract_loss_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return claims.contract_loss_ratio(t["claim_line"], t["revenue_line"])

@@ -11,11 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import rules
-from ..functions.dates import age_years, month_key
+from ..functions.dates import age_years, month_index, month_index_of_date, month_key
 from ..functions.numbers import CENT, TENTH, round_to_step
 from ..functions.text import text_before_markers
 from ..operators.lookups import code_names, key_text, lookup
@@ -346,6 +346,34 @@ def claim_cost_by_contract_month(claim_line: DataFrame) -> DataFrame:
     )
 
 
+def claim_runoff_triangle(claim_line: DataFrame) -> DataFrame:
+    """Cost per month of care and months until filing, cumulated up to the latest file month.
+
+    Lines are reduced to one row per cell first; the grid and the running sums work
+    on those, at most one row for each pair of calendar months.
+    """
+    care = month_index_of_date("atendimentoini")
+    cells = (
+        distinct_claims(claim_line.select("chave", "atendimentoini", "file_month", "total"))
+        .groupBy(
+            month_key("atendimentoini").alias("mes_atendimento"), care.alias("_care"),
+            F.greatest(month_index("file_month") - care, F.lit(0)).cast("int").alias("defasagem"))
+        .agg(F.count(F.lit(1)).alias("linhas"), money_sum("total").alias("custo"))
+    )
+    latest = claim_line.agg(month_index(F.max("file_month"))).scalar()
+    grid = cells.select("mes_atendimento", "_care").distinct().select(
+        "mes_atendimento",
+        F.explode(F.sequence(F.lit(0), F.greatest(latest - F.col("_care"), F.lit(0)).cast("int"))).alias("defasagem"))
+    so_far = Window.partitionBy("mes_atendimento").orderBy("defasagem").rowsBetween(Window.unboundedPreceding, 0)
+    zero = F.lit(Decimal("0")).cast(MONEY_SUM)
+    return (
+        grid.join(cells.drop("_care"), ["mes_atendimento", "defasagem"], "left")
+        .select("mes_atendimento", "defasagem", F.coalesce("linhas", F.lit(0)).cast("bigint").alias("linhas"),
+                F.coalesce("custo", zero).alias("custo"))
+        .withColumn("custo_acumulado", F.sum("custo").over(so_far).cast(MONEY_SUM))
+    )
+
+
 def contract_loss_ratio(claim_line: DataFrame, revenue_line: DataFrame) -> DataFrame:
     """Claim cost over net revenue per contract and accounting month (full outer on both sides)."""
     cost = (

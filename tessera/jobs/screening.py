@@ -100,6 +100,12 @@ def screening_coverage_by_clinic(spark: SparkSession, tables_dir: str) -> DataFr
     return plan.coverage_by_clinic(status, care)
 
 
+def screening_recall_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return plan.screening_recall_list(
+        _cohort_rows(spark, tables_dir), t["member"], t["care_registry"], t["exam_claim"], LAST, FIRST)
+
+
 def run_screening_backfill(
     spark: SparkSession,
     tables_dir: str,
@@ -107,7 +113,10 @@ def run_screening_backfill(
     last_month: int = LAST,
     stop_after: str | None = None,
 ) -> DataFrame | None:
-    """Rebuild every screening output for a month range, restartable after a stop.
+    """Rebuild the screening history of a month range and the outputs of all stored months.
+
+    Months outside the range keep their history and stay in the care team, status
+    and detail tables.
 
     Steps run in order and each replaces its output as a whole (or month by month
     for the history), so re-running a step never duplicates rows. A step log under
@@ -123,20 +132,21 @@ def run_screening_backfill(
     p_status = storage.table_path(spark, tables_dir, "screening_status")
     p_detail = storage.table_path(spark, tables_dir, "screening_detail")
     p_hist = storage.table_path(spark, tables_dir, "cohort_history")
-    months = month_range(first_month, last_month)
 
     def history() -> DataFrame:
-        h = read_partitioned(spark, p_hist, _history_schema())
-        return h.where(h.compreferencia.isin(months))
+        return read_partitioned(spark, p_hist, _history_schema())
+
+    def status() -> DataFrame:
+        stored = [int(name.partition("=")[2]) for name in storage.child_names(spark, p_hist) if "=" in name]
+        return plan.screening_status(
+            history(), spark.read.parquet(p_exam), max(stored), min(stored), max(stored))
 
     steps = [
         ("history", lambda: write_cohort_history(spark, tables_dir, first_month, last_month)),
         ("care_team", lambda: overwrite_and_read(
             plan.cohort_care_team(history(), t["care_registry"]), p_care)),
         ("exam_stage", lambda: overwrite_and_read(plan.exam_extract(t["exam_claim"]), p_exam)),
-        ("status", lambda: overwrite_and_read(
-            plan.screening_status(history(), spark.read.parquet(p_exam), last_month,
-                                  first_month, last_month), p_status)),
+        ("status", lambda: overwrite_and_read(status(), p_status)),
         ("detail", lambda: overwrite_and_read(
             plan.screening_detail(spark.read.parquet(p_care), spark.read.parquet(p_exam)),
             p_detail)),

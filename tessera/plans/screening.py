@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
@@ -283,14 +283,25 @@ def _registry_status_rows(registry: DataFrame) -> DataFrame:
     )
 
 
+def _person_id() -> Column:
+    """The clean tax id; without one, a value that belongs to the member alone.
+
+    Clean tax ids hold no dot, so such a value matches nothing, and members without
+    a tax id spread over all tasks of a join instead of meeting at NULL.
+    """
+    return F.coalesce("cpf", F.concat(F.lit("."), F.col("chavebeneficiarioplanosaude").cast("string")))
+
+
 def cohort_care_team(history: DataFrame, registry: DataFrame) -> DataFrame:
     """Every stored cohort row with family doctor, clinic, registry status and network.
 
     Registry rows match on the clean tax id; each (match, status row) pair gives a
-    row, and a cohort row without a match gives one row with defaults.
+    row, and a cohort row without a match gives one row with defaults. The pairs are
+    formed within the registry, so the cohort is joined once.
     """
     cohort = history.select(
-        "chavebeneficiarioplanosaude", "carteirinha", "cpf", "compreferencia", "grupoempresa_mv"
+        "chavebeneficiarioplanosaude", "carteirinha", "cpf", "compreferencia", "grupoempresa_mv",
+        _person_id().alias("_person"),
     )
     reg = registry.select(
         clean_tax_id("benf_cpf").alias("cpf"),
@@ -303,7 +314,8 @@ def cohort_care_team(history: DataFrame, registry: DataFrame) -> DataFrame:
     # Both sides are reduced to distinct values first: the pairs they form per tax id
     # are then exactly the distinct output rows, never repeated copies.
     status = _registry_status_rows(registry).distinct()
-    matched = cohort.join(reg, "cpf", "left").join(status, "cpf", "left")
+    team = reg.join(status, "cpf", "left").withColumnRenamed("cpf", "_person")
+    matched = cohort.join(team, "_person", "left")
     return matched.select(
         "chavebeneficiarioplanosaude",
         "carteirinha",
@@ -430,17 +442,27 @@ def screening_status(
 def screening_detail(care_team: DataFrame, exams: DataFrame, keep_all_months: bool = False) -> DataFrame:
     """Cohort rows with the claims of their own month (or of an unknown month).
 
-    One left join on the clean tax id; a row is kept when the claim month equals
-    the cohort month, when the claim month is NULL, or when nothing matched (then
-    with placeholders). A member-month whose matches all fall in other months
-    gives no row, unless ``keep_all_months`` asks for a placeholder row there too.
+    A claim belongs to a row when its month equals the cohort month or is NULL; a
+    person without any claim gets placeholders. A member-month whose matches all
+    fall in other months gives no row, unless ``keep_all_months`` asks for a
+    placeholder row there too.
+
+    One left join on person and month answers all three: each cohort row looks for
+    claims of its month, for claims without a month and for any claim at all, the
+    last as one marker row per person. Claims of other months are never paired.
     """
     cohort = care_team.select(
         "carteirinha", "cpf", "compreferencia", "medico_familia", "ds_multi_empresa"
     )
+    no_month, any_claim = F.lit(0), F.lit(-1)
+    wanted = care_team.select(
+        *cohort.columns, _person_id().alias("_person"),
+        F.explode(F.array("compreferencia", no_month, any_claim)).alias("_month"),
+    )
     claims = exams.select(
-        strip_chars("cpf_beneficiario", ".-").alias("cpf"),
-        F.col("scompetencia").alias("_claim_month"),
+        strip_chars("cpf_beneficiario", ".-").alias("_person"),
+        F.when(F.col("scompetencia").isNull(), no_month)
+        .when(F.col("scompetencia") > 0, F.col("scompetencia")).alias("_month"),
         "solicitante_nm",
         "credenciado_nome",
         "codigo_procedimento",
@@ -449,14 +471,11 @@ def screening_detail(care_team: DataFrame, exams: DataFrame, keep_all_months: bo
         "data_solicitacao",
         "data_realizacao",
         F.lit(True).alias("_hit"),
-    ).where(F.col("cpf").isNotNull())
-    j = cohort.join(claims, "cpf", "left")
-    keep = (
-        F.col("_hit").isNull()
-        | F.col("_claim_month").isNull()
-        | (F.col("_claim_month") == F.col("compreferencia"))
-    )
-    kept = j.where(keep)
+    ).where(F.col("_person").isNotNull())
+    markers = claims.select("_person", "_hit").distinct().withColumn("_month", any_claim)
+    j = wanted.join(claims.unionByName(markers, allowMissingColumns=True), ["_person", "_month"], "left")
+    kept = j.where(F.when(F.col("_month") == any_claim, F.col("_hit").isNull()).otherwise(F.col("_hit").isNotNull()))
+    kept = kept.drop("_person", "_month")
     if keep_all_months:
         keys = list(cohort.columns)
         seen = kept.select(*[F.col(k).alias(f"_s{k}") for k in keys]).distinct()
@@ -491,3 +510,45 @@ def coverage_by_clinic(status: DataFrame, care_team: DataFrame) -> DataFrame:
         F.sum("sem_exames").cast("bigint").alias("sem_exames"),
     )
     return agg.withColumn("pct_em_dia", (F.col("em_dia") / F.col("members")).cast("double"))
+
+
+# --- recall ------------------------------------------------------------------------------------
+
+
+def screening_recall_list(
+    cohort: DataFrame,
+    member: DataFrame,
+    registry: DataFrame,
+    exam_claim: DataFrame,
+    month: int = DEFAULT_LAST_MONTH,
+    first_month: int = DEFAULT_FIRST_MONTH,
+) -> DataFrame:
+    """Women of the month's cohort without an up-to-date mammogram, per clinic and family doctor.
+
+    A woman who is up to date on any of her cards is not called. One whom two
+    clinics know is on both lists. ``cohort`` holds all months from ``first_month``,
+    which the status rule for exams of the month itself looks at.
+    """
+    key = "chavebeneficiarioplanosaude"
+    status = screening_status(cohort, exam_claim, month, first_month, month)
+    due = (
+        status.where(F.col("compreferencia") == month)
+        .groupBy(key).agg(F.max("em_dia").alias("em_dia"), F.max("em_atraso").alias("em_atraso"))
+        .where(F.col("em_dia") == 0)
+        .select(key, F.when(F.col("em_atraso") == 1, "em_atraso").otherwise("sem_exames").alias("situacao"))
+    )
+    teams = cohort_care_team(cohort.where(F.col("compreferencia") == month), registry).select(
+        key, "ds_multi_empresa", "medico_familia"
+    ).distinct()
+    contacts = member.where(F.col("sexo") == rules.SCREENING_SEX).select(
+        F.col("chave").alias(key), "nome", "celular", "telefone", "email", clean_tax_id("cnp").alias("cpf")
+    )
+    last_exams = (
+        exam_claim.where(F.col("data_realizacao") <= last_day_of_month(F.lit(month)))
+        .groupBy(strip_chars("cpf_beneficiario", ".-").alias("_person"))
+        .agg(F.max("data_realizacao").alias("ultimo_exame"))
+    )
+    women = due.join(contacts, key).withColumn("_person", _person_id()).join(last_exams, "_person", "left")
+    return women.join(teams, key).select(
+        key, "ds_multi_empresa", "medico_familia", "nome", "celular", "telefone", "email", "situacao", "ultimo_exame"
+    )

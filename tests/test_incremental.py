@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tessera import storage
 from tessera.jobs import finance, rides, screening, streams
 from tessera.streaming.claims import monthly_contract_cost
 
@@ -97,3 +98,17 @@ def test_first_write_that_stopped_midway_is_no_table(spark, scratch):
     upsert(spark.createDataFrame([(1, 2, 3)], "k long, v long, part int"), path, ["k"], "part")
     upsert(spark.createDataFrame([(1, 5, 3)], "k long, v long, part int"), path, ["k"], "part")
     assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, 5, 3)]
+
+
+def test_backfill_of_one_month_keeps_the_other_months(spark, scratch, data_root):
+    tables = f"{data_root}/odd"
+
+    def stored(name):
+        return bag(spark.read.parquet(storage.table_path(spark, tables, name)).collect())
+
+    names = ("cohort_care_team", "screening_status", "screening_detail")
+    screening.run_screening_backfill(spark, tables, 202409, 202412)
+    before = {name: stored(name) for name in names}
+    screening.run_screening_backfill(spark, tables, 202410, 202410)
+    assert all(before.values())
+    assert {name: stored(name) for name in names} == before

@@ -114,12 +114,16 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [terms(text) for _, texts in slices(batch.column(1)) for text in texts]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], names=["toxic", "terms"])
+            found = [terms(text) for _, texts in slices(batch.column(2)) for text in texts]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int32()))],
+                                             names=["doc_id", "toxic", "terms"])
 
     # At most twice sample_rows narrow rows are broadcast.
     sample = docs.select("doc_id", "text").join(F.broadcast(picked[0].unionByName(picked[1])), "doc_id")
-    rows = sample.select("toxic", "text").mapInArrow(run, "toxic boolean, terms array<int>").toArrow()
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    # An id that many rows repeat counts once, so the sample stays within its bound.
+    rows = sample.select("doc_id", "toxic", "text").mapInArrow(
+        run, f"doc_id {kind}, toxic boolean, terms array<int>").dropDuplicates(["doc_id"]).toArrow()
     toxic = np.array(rows["toxic"].to_pylist(), bool)
     texts = [np.array(found, np.int64) for found in rows["terms"].to_pylist()]
     total = sum(counts.values())

@@ -93,6 +93,8 @@ def test_toxicity_on_held_out_rows(spark, odd_docs, no_docs):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(600)] + [(None, 1), (9999, None)], "doc_id long, toxic int")
     model = toxicity.train(docs, labels)
+    repeated = docs.unionByName(docs.where("doc_id < 9")).unionByName(docs.where("doc_id = 3"))
+    assert toxicity.train(repeated, labels).terms.keys() == model.terms.keys()
     scored = toxicity.score_texts(docs, model).where("held_out").collect()
     assert len(scored) > 80 and all(r.predicted == (r.doc_id % 3 == 0) for r in scored)
     assert all(0 <= r.score < 0.5 for r in toxicity.score_texts(odd_docs, model).collect())

@@ -273,7 +273,8 @@ def claim_file_months(spark: SparkSession, tables_dir: str) -> list[int]:
 def revenue_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the trailing 24 months of the revenue fact, one partition per month."""
     t = _t(spark, tables_dir)
-    rows = revenue.revenue_fact(t["revenue_line"], t["entity"], t["contract"], t["code_table"], AS_OF_MONTH)
+    rows = revenue.revenue_fact(t["revenue_line"], t["entity"], t["contract"], t["code_table"], t["member"],
+                                AS_OF_MONTH)
     path = storage.table_path(spark, tables_dir, "revenue_fact")
     monthly_partition_sink(rows, path, "competencia")
     stored = spark.read.option("basePath", path).parquet(path)

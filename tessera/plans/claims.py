@@ -131,8 +131,8 @@ def claim_bundle_flag(claim_line: DataFrame, bundle_item: DataFrame) -> DataFram
 
 
 def entity_codes(entity: DataFrame) -> DataFrame:
-    """Entity keys with code, name and class (keys are unique, as the entity table promises)."""
-    return entity.select("chave", "codigo", "nome", "classe")
+    """Entity keys with code, name, class and tax id (keys are unique, as the entity table promises)."""
+    return entity.select("chave", "codigo", "nome", "classe", "cnp")
 
 
 def provider_dimension(entity: DataFrame, code_table: DataFrame) -> DataFrame:
@@ -144,7 +144,7 @@ def provider_dimension(entity: DataFrame, code_table: DataFrame) -> DataFrame:
     """
     j = lookup(entity_codes(entity), "classe", code_names(code_table), "chave", {"nome": "_cn"}, broadcast=True)
     return j.select(
-        "chave", "codigo", "nome",
+        "chave", "codigo", "nome", "cnp",
         F.when(F.col("_hit__cn"), F.col("_cn")).otherwise(key_text("classe")).alias("classe_nome"),
     )
 
@@ -152,17 +152,17 @@ def provider_dimension(entity: DataFrame, code_table: DataFrame) -> DataFrame:
 NULL_KEY_SPREAD = 256
 
 
-def _role(j: DataFrame, role: str, dim: DataFrame, attrs: dict[str, str]) -> DataFrame:
+def with_role(j: DataFrame, role: str, dim: DataFrame, attrs: dict[str, str], row_key: str = "chave") -> DataFrame:
     """Join ``dim`` on the role key, adding ``attrs`` {dim column: new name} and ``_hit_<role>``.
 
     The join key is (role key, spread): the spread is 0 on both sides for a
     present key and, for a NULL key (a line without that role, which never
-    matches), one of ``NULL_KEY_SPREAD`` values taken from the line key. So in a
+    matches), one of ``NULL_KEY_SPREAD`` values taken from ``row_key``. So in a
     shuffle join the lines without a role are spread over many tasks instead of
     all landing in the one task of the NULL key; present hot keys are split by
     adaptive skew-join handling.
     """
-    spread = F.when(F.col(role).isNull(), 1 + F.pmod(F.xxhash64("chave"), F.lit(NULL_KEY_SPREAD))) \
+    spread = F.when(F.col(role).isNull(), 1 + F.pmod(F.xxhash64(row_key), F.lit(NULL_KEY_SPREAD))) \
         .otherwise(F.lit(0)).cast("int")
     fact = j.withColumn(f"_jk_{role}", F.struct(F.col(role).alias("k"), spread.alias("s")))
     m = dim.select(
@@ -176,8 +176,8 @@ def _role(j: DataFrame, role: str, dim: DataFrame, attrs: dict[str, str]) -> Dat
 
 def with_provider_network(lines: DataFrame, entity: DataFrame) -> DataFrame:
     ent = entity_codes(entity)
-    j = _role(lines, "credenciado", ent, {"codigo": "_cod_cred"})
-    j = _role(j, "executante", ent, {"codigo": "_cod_exec"})
+    j = with_role(lines, "credenciado", ent, {"codigo": "_cod_cred"})
+    j = with_role(j, "executante", ent, {"codigo": "_cod_exec"})
     return j.withColumn("tipo_rede", rules.provider_network("_cod_cred", "_cod_exec")).drop(
         "_cod_cred", "_cod_exec", "_hit_credenciado", "_hit_executante"
     )
@@ -196,7 +196,7 @@ def _or_key(value: str, role: str) -> Column:
 
 
 def with_member_name(lines: DataFrame, member: DataFrame) -> DataFrame:
-    j = _role(lines, "dependente", member.select("chave", "nome"), {"nome": "_dep_n"})
+    j = with_role(lines, "dependente", member.select("chave", "nome"), {"nome": "_dep_n"})
     return j.withColumn("dependente_nome", _or_key("_dep_n", "dependente")).drop("_dep_n", "_hit_dependente")
 
 
@@ -208,7 +208,7 @@ def with_provider_roles(lines: DataFrame, entity: DataFrame, member: DataFrame)
     ent = entity_codes(entity)
     j = lines
     for role in PROVIDER_ROLES:
-        j = _role(j, role, ent, {"codigo": f"_{role}_c", "nome": f"_{role}_n"})
+        j = with_role(j, role, ent, {"codigo": f"_{role}_c", "nome": f"_{role}_n"})
         j = j.withColumn(f"{role}_codigo", _or_key(f"_{role}_c", role)).withColumn(
             f"{role}_nome", _or_key(f"_{role}_n", role)
         ).drop(f"_{role}_c", f"_{role}_n", f"_hit_{role}")
@@ -243,7 +243,7 @@ def with_provider_class(lines: DataFrame, entity: DataFrame, code_table: DataFra
     gives the digits of what reached it.
     """
     dim = provider_dimension(entity, code_table)
-    j = _role(lines, "credenciado", dim, {"classe_nome": "_cls_nome"})
+    j = with_role(lines, "credenciado", dim, {"classe_nome": "_cls_nome"})
     j = _class_of_missing_provider(j, code_table, "_hit_credenciado", "_cls_nome")
     return j.drop("_cls_nome", "_hit_credenciado")
 
@@ -469,8 +469,8 @@ def claim_lines(
 ) -> DataFrame:
     """The decoded claim-line fact: one row per line key.
 
-    Provider roles (code, name, and the billing provider's class and network),
-    the member's name and age band, decoded line, procedure and contract codes,
+    Provider roles (code, name, class and tax id, and the care network), the
+    member's code, name, tax id, sex and age band, decoded line, procedure and contract codes,
     dates and times, rounded amounts and taxes, administration fee, flags
     (bundle, emergency sibling, self-referral) and the business segments of the
     line's own contract code and class.
@@ -490,18 +490,19 @@ def claim_lines(
         j = j.withColumn("pacote", F.col("unificador").isNotNull().cast("int"))
     dim = provider_dimension(entity, code_table)
     for role in PROVIDER_ROLES:
-        attrs = {"codigo": f"_{role}_c", "nome": f"_{role}_n"}
-        if role == "credenciado":
-            attrs["classe_nome"] = "_cls_nome"
-        j = _role(j, role, dim, attrs)
+        class_name = "_cls_nome" if role == "credenciado" else f"{role}_classe_nome"
+        attrs = {"codigo": f"_{role}_c", "nome": f"_{role}_n", "classe_nome": class_name, "cnp": f"{role}_cnp"}
+        j = with_role(j, role, dim, attrs)
         j = j.withColumn(f"{role}_codigo", _or_key(f"_{role}_c", role)).withColumn(
             f"{role}_nome", _or_key(f"_{role}_n", role))
     j = j.withColumn("tipo_rede", rules.provider_network("_credenciado_c", "_executante_c"))
     j = _class_of_missing_provider(j, code_table, "_hit_credenciado", "_cls_nome")
     j = j.drop("_cls_nome", *[c for r in PROVIDER_ROLES for c in (f"_{r}_c", f"_{r}_n", f"_hit_{r}")])
     if member is not None:
-        mem = member.select("chave", "nome", "dtnascimento")
-        j = _role(j, "dependente", mem, {"nome": "_dep_n", "dtnascimento": "_nasc"})
+        mem = member.select("chave", "codigo", "nome", "cnp", "sexo", "dtnascimento")
+        j = with_role(j, "dependente", mem, {
+            "codigo": "dependente_codigo", "nome": "_dep_n", "cnp": "dependente_cnp", "sexo": "dependente_sexo",
+            "dtnascimento": "_nasc"})
         j = j.withColumn("dependente_nome", _or_key("_dep_n", "dependente")).withColumn(
             "faixa_etaria", rules.age_band(age_years("_nasc", F.lit(as_of)))
         ).drop("_dep_n", "_nasc", "_hit_dependente")

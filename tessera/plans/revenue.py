@@ -10,7 +10,7 @@ from ..functions.dates import month_key
 from ..functions.numbers import CENT, TENTH, amount_text, round_to_step
 from ..operators.lookups import code_names, key_text, lookup
 from ..sources.tables import trailing_months
-from .claims import TAX_COLUMNS, distinct_claims, money_sum, with_line_segments
+from .claims import TAX_COLUMNS, distinct_claims, money_sum, with_line_segments, with_role
 
 REVENUE_WINDOW_MONTHS = 24
 DEFAULT_AS_OF_MONTH = 202412
@@ -75,13 +75,14 @@ def revenue_fact(
     entity: DataFrame,
     contract: DataFrame,
     code_table: DataFrame,
+    member: DataFrame,
     as_of_month: int = DEFAULT_AS_OF_MONTH,
     months: int = REVENUE_WINDOW_MONTHS,
 ) -> DataFrame:
     """The trailing-window revenue fact: decoded orders with rounded amounts and segments.
 
     One row per order of the window, with its accounting month key (the partition
-    column of the stored fact), order class and billed party decoded, contract
+    column of the stored fact), order class, billed party and member decoded, contract
     name and contractor from the contract dimension, amounts rounded to cents and
     taxes to tenths, the billing discount and both segment labels.
     """
@@ -92,6 +93,9 @@ def revenue_fact(
     people = entity.select("chave", "codigo", "nome", "cnp")
     o = lookup(o, "pessoapedido", people, "chave", {"codigo": "pessoa_codigo", "nome": "pessoa_nome", "cnp": "_cnp"})
     o = o.withColumn("tipo_pessoa", rules.party_type("_cnp"))
+    o = with_role(o, "dependente", member, {
+        "codigo": "dependente_codigo", "nome": "dependente_nome", "cnp": "dependente_cnp",
+        "dtnascimento": "dependente_nascimento", "sexo": "dependente_sexo"}, row_key="chavepedido")
     ctr = contract.select("chavecontrato", "nome")
     o = lookup(o, "chavecontrato", ctr, "chavecontrato", {"nome": "contratante_nome"})
     o = with_revenue_segments(o, code_table)
@@ -103,7 +107,7 @@ def revenue_fact(
     o = o.withColumn("competencia", month_key("scompetencia")).withColumn(
         "data_emissao", F.to_date("emissaopedido")
     )
-    return o.drop("_cp", "_hit__cp", "_cnp", "_hit_pessoa_codigo", "_hit_contratante_nome")
+    return o.drop("_cp", "_hit__cp", "_cnp", "_hit_pessoa_codigo", "_hit_dependente", "_hit_contratante_nome")
 
 
 __all__ = [

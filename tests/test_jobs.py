@@ -179,6 +179,24 @@ def test_revenue_fact_columns_agree_with_their_queries(spark, scratch, data_root
     assert fact.exceptAll(disc).count() == 0
 
 
+def test_facts_carry_the_members_and_providers_of_their_keys(spark, scratch, data_root):
+    tables = f"{data_root}/odd"
+
+    def by_key(table, *columns):
+        rows = spark.read.parquet(f"{tables}/{table}.parquet").select("chave", *columns).collect()
+        return collections.defaultdict(lambda: (None,) * len(columns), {r[0]: tuple(r[1:]) for r in rows})
+
+    members = by_key("member", "codigo", "cnp", "sexo")
+    providers = by_key("entity", "cnp")
+    person = ["dependente", "dependente_codigo", "dependente_cnp", "dependente_sexo"]
+    lines = finance.claim_lines(spark, tables).select(*person, "solicitante", "solicitante_cnp", "executante", "executante_cnp")
+    orders = finance.revenue_fact(spark, tables).select(*person)
+    for r in lines.collect() + orders.collect():
+        assert tuple(r[1:4]) == members[r.dependente]
+        if len(r) > 4:
+            assert (r.solicitante_cnp,) == providers[r.solicitante] and (r.executante_cnp,) == providers[r.executante]
+
+
 def test_screening_options(spark, scratch, data_root):
     from tessera.plans import screening as plan
     from tessera.sources.tables import Tables

@@ -225,7 +225,7 @@ def claim_month_partition_write(spark: SparkSession, tables_dir: str) -> DataFra
 
 def claim_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return claims.claim_lines(t["claim_line"], t["entity"], t["code_table"],
+    return claims.claim_lines(t["claim_line"], t["entity"], t["code_table"], t["care_cost"], t["diagnosis"],
                               t["member"], t["bundle_item"])
 
 
@@ -239,7 +239,7 @@ def claim_cost_fact_rows(t: Tables, months: list[int] | None = None) -> DataFram
     raw = t["claim_line"]
     if months is not None:
         raw = raw.where(F.col("file_month").isin(months))
-    lines = claims.claim_lines(raw, t["entity"], t["code_table"],
+    lines = claims.claim_lines(raw, t["entity"], t["code_table"], t["care_cost"], t["diagnosis"],
                                t["member"], t["bundle_item"])
     items = claims.bundle_items_all_months(raw, t["bundle_item"])
     items = claims.member_age_band(items, t["member"])

@@ -463,6 +463,8 @@ def claim_lines(
     claim_line: DataFrame,
     entity: DataFrame,
     code_table: DataFrame,
+    care_cost: DataFrame,
+    diagnosis: DataFrame,
     member: DataFrame | None = None,
     bundle_item: DataFrame | None = None,
     as_of: dt.date = DEFAULT_AS_OF,
@@ -470,7 +472,7 @@ def claim_lines(
     """The decoded claim-line fact: one row per line key.
 
     Provider roles (code, name, class and tax id, and the care network), the
-    member's code, name, tax id, sex and age band, decoded line, procedure and contract codes,
+    member's code, name, tax id, sex and age band, decoded line, procedure, contract, diagnosis and cost codes,
     dates and times, rounded amounts and taxes, administration fee, flags
     (bundle, emergency sibling, self-referral) and the business segments of the
     line's own contract code and class.
@@ -507,10 +509,14 @@ def claim_lines(
             "faixa_etaria", rules.age_band(age_years("_nasc", F.lit(as_of)))
         ).drop("_dep_n", "_nasc", "_hit_dependente")
     j = with_emergency_flag(j, claim_line)
-    for key, out in (("classe", "classe_guia"), ("procedimento", "procedimento_nome"),
-                     ("classecontrato", "classe_contrato"), ("custoassistencial", "custo_assistencial"),
-                     ("recurso", "recurso_nome")):
-        j = lookup(j, key, codes, "chave", {"nome": f"_{out}"}, broadcast=True)
+    # Cost accounts and diagnoses are lists of fixed size, as the code list is.
+    for key, names, column, out in (
+        ("classe", codes, "nome", "classe_guia"), ("procedimento", codes, "nome", "procedimento_nome"),
+        ("classecontrato", codes, "nome", "classe_contrato"), ("recurso", codes, "nome", "recurso_nome"),
+        ("custoassistencial", care_cost, "nome", "custo_assistencial"),
+        ("cid", diagnosis, "codigo", "cid_codigo"), ("cid", diagnosis, "nome", "cid_nome"),
+    ):
+        j = lookup(j, key, names, "chave", {column: f"_{out}"}, broadcast=True)
         j = j.withColumn(out, F.when(F.col(f"_hit__{out}"), F.col(f"_{out}")).otherwise(key_text(key))).drop(
             f"_{out}", f"_hit__{out}"
         )

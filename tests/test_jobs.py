@@ -197,6 +197,20 @@ def test_facts_carry_the_members_and_providers_of_their_keys(spark, scratch, dat
             assert (r.solicitante_cnp,) == providers[r.solicitante] and (r.executante_cnp,) == providers[r.executante]
 
 
+def test_claim_lines_name_their_cost_account_and_diagnosis(spark, scratch, data_root):
+    tables = f"{data_root}/odd"
+    costs, diagnoses = (
+        {r.chave: r for r in spark.read.parquet(f"{tables}/{name}.parquet").collect()} for name in ("care_cost", "diagnosis"))
+    rows = finance.claim_lines(spark, tables).select(
+        "custoassistencial", "custo_assistencial", "cid", "cid_codigo", "cid_nome").distinct().collect()
+    assert any(r.custoassistencial in costs for r in rows) and any(r.cid in diagnoses for r in rows)
+    for key, value, table, column in (("custoassistencial", "custo_assistencial", costs, "nome"),
+                                      ("cid", "cid_codigo", diagnoses, "codigo"), ("cid", "cid_nome", diagnoses, "nome")):
+        for r in rows:
+            unknown = None if r[key] is None else str(r[key])
+            assert r[value] == (table[r[key]][column] if r[key] in table else unknown)
+
+
 def test_screening_options(spark, scratch, data_root):
     from tessera.plans import screening as plan
     from tessera.sources.tables import Tables

@@ -125,3 +125,14 @@ def test_licence_notices(spark, odd_docs, no_docs):
     got = {(r.doc_id, r.line): r.family for r in licences.find_licences(docs).collect()}
     assert got == {(60, 1): "mit", (61, 0): "cc-by-nc", (61, 1): "apache", (62, 0): "unknown"}
     assert licences.find_licences(no_docs).count() == 0
+
+
+def test_licence_notices_over_several_lines(spark):
+    docs = spark.createDataFrame([
+        (1, "Some text.\nThis work is licensed under a Creative\nCommons Attribution 4.0 International License.\nMore text."),
+        (2, "/*\n * Permission is hereby\n * granted, free of\n * charge, to any person\n * obtaining a copy of this\n * software\n */"),
+        (3, "Licensed under the Apache\nLicense, Version 2.0\nSPDX-License-Identifier: MIT\n\nSPDX-License-Identifier: GPL-3.0"),
+        (4, "Released under the MIT License. Parts are licensed under\nthe Apache License, Version 2.0."),
+    ], "doc_id long, text string")
+    got = sorted((r.doc_id, r.line, r.family) for r in licences.find_licences(docs).collect())
+    assert got == [(1, 1, "cc-by"), (2, 1, "mit"), (3, 0, "apache"), (3, 2, "mit"), (3, 4, "gpl"), (4, 0, "apache"), (4, 0, "mit")]

@@ -136,3 +136,15 @@ def test_licence_notices_over_several_lines(spark):
     ], "doc_id long, text string")
     got = sorted((r.doc_id, r.line, r.family) for r in licences.find_licences(docs).collect())
     assert got == [(1, 1, "cc-by"), (2, 1, "mit"), (3, 0, "apache"), (3, 2, "mit"), (3, 4, "gpl"), (4, 0, "apache"), (4, 0, "mit")]
+
+
+def test_licences_named_without_the_word(spark):
+    # Made-up notices and sentences.
+    texts = {
+        "Copyright 2021 J. Doe, CC BY 4.0": "cc-by", "GPL-3.0-or-later": "gpl", "Lizenziert unter der GPL": "gpl", "(c) 2019 J. Doe, MIT": "mit",
+        "Apache-2.0": "apache", "MPL 2.0": "mpl", "BSD-3-Clause": "bsd", "Creative Commons Attribution-NonCommercial": "cc-by-nc",
+        "Die Lizenz wurde mit dem Vertrag erteilt.": "unknown", "Er kam mit dem Zug.": None, "The Apache helicopter landed.": None,
+    }
+    docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.family for r in licences.find_licences(docs).collect()}
+    assert {text: got.get(i) for i, text in enumerate(texts)} == texts

@@ -148,3 +148,15 @@ def test_licences_named_without_the_word(spark):
     docs = spark.createDataFrame([(i, text) for i, text in enumerate(texts)], "doc_id long, text string")
     got = {r.doc_id: r.family for r in licences.find_licences(docs).collect()}
     assert {text: got.get(i) for i, text in enumerate(texts)} == texts
+
+
+def test_licence_threshold_comes_from_paragraphs_like_the_judged_ones(spark):
+    # Made-up prose that speaks of licences but names none.
+    prose = [(i, f"The {text(2)} are licensed under the rules of {text(1)}.") for i in range(400)]
+    docs = spark.createDataFrame(prose + [(1000 + i, text(30)) for i in range(100)], "doc_id long, text string")
+    marked = licences.paragraphs(docs.where("doc_id < 1000"))
+    model, least = licences.train(docs, marked)
+    more = spark.createDataFrame([(i, f"The {text(2)} are licensed under the rules of {text(1)}.") for i in range(400)], "doc_id long, text string")
+    scored = model.transform(licences._features(licences.paragraphs(more))).select("probability").collect()
+    assert sum(max(r.probability[1:]) > least for r in scored) <= 8
+    assert {r.family for r in licences.find_licences(docs).collect()} == {"unknown"}

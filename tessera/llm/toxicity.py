@@ -27,7 +27,6 @@ from .shared import slices, table
 
 TERM_BUCKETS = 1 << 22
 SAMPLE_ROWS = 6000
-MAX_TERMS = 512
 STEM_CHARS = (5, 7)
 FACTORS = 4
 WORD = re.compile(r"\w+")
@@ -66,10 +65,20 @@ def _telling_terms(texts: list[np.ndarray], toxic: np.ndarray) -> list[int]:
     with_clean = np.bincount(at[~of_toxic], minlength=len(found)) / n0
     share = (with_toxic * n1 + with_clean * n0) / (n1 + n0)
     z = np.abs(with_toxic - with_clean) / np.sqrt(share * (1 - share) * (1 / n1 + 1 / n0) + 1e-12)
-    order = np.argsort(-z, kind="stable")[:MAX_TERMS]
+    order = np.argsort(-z, kind="stable")
     return found[order[z[order] > 4]].tolist()
 
 
+def _sums(values: np.ndarray, at: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sum of ``values[at]`` over each stretch of ``at``, given where the stretches end."""
+    starts = np.concatenate(([0], ends[:-1]))
+    out = np.zeros((len(ends), *values.shape[1:]))
+    some = ends > starts
+    if some.any():
+        out[some] = np.add.reduceat(values[at], starts[some], axis=0)
+    return out
+
+
 def fit(texts: list[np.ndarray], toxic: np.ndarray, toxic_share: float, steps: int = 300, rate: float = 0.05,
         decay: float = 1e-3) -> FactorizationMachine:
     """Fit by gradient steps on the whole sample; classes weigh as in all labelled rows."""
@@ -77,21 +86,32 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, toxic_share: float, steps: i
         share = min(max(toxic_share, 1e-6), 1 - 1e-6)
         return FactorizationMachine(bias=float(np.log(share / (1 - share))))
     chosen = {t: i for i, t in enumerate(_telling_terms(texts, toxic))}
-    x = np.zeros((len(texts), len(chosen)), np.float32)
-    for row, found in enumerate(texts):
-        x[row, [chosen[t] for t in found.tolist() if t in chosen]] = 1
+    # Only the terms that a text has are stored, so their number needs no limit.
+    held = [[chosen[t] for t in found.tolist() if t in chosen] for found in texts]
+    lengths = np.array([len(found) for found in held])
+    columns = np.array([i for found in held for i in found], np.int64)
+    by_term = np.argsort(columns, kind="stable")
+    rows = np.repeat(np.arange(len(texts)), lengths)[by_term]
+    text_ends, term_ends = np.cumsum(lengths), np.cumsum(np.bincount(columns, minlength=len(chosen)))
+
+    def of_texts(values: np.ndarray) -> np.ndarray:
+        return _sums(values, columns, text_ends)
+
+    def of_terms(values: np.ndarray) -> np.ndarray:
+        return _sums(values, rows, term_ends)
+
     weight = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (1 - toxic.mean())) / len(texts)
     start = np.random.default_rng(0)
     p = [np.zeros(1), np.zeros(len(chosen)), start.normal(0, 0.01, (len(chosen), FACTORS))]
     m, s = [np.zeros_like(a) for a in p], [np.zeros_like(a) for a in p]
     for step in range(1, steps + 1):
         bias, w, v = p
-        sums = x @ v
-        margin = bias + x @ w + 0.5 * (sums ** 2 - x @ v ** 2).sum(axis=1)
+        sums = of_texts(v)
+        margin = bias + of_texts(w) + 0.5 * ((sums ** 2).sum(axis=1) - of_texts((v ** 2).sum(axis=1)))
         error = weight * (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic)
-        shared = x.T @ error
+        shared = of_terms(error)
         slopes = [error.sum(keepdims=True), shared + 1e-5 * w,
-                  x.T @ (error[:, None] * sums) - shared[:, None] * v + decay * v]
+                  of_terms(error[:, None] * sums) - shared[:, None] * v + decay * v]
         for i, slope in enumerate(slopes):
             m[i] = 0.9 * m[i] + 0.1 * slope
             s[i] = 0.99 * s[i] + 0.01 * slope ** 2

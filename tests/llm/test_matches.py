@@ -160,3 +160,12 @@ def test_licence_threshold_comes_from_paragraphs_like_the_judged_ones(spark):
     scored = model.transform(licences._features(licences.paragraphs(more))).select("probability").collect()
     assert sum(max(r.probability[1:]) > least for r in scored) <= 8
     assert {r.family for r in licences.find_licences(docs).collect()} == {"unknown"}
+
+
+def test_every_telling_term_enters_the_model():
+    pick = np.random.default_rng(5)
+    toxic = np.arange(6000) % 2 == 0
+    texts = [np.unique(np.append(pick.integers(10, 810, 12), 1)) if side else np.array([1]) for side in toxic]
+    model = toxicity.fit(texts, toxic, 0.5, steps=60)
+    assert len(model.terms) == 800
+    assert all(model.score([row]) > model.score([]) for row in model.terms.values())

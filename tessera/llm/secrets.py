@@ -27,7 +27,7 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 PREFIXED = re.compile(r"(?:gh[oprsu]_|github_pat_|glpat-|sk_live_|xox[abprs]-|AIza)[A-Za-z0-9_-]{20,}")
-KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]+-----END [A-Z ]*PRIVATE KEY-----")
+KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]|-(?!----BEGIN ))+?-----END [A-Z ]*PRIVATE KEY-----")
 
 #: What every candidate contains; texts without it need no closer look.
 TRACES = r"(?i)passw|secret|token|api_?key|AKIA|[0-9a-f]{24}|gh[oprsu]_|github_pat_|glpat-|sk_live_|xox[abprs]-|AIza|PRIVATE KEY"

@@ -65,3 +65,13 @@ def test_secrets_and_their_owners(spark, odd_docs, no_docs):
     assert masked[20] == "ß [SECRET]' end" and masked[30] == f"see {SHARED}" and masked[1] is None
     assert secrets.mask_live(docs).count() == docs.count()
     assert secrets.secret_report(no_docs).count() == 0 and secrets.mask_live(no_docs).count() == 0
+
+
+def test_key_blocks_with_header_lines(spark):
+    # A made-up key.
+    key = "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\nbm90IGEga2V5\n-----END RSA PRIVATE KEY-----"
+    cut = "-----BEGIN PRIVATE KEY-----\ncut off\n"
+    docs = spark.createDataFrame([(1, f"a {key} b", "s"), (2, f"{cut}{key}", "s")], "doc_id long, text string, source string")
+    spans = {r.doc_id: r.live_spans for r in secrets.secret_report(docs).collect()}
+    assert spans == {1: f"key_block:2:{2 + len(key)}", 2: f"key_block:{len(cut)}:{len(cut + key)}"}
+    assert {r.doc_id: r.text for r in secrets.mask_live(docs).collect()} == {1: "a [SECRET] b", 2: f"{cut}[SECRET]"}

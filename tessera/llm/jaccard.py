@@ -270,18 +270,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: the one with the smallest doc_id.
+    """``docs`` with one row of each near-duplicate group: the one with the smallest doc_id.
 
-    Rows that repeat a doc_id count as one document; rows without one all stay.
+    Each row is judged by its own text, so different texts under one doc_id all stay. A
+    row without a doc_id stays only if no near copy has one.
     """
-    found = materialize(near_duplicates(docs).where(F.col("n_links") > 0), "groups")
-    others = found.where(F.col("doc_id") != F.col("class_id")).select("doc_id").distinct()
-    kept = docs.join(others.hint("merge"), "doc_id", "left_anti").select(*docs.columns)
-    repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(
-        kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(*docs.columns)
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
+    found = near_duplicates(rows.select(own.alias("doc_id"), "text")).where(F.col("n_links") > 0)
+    others = found.where(F.col("doc_id.row") != F.col("class_id.row")).select(F.col("doc_id.row").alias("_row"))
+    return rows.join(others.hint("merge"), "_row", "left_anti").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

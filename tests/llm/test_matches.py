@@ -169,3 +169,10 @@ def test_every_telling_term_enters_the_model():
     model = toxicity.fit(texts, toxic, 0.5, steps=60)
     assert len(model.terms) == 800
     assert all(model.score([row]) > model.score([]) for row in model.terms.values())
+
+
+def test_near_copies_are_removed_row_by_row(spark):
+    x, y, z = text(60), text(60), text(60)
+    docs = spark.createDataFrame([(3, x), (5, x), (5, y), (None, z), (None, z), (None, y)], "doc_id long, text string")
+    kept = [tuple(r) for r in jaccard.one_of_each(docs).collect()]
+    assert len(kept) == 3 and set(kept) == {(3, x), (5, y), (None, z)}

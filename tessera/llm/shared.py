@@ -44,7 +44,20 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def slices(column, max_rows: int = 256) -> Iterator[tuple[int, list]]:
-    """(first row, Python values) of an Arrow column, a few rows at a time to bound memory."""
-    for start in range(0, len(column), max_rows):
-        yield start, column.slice(start, max_rows).to_pylist()
+def slices(column, max_rows: int = 256, max_bytes: int | None = None) -> Iterator[tuple[int, list]]:
+    """(first row, Python values) of an Arrow column, a few rows at a time to bound memory.
+
+    With ``max_bytes``, texts longer than that come alone and others in slices of at most that size.
+    """
+    import numpy as np
+    import pyarrow.compute as pc
+
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64) if max_bytes else None
+    start = 0
+    while start < len(column):
+        stop = min(start + max_rows, len(column))
+        if max_bytes:
+            before = ends[start - 1] if start else 0
+            stop = min(stop, max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right"))))
+        yield start, column.slice(start, stop - start).to_pylist()
+        start = stop

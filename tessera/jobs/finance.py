@@ -19,6 +19,7 @@ from ..sources.sinks import (
     overwrite_and_read,
 )
 from ..sources.tables import OPERATIONAL_TABLES, Tables, trailing_month_scan, month_range
+from ..sources.versions import read_table
 from .progress import StepLog
 
 AS_OF_MONTH = 202412
@@ -219,8 +220,7 @@ def claim_month_partition_write(spark: SparkSession, tables_dir: str) -> DataFra
     second = raw.where(F.col("file_month").between(202406, 202412))
     monthly_partition_sink(first, path, "file_month")
     monthly_partition_sink(second, path, "file_month")
-    stored = spark.read.option("basePath", path).parquet(path)
-    return stored.select(*raw.columns)
+    return read_table(spark, path, raw.schema).select(*raw.columns)
 
 
 def claim_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -260,7 +260,7 @@ def claim_cost_fact(spark: SparkSession, tables_dir: str, months: list[int] | No
     rows = claim_cost_fact_rows(t, months)
     path = storage.table_path(spark, tables_dir, "claim_cost_fact")
     monthly_partition_sink(rows, path, "file_month")
-    stored = spark.read.option("basePath", path).parquet(path)
+    stored = read_table(spark, path, rows.schema)
     return stored if months is None else stored.where(F.col("file_month").isin(months))
 
 
@@ -277,7 +277,7 @@ def revenue_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 AS_OF_MONTH)
     path = storage.table_path(spark, tables_dir, "revenue_fact")
     monthly_partition_sink(rows, path, "competencia")
-    stored = spark.read.option("basePath", path).parquet(path)
+    stored = read_table(spark, path, rows.schema)
     window = month_range(rows_first_month(AS_OF_MONTH), AS_OF_MONTH)
     return stored.where(F.col("competencia").isin(window))
 
@@ -317,8 +317,7 @@ def finance_reload(
         if stop_after == name:
             return None
     log.finish()
-    path = storage.table_path(spark, tables_dir, "claim_cost_fact")
-    return spark.read.option("basePath", path).parquet(path)
+    return read_table(spark, storage.table_path(spark, tables_dir, "claim_cost_fact"))
 
 
 def claim_cost_by_provider_network(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import types as T
 
 from .. import storage
 from ..plans import screening as plan
-from ..sources.sinks import conform_schema, overwrite_and_read, read_partitioned, replace_period
+from ..sources.sinks import conform_schema, overwrite_and_read, replace_period
 from ..sources.tables import Tables, month_range
+from ..sources.versions import locations, read_table
 from .progress import StepLog
 
 FIRST = plan.DEFAULT_FIRST_MONTH
@@ -38,7 +39,7 @@ def write_cohort_history(
     path = storage.table_path(spark, tables_dir, "cohort_history")
     months = month_range(first_month, last_month)
     replace_period(published, path, "compreferencia", months)
-    hist = read_partitioned(spark, path, _history_schema())
+    hist = read_table(spark, path, _history_schema())
     return hist.where(hist.compreferencia.isin(months)).select(*[c.name for c in plan.SNAPSHOT_COLUMNS])
 
 
@@ -134,12 +135,12 @@ def run_screening_backfill(
     p_hist = storage.table_path(spark, tables_dir, "cohort_history")
 
     def history() -> DataFrame:
-        return read_partitioned(spark, p_hist, _history_schema())
+        return read_table(spark, p_hist, _history_schema())
 
     def status() -> DataFrame:
-        stored = [int(name.partition("=")[2]) for name in storage.child_names(spark, p_hist) if "=" in name]
+        stored = [int(name.partition("=")[2]) for name in locations(spark, p_hist)]
         return plan.screening_status(
-            history(), spark.read.parquet(p_exam), max(stored), min(stored), max(stored))
+            history(), read_table(spark, p_exam), max(stored), min(stored), max(stored))
 
     steps = [
         ("history", lambda: write_cohort_history(spark, tables_dir, first_month, last_month)),
@@ -148,7 +149,7 @@ def run_screening_backfill(
         ("exam_stage", lambda: overwrite_and_read(plan.exam_extract(t["exam_claim"]), p_exam)),
         ("status", lambda: overwrite_and_read(status(), p_status)),
         ("detail", lambda: overwrite_and_read(
-            plan.screening_detail(spark.read.parquet(p_care), spark.read.parquet(p_exam)),
+            plan.screening_detail(read_table(spark, p_care), read_table(spark, p_exam)),
             p_detail)),
     ]
     for name, run in steps:
@@ -158,7 +159,7 @@ def run_screening_backfill(
         if stop_after == name:
             return None
     log.finish()
-    return spark.read.parquet(p_status)
+    return read_table(spark, p_status)
 
 
 def screening_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:

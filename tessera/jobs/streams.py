@@ -17,7 +17,7 @@ from ..sources.tables import Tables
 from ..streaming import claims as claim_stream
 from ..streaming import rides as ride_stream
 from ..streaming import screening as screening_stream
-from ..streaming.upsert import run_to_completion, table_exists
+from ..streaming.upsert import run_to_completion
 
 FILES_PER_TRIGGER = 1
 
@@ -47,9 +47,7 @@ def stream_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
 def maintain_claim_cost(spark: SparkSession, source_path: str, work_dir: str) -> DataFrame:
     result = f"{work_dir}/result"
     run_to_completion(lambda: claim_stream.start(read_stream(spark, source_path), result, f"{work_dir}/checkpoint"))
-    return spark.read.option("basePath", result).parquet(result).select(
-        "file_month", "contratante", "linhas", "custo"
-    )
+    return claim_stream.read_result(spark, result)
 
 
 def claim_cost_stream_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,9 +58,7 @@ def claim_cost_stream_monthly(spark: SparkSession, tables_dir: str) -> DataFrame
 def maintain_route_counts(spark: SparkSession, source_path: str, work_dir: str) -> DataFrame:
     result = f"{work_dir}/result"
     run_to_completion(lambda: ride_stream.start(read_stream(spark, source_path), result, f"{work_dir}/checkpoint"))
-    return spark.read.option("basePath", result).parquet(result).select(
-        "agrupamento", "bairropartida", "bairrodestino", "rota", "viagens"
-    )
+    return ride_stream.read_result(spark, result)
 
 
 def route_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,17 +72,12 @@ def maintain_screening_status(
     last_month: int = screening_plan.DEFAULT_LAST_MONTH,
     as_of_month: int = screening_plan.DEFAULT_LAST_MONTH,
 ) -> DataFrame:
-    cohort_path = f"{work_dir}/cohort"
-    status_path = f"{work_dir}/status"
-    if not table_exists(spark, status_path):
-        t = Tables(spark, tables_dir)
-        history = screening_plan.cohort_snapshot(t["enrolment"], t["member"], first_month, last_month)
-        screening_stream.write_cohort(screening_stream.cohort_with_lower_bound(history, as_of_month), cohort_path)
-        screening_stream.initialise(spark.read.parquet(cohort_path), status_path)
-    run_to_completion(lambda: screening_stream.start(
-        read_stream(spark, exam_path), cohort_path, status_path, f"{work_dir}/checkpoint"
-    ))
-    return screening_stream.read_status(spark, status_path)
+    """Status after all exams at ``exam_path``, for the cohort of the months as it is now."""
+    t = Tables(spark, tables_dir)
+    history = screening_plan.cohort_snapshot(t["enrolment"], t["member"], first_month, last_month)
+    screening_stream.refresh_cohort(screening_stream.cohort_with_lower_bound(history, as_of_month), work_dir)
+    run_to_completion(lambda: screening_stream.start(read_stream(spark, exam_path), work_dir))
+    return screening_stream.read_status(spark, work_dir)
 
 
 def screening_status_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,3 +99,20 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder; one that exists stays as it is."""
+    fs, hpath = _file_system(spark, path)
+    fs.mkdirs(hpath)
+
+
+def make_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file and the folders above it."""
+    fs, hpath = _file_system(spark, path)
+    fs.create(hpath, False).close()

@@ -3,7 +3,7 @@
 Lines are de-duplicated on their key in streaming state, so a re-sent line counts
 once whenever it arrives; the key state is kept without a watermark because a
 copy may arrive at any time. Counts and sums are a streaming aggregation in
-update mode whose changed groups are upserted into a month-partitioned table.
+update mode whose changed groups are added to the result table.
 On a large cluster the state should live in the RocksDB state store
 (``spark.sql.streaming.stateStore.providerClass``), which keeps it on local disk
 with incremental checkpoints instead of in executor memory.
@@ -11,13 +11,18 @@ with incremental checkpoints instead of in executor memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.claims import money_sum
-from .upsert import upsert
+from .upsert import latest, upsert
 
 RESULT_KEYS = ("file_month", "contratante")
+RESULT = "file_month int, contratante long, linhas long, custo decimal(28,6)"
+
+
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    return latest(spark, path, RESULT_KEYS, RESULT)
 
 
 def monthly_contract_cost(lines: DataFrame) -> DataFrame:
@@ -34,7 +39,7 @@ def start(lines_stream: DataFrame, result_path: str, checkpoint: str, trigger_av
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         upsert(batch.select("file_month", "contratante", "linhas", "custo"), result_path,
-               list(RESULT_KEYS), "file_month")
+               lambda: read_result(batch.sparkSession, result_path))
 
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     if trigger_available_now:

@@ -2,28 +2,23 @@
 
 Every row counts (repeats included), so there is no de-duplication: the state
 is one count per (group, departure, destination), and rows arriving days late
-still update their route. Changed routes are upserted into a table partitioned
-by a hash bucket of the route.
+still update their route. Changed routes are added to the result table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import concat_text, upper_text
-from .upsert import upsert
+from .upsert import latest, upsert
 
 ROUTE_KEYS = ("agrupamento", "bairropartida", "bairrodestino")
+RESULT = "agrupamento string, bairropartida string, bairrodestino string, rota string, viagens long"
 
 
-ROUTE_BUCKETS = 64
-
-
-def route_bucket():
-    """Stable bucket of a route, the partition of the stored table: a batch rewrites
-    only the buckets of the routes it changed."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in ROUTE_KEYS]), F.lit(ROUTE_BUCKETS)).cast("int")
+def read_result(spark: SparkSession, path: str) -> DataFrame:
+    return latest(spark, path, ROUTE_KEYS, RESULT)
 
 
 def route_count_state(trips: DataFrame) -> DataFrame:
@@ -42,9 +37,8 @@ def start(trip_stream: DataFrame, result_path: str, checkpoint: str, trigger_ava
             *ROUTE_KEYS,
             concat_text("bairropartida", F.lit(" - "), "bairrodestino").alias("rota"),
             "viagens",
-            route_bucket().alias("_bucket"),
         )
-        upsert(rows, result_path, list(ROUTE_KEYS), "_bucket")
+        upsert(rows, result_path, lambda: read_result(batch.sparkSession, result_path))
 
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     if trigger_available_now:

@@ -1,18 +1,19 @@
-"""Screening status kept current while exam claims stream in.
+"""Screening status kept current while exam claims stream in and the cohort grows.
 
-The status of a cohort member-month depends only on the smallest qualifying gap
-to any exam of the same tax id, and a new exam can only lower it. So each
-micro-batch computes candidate gaps for the cohort rows its exams touch and
-merges them into the status table with ``least(old, new)``: the merge is
-monotone, exams can arrive in any order or months late, and replaying a batch
-after a restart changes nothing.
+The status of a cohort member-month depends only on the smallest qualifying gap to any
+exam of the same tax id, and another exam can only lower it. So both sides are joined
+with what the other one has stored: exams of a micro-batch with the stored cohort, and
+new cohort rows (a later month, a new enrolment) with the stored exams. The gaps found
+are added to a table of their own; readers take the smallest one of each cohort row.
+Exams can arrive in any order or months late, and a repeated batch changes nothing.
 
-Exams are de-duplicated in streaming state on (tax id, exam month), the only
-part of an exam the status uses.
+A gap belongs to a cohort row as it was when the gap was found, with its tax id and its
+lower bound. A row that changes is a new row, and one that leaves the cohort is no
+longer read, so nothing has to be taken back.
 
-The cohort and the status table are partitioned by a hash bucket of the tax id.
-A micro-batch reads only the cohort buckets its exams fall in and rewrites only
-those status buckets, so its cost follows the batch, not the cohort.
+Exams are de-duplicated in streaming state on (tax id, exam month), the only
+part of an exam the status uses. The cohort is partitioned by a hash bucket of the tax
+id, and a micro-batch reads only the buckets its exams fall in.
 """
 
 from __future__ import annotations
@@ -20,15 +21,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .. import storage
 from ..functions import rules
 from ..functions.dates import month_index, month_index_of_date
 from ..functions.text import strip_chars
-from .upsert import table_exists, upsert
+from ..sources.versions import VERSION, is_published, read_changes, read_table, write_version
+from .upsert import upsert
 
 STATUS_KEYS = ("chavebeneficiarioplanosaude", "carteirinha", "compreferencia")
+COHORT_ROW = (*STATUS_KEYS, "cpf", "lo")
 TAX_BUCKETS = 256
 BUCKET = "_bucket"
 
+EXAMS = "cpf string, exam_idx int"
+GAPS = "chavebeneficiarioplanosaude long, carteirinha string, compreferencia int, cpf string, lo int, gap int"
+
 
 def tax_bucket(tax_id: str = "cpf"):
     """Partition bucket of a tax id (NULL for a NULL tax id)."""
@@ -52,11 +59,6 @@ def cohort_with_lower_bound(history: DataFrame, as_of_month: int) -> DataFrame:
     )
 
 
-def write_cohort(cohort: DataFrame, path: str) -> None:
-    """Store the cohort partitioned by tax-id bucket."""
-    cohort.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
-
-
 def exam_months(exams: DataFrame) -> DataFrame:
     """(tax id, exam month index) of performed exams, de-duplicated."""
     return (
@@ -71,66 +73,71 @@ def exam_months(exams: DataFrame) -> DataFrame:
 
 
 def candidate_gaps(cohort: DataFrame, exams: DataFrame) -> DataFrame:
-    """Smallest qualifying gap per status key from the given exams."""
-    j = cohort.join(exams.select("cpf", "exam_idx"), "cpf").withColumn(
-        "gap", F.col("month_idx") - F.col("exam_idx"))
+    """Smallest qualifying gap per cohort row from the given exams."""
+    gap = F.col("month_idx") - F.col("exam_idx")
     return (
-        j.where(F.col("gap").between(F.col("lo"), F.lit(rules.OVERDUE_MAX_GAP)))
-        .groupBy(*STATUS_KEYS, BUCKET)
-        .agg(F.min("gap").alias("gap"))
+        cohort.join(exams.select("cpf", "exam_idx"), "cpf").withColumn("gap", gap.cast("int"))
+        .where(F.col("gap").between(F.col("lo"), F.lit(rules.OVERDUE_MAX_GAP)))
+        .groupBy(*COHORT_ROW).agg(F.min("gap").alias("gap"))
     )
 
 
-def initialise(cohort: DataFrame, status_path: str) -> None:
-    """Write every cohort row with no exam yet, unless the table already exists."""
-    spark = cohort.sparkSession
-    if table_exists(spark, status_path):
-        return
-    rows = cohort.select(*STATUS_KEYS, BUCKET, F.lit(None).cast("int").alias("gap"))
-    rows.write.mode("overwrite").partitionBy(BUCKET).parquet(status_path)
-
-
-def _least(old: DataFrame, new: DataFrame) -> DataFrame:
-    o = old.select(*STATUS_KEYS, F.col("gap").alias("_old"))
-    cond = [o[k].eqNullSafe(new[k]) for k in STATUS_KEYS]
-    j = new.join(o, cond, "left").select(
-        *[new[k] for k in STATUS_KEYS],
-        new[BUCKET],
-        F.least(new["gap"], o["_old"]).alias("gap"),
-    )
-    return j
+def stored_exams(spark: SparkSession, work_dir: str) -> DataFrame:
+    return read_changes(spark, f"{work_dir}/exams", EXAMS).drop(VERSION).distinct()
 
 
-def start(exam_stream: DataFrame, cohort_path: str, status_path: str, checkpoint: str,
-          trigger_available_now: bool = True):
-    """Start maintaining the status table at ``status_path`` from an exam stream.
+def stored_gaps(spark: SparkSession, work_dir: str) -> DataFrame:
+    return read_changes(spark, f"{work_dir}/gaps", GAPS).groupBy(*COHORT_ROW).agg(F.min("gap").alias("gap"))
 
-    ``cohort_path`` holds the output of ``cohort_with_lower_bound``.
+
+def refresh_cohort(cohort: DataFrame, work_dir: str) -> None:
+    """Make ``cohort`` (of ``cohort_with_lower_bound``) the stored one; only new rows meet the stored exams.
+
+    The cohort is published last: after a stop in between, the same rows are new again.
     """
+    spark = cohort.sparkSession
+    path = f"{work_dir}/cohort"
+    storage.checkpoint_dir(spark)
+    cohort = cohort.checkpoint()
+    new = cohort
+    if is_published(spark, path):
+        stored = read_table(spark, path, cohort.schema).select(*cohort.columns)
+        new = cohort.subtract(stored)
+        if new.isEmpty() and stored.subtract(cohort).isEmpty():
+            return
+    if is_published(spark, f"{work_dir}/exams"):
+        upsert(candidate_gaps(new, stored_exams(spark, work_dir)), f"{work_dir}/gaps", lambda: stored_gaps(spark, work_dir))
+    write_version(cohort, path, BUCKET)
+
+
+def start(exam_stream: DataFrame, work_dir: str, trigger_available_now: bool = True):
+    """Start adding the gaps of arriving exams to the tables in ``work_dir``, which holds the cohort."""
     spark: SparkSession = exam_stream.sparkSession
     exams = exam_months(exam_stream)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        exams_b = batch.withColumn(BUCKET, tax_bucket())
+        # Stored first and read back: the streaming batch is computed once.
+        folder = upsert(batch, f"{work_dir}/exams", lambda: stored_exams(spark, work_dir))
+        arrived = spark.read.schema(EXAMS).parquet(folder)
         # The buckets a batch touches: at most TAX_BUCKETS small integers.
-        touched = [r[0] for r in exams_b.select(BUCKET).distinct().collect()]
-        if not touched:
-            return
-        cohort = spark.read.parquet(cohort_path).where(F.col(BUCKET).isin(touched))
-        cand = candidate_gaps(cohort, exams_b)
-        upsert(cand, status_path, list(STATUS_KEYS), BUCKET, combine=_least)
+        touched = [r[0] for r in arrived.select(tax_bucket()).distinct().collect()]
+        if touched:
+            cohort = read_table(spark, f"{work_dir}/cohort").where(F.col(BUCKET).isin(touched))
+            upsert(candidate_gaps(cohort, arrived), f"{work_dir}/gaps", lambda: stored_gaps(spark, work_dir))
 
-    writer = exams.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(sink)
+    writer = exams.writeStream.outputMode("append").option(
+        "checkpointLocation", f"{work_dir}/checkpoint").foreachBatch(sink)
     if trigger_available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def read_status(spark: SparkSession, status_path: str) -> DataFrame:
-    """The published status columns from the maintained table."""
-    t = spark.read.option("basePath", status_path).parquet(status_path)
+def read_status(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The published status columns of the stored cohort."""
+    cohort = read_table(spark, f"{work_dir}/cohort")
+    nearest = cohort.join(stored_gaps(spark, work_dir), list(COHORT_ROW), "left").groupBy(*STATUS_KEYS).agg(F.min("gap").alias("gap"))
     flags = rules.exclusive_flags("gap")
-    return t.select(
+    return nearest.select(
         F.col("chavebeneficiarioplanosaude").cast("bigint").alias("chavebeneficiarioplanosaude"),
         "carteirinha",
         flags["em_dia"].alias("em_dia"),

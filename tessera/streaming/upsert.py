@@ -1,16 +1,10 @@
-"""Upserting micro-batch results into a month-partitioned Parquet table.
+"""Result tables of streams: each micro-batch appends the rows it changed.
 
-A streaming aggregation in update mode emits, per micro-batch, the new full
-value of every group it changed. ``upsert`` merges those rows into a table: the
-partitions (months) the batch touches are rebuilt from their stored rows minus
-the changed keys plus the changed rows, and written back with a dynamic
-partition overwrite. Untouched months are not read or written.
-
-Replaying a batch after a failure writes the same values again, so the table
-ends the same (the checkpointed query commits a batch only after its sink call
-returns). The merged frame is checkpointed before the write, because a Spark
-job may not overwrite a path it is still reading from. The partition values a
-batch touches are a bounded set (months, hash buckets) collected as a filter.
+A streaming aggregation in update mode emits, per micro-batch, the new full value of
+every group it changed. ``add_changes`` stores just these rows, so a batch costs what it
+changed; ``latest`` takes the newest row of each key on reading. A batch replayed after a
+failure adds the same rows again, which changes nothing. After ``MAX_CHANGES`` batches
+the table is written once as it reads, so that readers open few folders.
 """
 
 from __future__ import annotations
@@ -19,53 +13,27 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from .. import storage
+from ..sources.versions import VERSION, add_changes, change_count, read_changes, write_version
 
+MAX_CHANGES = 100
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    """True once partitions have been published; a first write that stopped before that does not count."""
-    return any("=" in name for name in storage.child_names(spark, path))
 
+def latest(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType | str) -> DataFrame:
+    """The newest row of each key."""
+    rows = read_changes(spark, path, schema)
+    values = [name for name in rows.columns if name not in (*keys, VERSION)]
+    newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), VERSION).alias("_row"))
+    return newest.select(*keys, *(F.col(f"_row.{name}").alias(name) for name in values))
 
-def upsert(
-    changed: DataFrame,
-    path: str,
-    keys: Sequence[str],
-    partition_col: str,
-    combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
-) -> None:
-    """Merge ``changed`` rows into the table at ``path`` by ``keys`` (NULL-safe).
 
-    ``combine(old, new)``, when given, receives the stored rows of the changed keys
-    and the new rows (same columns) and returns the merged rows; by default the
-    new rows replace the old ones.
-    """
-    spark = changed.sparkSession
-    storage.checkpoint_dir(spark)
-    changed = changed.checkpoint()
-    if not table_exists(spark, path):
-        changed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(partition_col).parquet(path)
-        return
-    # The partition values a batch touches (months or hash buckets: a bounded
-    # set) become a literal filter, so the read is pruned to those folders.
-    touched = [r[0] for r in changed.select(partition_col).distinct().collect()]
-    stored_all = spark.read.option("basePath", path).parquet(path)
-    in_touched = F.col(partition_col).isin([v for v in touched if v is not None])
-    if None in touched:
-        in_touched = in_touched | F.col(partition_col).isNull()
-    stored = stored_all.where(in_touched).select(*changed.columns)
-    cond = [stored[k].eqNullSafe(changed[k]) for k in keys]
-    kept = stored.join(changed.select(*keys), cond, "left_anti")
-    if combine is not None:
-        old = stored.join(changed.select(*keys), cond, "left_semi")
-        new_rows = combine(old, changed)
-    else:
-        new_rows = changed
-    merged = kept.unionByName(new_rows.select(*changed.columns)).checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(partition_col).parquet(path)
+def upsert(changed: DataFrame, path: str, read: Callable[[], DataFrame]) -> str:
+    """Add the changed rows and return their folder; ``read`` gives the table as it reads, for the occasional rewrite."""
+    folder = add_changes(changed, path)
+    if change_count(changed.sparkSession, path) > MAX_CHANGES:
+        write_version(read(), path)
+    return folder
 
 
 def run_to_completion(writer_factory: Callable[[], object]) -> None:

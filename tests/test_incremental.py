@@ -2,8 +2,6 @@
 
 import tempfile
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +10,8 @@ from tessera.jobs import finance, rides, screening, streams
 from tessera.streaming.claims import monthly_contract_cost
 
 from .helpers import bag
-from tessera.streaming.upsert import table_exists, upsert
+from tessera.sources import versions
+from tessera.streaming import upsert
 
 
 def _split(spark, tables, table, folder, parts=4):
@@ -91,20 +90,39 @@ def test_finance_reload_resumes_after_a_stop(spark, scratch, data_root):
     assert bag(done.select(*whole.columns).collect()) == bag(whole.collect())
 
 
-def test_first_write_that_stopped_midway_is_no_table(spark, scratch):
-    path = f"{scratch}/half"
-    os.makedirs(f"{path}/_temporary/0")
-    assert not table_exists(spark, path)
-    upsert(spark.createDataFrame([(1, 2, 3)], "k long, v long, part int"), path, ["k"], "part")
-    upsert(spark.createDataFrame([(1, 5, 3)], "k long, v long, part int"), path, ["k"], "part")
-    assert [tuple(r) for r in spark.read.parquet(path).collect()] == [(1, 5, 3)]
+def test_status_follows_new_cohort_months(spark, scratch, data_root):
+    tables = f"{data_root}/sf0.001"
+    src = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/exams"
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    a, b = _split(spark, tables, "exam_claim", src)
+    a.write.parquet(src)
+    early = streams.maintain_screening_status(spark, tables, src, work, 202301, 202406, 202406)
+    assert early.agg(F.max("compreferencia")).first()[0] == 202406
+    b.write.mode("append").parquet(src)
+    got = streams.maintain_screening_status(spark, tables, src, work)
+    want = bag(screening.screening_status(spark, tables).collect())
+    assert bag(got.collect()) == want
+    # Later months without any new exam meet the stored ones.
+    fewer = streams.maintain_screening_status(spark, tables, src, work, 202301, 202411, 202412)
+    assert fewer.agg(F.max("compreferencia")).first()[0] == 202411
+    assert bag(streams.maintain_screening_status(spark, tables, src, work).collect()) == want
+
+
+def test_changes_are_rewritten_now_and_then(spark, scratch, monkeypatch):
+    monkeypatch.setattr(upsert, "MAX_CHANGES", 2)
+    path, schema = f"{scratch}/changes", "k long, v long"
+    for value in range(5):
+        upsert.upsert(spark.createDataFrame([(1, value), (value, 9)], schema), path, lambda: upsert.latest(spark, path, ["k"], schema))
+    assert versions.change_count(spark, path) <= 3
+    rows = {r.k: r.v for r in upsert.latest(spark, path, ["k"], schema).collect()}
+    assert rows == {0: 9, 1: 4, 2: 9, 3: 9, 4: 9}
 
 
 def test_backfill_of_one_month_keeps_the_other_months(spark, scratch, data_root):
     tables = f"{data_root}/odd"
 
     def stored(name):
-        return bag(spark.read.parquet(storage.table_path(spark, tables, name)).collect())
+        return bag(versions.read_table(spark, storage.table_path(spark, tables, name)).collect())
 
     names = ("cohort_care_team", "screening_status", "screening_detail")
     screening.run_screening_backfill(spark, tables, 202409, 202412)

@@ -240,12 +240,18 @@ RETIREE_GROUP = "APOSENTADOS/DEMITIDOS"
 DEFAULT_EMPLOYER_GROUP = "DIVERSOS"
 
 
+def is_retiree_contract(code_text: ColumnOrName) -> Column:
+    """Contract codes of exactly five characters that start with '80'."""
+    c = col_of(code_text)
+    return (F.length(c) == 5) & c.startswith("80")
+
+
 def employer_group_second(code_text: ColumnOrName, mapped: ColumnOrName | None = None) -> Column:
     """Second employer-group column: five-character codes starting '80' are retirees,
     otherwise the mapped group or 'DIVERSOS'."""
     c = col_of(code_text)
     fallback = F.lit(DEFAULT_EMPLOYER_GROUP) if mapped is None else F.coalesce(col_of(mapped), F.lit(DEFAULT_EMPLOYER_GROUP))
-    return F.when((F.length(c) == 5) & c.startswith("80"), F.lit(RETIREE_GROUP)).otherwise(fallback)
+    return F.when(is_retiree_contract(c), F.lit(RETIREE_GROUP)).otherwise(fallback)
 
 
 # --- money -------------------------------------------------------------------------------

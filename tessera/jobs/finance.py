@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from .. import storage
 from ..operators.profile import profile_tables
-from ..plans import claims, contracts, members, revenue
+from ..plans import claim_fact, claims, contracts, members, revenue
 from ..sources.sinks import (
     PublishedColumn,
     conform_schema,
@@ -51,7 +51,8 @@ def claim_provider_network(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def claim_self_referral_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return claims.claim_self_referral_flags(_t(spark, tables_dir)["claim_line"])
+    t = _t(spark, tables_dir)
+    return claims.claim_self_referral_flags(t["claim_line"], t["provider_link"])
 
 
 def claim_emergency_sibling_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,6 +147,15 @@ def claim_runoff_triangle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return claims.claim_runoff_triangle(_t(spark, tables_dir)["claim_line"])
 
 
+def claim_reserve_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return claims.claim_reserve_estimate(_t(spark, tables_dir)["claim_line"])
+
+
+def contract_cost_per_member(spark: SparkSession, tables_dir: str, first_month: int = 202301, last_month: int = AS_OF_MONTH) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return claims.contract_cost_per_member(t["claim_line"], t["enrolment"], first_month, last_month)
+
+
 def contract_loss_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return claims.contract_loss_ratio(t["claim_line"], t["revenue_line"])
@@ -187,6 +197,11 @@ def member_identity_components(spark: SparkSession, tables_dir: str) -> DataFram
     return members.member_identity_components(t["member"], t["enrolment"])
 
 
+def person_coverage_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return members.person_coverage_periods(t["member"], t["enrolment"])
+
+
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     return profile_tables({name: t[name] for name in OPERATIONAL_TABLES})
@@ -224,30 +239,7 @@ def claim_month_partition_write(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def claim_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _t(spark, tables_dir)
-    return claims.claim_lines(t["claim_line"], t["entity"], t["code_table"], t["care_cost"], t["diagnosis"],
-                              t["member"], t["bundle_item"])
-
-
-def claim_cost_fact_rows(t: Tables, months: list[int] | None = None) -> DataFrame:
-    """Claim lines and bundle items, classified, as one frame.
-
-    With ``months``, only lines filed in those months (and their bundle items):
-    the filter sits on the claim-line scan, before the key de-duplication, so a
-    month's rebuild reads only that month.
-    """
-    raw = t["claim_line"]
-    if months is not None:
-        raw = raw.where(F.col("file_month").isin(months))
-    lines = claims.claim_lines(raw, t["entity"], t["code_table"], t["care_cost"], t["diagnosis"],
-                               t["member"], t["bundle_item"])
-    items = claims.bundle_items_all_months(raw, t["bundle_item"])
-    items = claims.member_age_band(items, t["member"])
-    items = claims.with_provider_network(items, t["entity"])
-    items = claims.with_line_segments(items, t["code_table"], "claims")
-    items = items.withColumn("origem", F.lit("ITEM_PACOTE"))
-    lines = lines.withColumn("origem", F.lit("GUIA"))
-    return lines.unionByName(items, allowMissingColumns=True)
+    return claim_fact.claim_lines(_t(spark, tables_dir))
 
 
 def claim_cost_fact(spark: SparkSession, tables_dir: str, months: list[int] | None = None) -> DataFrame:
@@ -257,7 +249,7 @@ def claim_cost_fact(spark: SparkSession, tables_dir: str, months: list[int] | No
     those partitions are replaced.
     """
     t = _t(spark, tables_dir)
-    rows = claim_cost_fact_rows(t, months)
+    rows = claim_fact.claim_cost_fact(t, months)
     path = storage.table_path(spark, tables_dir, "claim_cost_fact")
     monthly_partition_sink(rows, path, "file_month")
     stored = read_table(spark, path, rows.schema)

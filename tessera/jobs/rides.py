@@ -44,3 +44,7 @@ def trip_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_riders_by_spend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rides.top_riders_by_spend(_trip(spark, tables_dir))
+
+
+def trip_overlap_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rides.trip_overlap_audit(_trip(spark, tables_dir))

@@ -12,7 +12,7 @@ shuffle join whose skewed partitions adaptive execution splits.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,3 +95,30 @@ def decode(
 def code_names(code_table: DataFrame) -> DataFrame:
     """The code list as (chave, nome); its keys are unique, as the code list promises."""
     return code_table.select("chave", "nome")
+
+
+def lookup_roles(
+    rows: DataFrame, row_key: Sequence[str], roles: Mapping[str, tuple[str, ColumnOrName, ColumnOrName | None]],
+    known: DataFrame,
+) -> DataFrame:
+    """What ``known`` holds for the keys of each role: one row per ``row_key`` with a struct per role.
+
+    ``roles`` maps a role's name to (kind, key, second key); ``known`` has kind, key, key2
+    (empty text where there is no second key), unique together, and any further columns.
+    A role without a match is NULL, and rows without any match are left out.
+
+    The keys of all roles are stacked into narrow rows, joined once, and gathered by
+    ``row_key``. So a wide fact is not shuffled for each of its roles: it is joined with
+    the result by its own key alone. Missing keys are dropped before the join and never
+    pile up in one task.
+    """
+    keys = F.array(*[
+        F.struct(F.lit(role).alias("role"), F.lit(kind).alias("kind"), col_of(key).cast("bigint").alias("key"),
+                 (F.lit("") if more is None else col_of(more)).alias("key2"))
+        for role, (kind, key, more) in roles.items()])
+    stacked = rows.select(*row_key, F.inline(keys)).where("key IS NOT NULL AND key2 IS NOT NULL")
+    found = F.struct(*[c for c in known.columns if c not in ("kind", "key", "key2")])
+    matched = stacked.join(known.select("kind", "key", "key2", found.alias("found")), ["kind", "key", "key2"])
+    # Dealt by row before the aggregation: nothing shrinks before that, so each row is sorted once.
+    return matched.select(*row_key, "role", "found").repartition(*row_key).groupBy(*row_key).agg(
+        *[F.first(F.when(F.col("role") == role, F.col("found")), ignorenulls=True).alias(role) for role in roles])

@@ -32,6 +32,16 @@ def top_k_per_group(
     return df.withColumn(position_col, F.row_number().over(w)).where(F.col(position_col) <= k)
 
 
+def last_n(df: DataFrame, order: Sequence[tuple[str, bool]], n: int, position_col: str = "linha") -> DataFrame:
+    """The last ``n`` rows by ``order`` (columns with True for ascending), numbered 1..n in that order.
+
+    Each task keeps its own last ``n`` rows, so only these are brought together.
+    """
+    backwards = [F.col(c).desc_nulls_last() if ascending else F.col(c).asc_nulls_first() for c, ascending in order]
+    forwards = [F.col(c).asc_nulls_first() if ascending else F.col(c).desc_nulls_last() for c, ascending in order]
+    return df.orderBy(*backwards).limit(n).withColumn(position_col, F.row_number().over(Window.orderBy(*forwards)))
+
+
 def positions(
     df: DataFrame, groups: Sequence[str], order: Sequence[Column], position_col: str = "position"
 ) -> DataFrame:

@@ -20,6 +20,7 @@ from ..functions.numbers import CENT, TENTH, round_to_step
 from ..functions.text import text_before_markers
 from ..operators.lookups import code_names, key_text, lookup
 from ..operators.ranking import top_k_per_group
+from .screening import enrolment_months
 
 AMOUNT_COLUMNS = ("quantidadecobrada", "total", "cobrado", "glosado", "coparticip")
 TAX_COLUMNS = (
@@ -75,16 +76,22 @@ def claim_admin_fee(claim_line: DataFrame) -> DataFrame:
     return lines.select("chave", fee.alias("taxa_admin"), charge.alias("valor_cobranca"))
 
 
-def self_referral_flags(df: DataFrame) -> list[Column]:
-    return [
-        rules.flag(F.col("solicitante") == F.col("credenciado")).alias("solicitante_credenciado"),
-        rules.flag(F.col("solicitante") == F.col("executante")).alias("solicitante_executante"),
-    ]
+def linked_providers(provider_link: DataFrame) -> DataFrame:
+    """Billing provider, requester and month of every tie, once each."""
+    return provider_link.select("credenciado", "solicitante", "competencia").distinct()
 
 
-def claim_self_referral_flags(claim_line: DataFrame) -> DataFrame:
-    lines = distinct_claims(claim_line)
-    return lines.select("chave", *self_referral_flags(lines))
+def claim_self_referral_flags(claim_line: DataFrame, provider_link: DataFrame) -> DataFrame:
+    """Whether the requester is the billing provider, the performer, or tied to the billing provider in the line's month."""
+    lines = distinct_claims(claim_line.select("chave", "credenciado", "solicitante", "executante", "scompetencia"))
+    ties = linked_providers(provider_link).withColumn("_tie", F.lit(True))
+    lines = lines.withColumn("competencia", month_key("scompetencia")).join(ties, ["credenciado", "solicitante", "competencia"], "left")
+    return lines.select(
+        "chave",
+        rules.flag(F.col("solicitante") == F.col("credenciado")).alias("solicitante_credenciado"),
+        rules.flag(F.col("solicitante") == F.col("executante")).alias("solicitante_executante"),
+        rules.flag(F.col("_tie")).alias("solicitante_vinculado"),
+    )
 
 
 def with_emergency_flag(lines: DataFrame, all_lines: DataFrame) -> DataFrame:
@@ -315,25 +322,6 @@ def bundle_items_of_month(claim_line: DataFrame, bundle_item: DataFrame, file_mo
     )
 
 
-def bundle_items_all_months(claim_line: DataFrame, bundle_item: DataFrame) -> DataFrame:
-    """Items of every month's bundles, each taking its parent's months and contract code (one plan)."""
-    parents = claim_line.select(
-        F.col("chave").alias("_pk"), F.col("file_month").alias("_p_month"),
-        F.col("scompetencia").alias("_p_comp"), F.col("codigocontrato").alias("_p_code"),
-    ).dropDuplicates(["_pk"])
-    j = bundle_item.distinct().join(parents, F.col("unificador") == F.col("_pk"), "inner")
-    return j.select(
-        "chave", "unificador", "procedimento",
-        F.col("_p_month").alias("file_month"), F.col("_p_comp").alias("scompetencia"),
-        round_to_step("quantidadecobrada", CENT, 2, 18).alias("qtd_item_pacote"),
-        round_to_step("total", CENT, 2, 18).alias("pago_item_pacote"),
-        round_to_step("cobrado", CENT, 2, 18).alias("cobrado_item_pacote"),
-        round_to_step("glosado", CENT, 2, 18).alias("glosado_item_pacote"),
-        round_to_step("coparticip", CENT, 2, 18).alias("coparticip"),
-        "credenciado", "executante", "dependente", "classecontrato", F.col("_p_code").alias("codigocontrato"),
-    )
-
-
 # --- monthly views --------------------------------------------------------------------------
 
 
@@ -374,6 +362,57 @@ def claim_runoff_triangle(claim_line: DataFrame) -> DataFrame:
     )
 
 
+def claim_reserve_estimate(claim_line: DataFrame) -> DataFrame:
+    """Final cost of each month of care by the chain-ladder method, and the reserve for claims not yet filed.
+
+    The development factor of a lag is the growth of cost from it to the next one, over
+    all months of care that have reached that. A month's cost is carried on by the
+    factors of the lags still ahead of it. Months of care before the first file month are
+    left out: their first claims were filed elsewhere. All steps after the triangle work
+    on at most one row for each pair of calendar months.
+    """
+    first = claim_line.agg(F.min("file_month")).scalar()
+    triangle = claim_runoff_triangle(claim_line).where(F.col("mes_atendimento") >= first)
+    ahead = F.lead("custo_acumulado").over(Window.partitionBy("mes_atendimento").orderBy("defasagem"))
+    grown = triangle.withColumn("_next", ahead).where(F.col("_next").isNotNull()).groupBy("defasagem").agg(
+        F.sum("_next").cast("double").alias("_next"), F.sum("custo_acumulado").cast("double").alias("_now"))
+    factor = F.when(F.col("_now") != 0, F.col("_next") / F.col("_now")).otherwise(1.0)
+    factors = grown.agg(F.sort_array(F.collect_list(F.struct("defasagem", factor.alias("fator"))))).scalar()
+    latest = triangle.groupBy("mes_atendimento").agg(
+        F.max("defasagem").alias("defasagem"), F.max_by("custo_acumulado", "defasagem").alias("custo_atual"))
+    still_ahead = F.filter(F.col("_factors"), lambda step: step["defasagem"] >= F.col("defasagem"))
+    cost = F.col("custo_atual").cast("double")
+    return (
+        latest.withColumn("_factors", factors)
+        .withColumn("fator", F.aggregate(still_ahead, F.lit(1.0), lambda product, step: product * step["fator"]))
+        .select("mes_atendimento", "defasagem", "custo_atual", "fator", (cost * F.col("fator")).alias("custo_final"),
+                (cost * F.col("fator") - cost).alias("reserva"))
+    )
+
+
+def contract_cost_per_member(claim_line: DataFrame, enrolment: DataFrame, first_month: int, last_month: int) -> DataFrame:
+    """Claim cost of each contract and month against the members it covered.
+
+    Cover and use are both reduced to one row per contract, month and member and meet in
+    one join on all three, so a large employer is spread over the tasks by its members.
+    """
+    keys = ["chavecontrato", "competencia", "membro"]
+    covered = enrolment_months(enrolment, first_month, last_month).select(
+        F.col("contratantechave").alias("chavecontrato"), F.col("compreferencia").cast("int").alias("competencia"),
+        F.col("chavebeneficiarioplanosaude").alias("membro")).distinct().withColumn("_covered", F.lit(1))
+    used = (
+        distinct_claims(claim_line.select("chave", "contratante", "scompetencia", "dependente", "total"))
+        .withColumn("competencia", month_key("scompetencia")).where(F.col("competencia").between(first_month, last_month))
+        .groupBy(F.col("contratante").alias("chavecontrato"), "competencia", F.col("dependente").alias("membro"))
+        .agg(money_sum("total").alias("_cost"))
+    )
+    per = covered.join(used, keys, "full").groupBy("chavecontrato", "competencia").agg(
+        F.count("_covered").alias("vidas"), F.count(F.when(F.col("_covered") == 1, F.col("_cost"))).alias("usuarios"),
+        F.coalesce(F.sum("_cost"), F.lit(Decimal("0"))).cast(MONEY_SUM).alias("custo"))
+    lives = F.when(F.col("vidas") > 0, F.col("vidas").cast("double"))
+    return per.withColumn("custo_por_vida", F.col("custo").cast("double") / lives).withColumn("taxa_uso", F.col("usuarios") / lives)
+
+
 def contract_loss_ratio(claim_line: DataFrame, revenue_line: DataFrame) -> DataFrame:
     """Claim cost over net revenue per contract and accounting month (full outer on both sides)."""
     cost = (
@@ -456,93 +495,6 @@ def claim_line_validation(claim_line: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-# --- the claim fact ----------------------------------------------------------------------------
-
-
-def claim_lines(
-    claim_line: DataFrame,
-    entity: DataFrame,
-    code_table: DataFrame,
-    care_cost: DataFrame,
-    diagnosis: DataFrame,
-    member: DataFrame | None = None,
-    bundle_item: DataFrame | None = None,
-    as_of: dt.date = DEFAULT_AS_OF,
-) -> DataFrame:
-    """The decoded claim-line fact: one row per line key.
-
-    Provider roles (code, name, class and tax id, and the care network), the
-    member's code, name, tax id, sex and age band, decoded line, procedure, contract, diagnosis and cost codes,
-    dates and times, rounded amounts and taxes, administration fee, flags
-    (bundle, emergency sibling, self-referral) and the business segments of the
-    line's own contract code and class.
-
-    Plan shape: the line key de-duplication and the bundle flag share one
-    partitioning on the key; the entity dimension, with its class name resolved
-    on the dimension side, is joined once per role; the member dimension once; the fixed-size code list is broadcast for every code.
-    Dimensions are left to the planner, which broadcasts them only below the
-    size threshold and otherwise shuffles (adaptive execution splits hot keys);
-    lines without a role are spread over many tasks in that role's join.
-    """
-    codes = code_names(code_table)
-    j = distinct_claims(claim_line)
-    if bundle_item is not None:
-        j = with_bundle_flags(j, bundle_item)
-    else:
-        j = j.withColumn("pacote", F.col("unificador").isNotNull().cast("int"))
-    dim = provider_dimension(entity, code_table)
-    for role in PROVIDER_ROLES:
-        class_name = "_cls_nome" if role == "credenciado" else f"{role}_classe_nome"
-        attrs = {"codigo": f"_{role}_c", "nome": f"_{role}_n", "classe_nome": class_name, "cnp": f"{role}_cnp"}
-        j = with_role(j, role, dim, attrs)
-        j = j.withColumn(f"{role}_codigo", _or_key(f"_{role}_c", role)).withColumn(
-            f"{role}_nome", _or_key(f"_{role}_n", role))
-    j = j.withColumn("tipo_rede", rules.provider_network("_credenciado_c", "_executante_c"))
-    j = _class_of_missing_provider(j, code_table, "_hit_credenciado", "_cls_nome")
-    j = j.drop("_cls_nome", *[c for r in PROVIDER_ROLES for c in (f"_{r}_c", f"_{r}_n", f"_hit_{r}")])
-    if member is not None:
-        mem = member.select("chave", "codigo", "nome", "cnp", "sexo", "dtnascimento")
-        j = with_role(j, "dependente", mem, {
-            "codigo": "dependente_codigo", "nome": "_dep_n", "cnp": "dependente_cnp", "sexo": "dependente_sexo",
-            "dtnascimento": "_nasc"})
-        j = j.withColumn("dependente_nome", _or_key("_dep_n", "dependente")).withColumn(
-            "faixa_etaria", rules.age_band(age_years("_nasc", F.lit(as_of)))
-        ).drop("_dep_n", "_nasc", "_hit_dependente")
-    j = with_emergency_flag(j, claim_line)
-    # Cost accounts and diagnoses are lists of fixed size, as the code list is.
-    for key, names, column, out in (
-        ("classe", codes, "nome", "classe_guia"), ("procedimento", codes, "nome", "procedimento_nome"),
-        ("classecontrato", codes, "nome", "classe_contrato"), ("recurso", codes, "nome", "recurso_nome"),
-        ("custoassistencial", care_cost, "nome", "custo_assistencial"),
-        ("cid", diagnosis, "codigo", "cid_codigo"), ("cid", diagnosis, "nome", "cid_nome"),
-    ):
-        j = lookup(j, key, names, "chave", {column: f"_{out}"}, broadcast=True)
-        j = j.withColumn(out, F.when(F.col(f"_hit__{out}"), F.col(f"_{out}")).otherwise(key_text(key))).drop(
-            f"_{out}", f"_hit__{out}"
-        )
-    proc_codes = code_table.select("chave", "codigo")
-    j = lookup(j, "procedimento", proc_codes, "chave", {"codigo": "procedimento_codigo"}, broadcast=True).drop(
-        "_hit_procedimento_codigo"
-    )
-    j = j.withColumn("procedimento_grupo", text_before_markers("procedimento_nome", ("-Ato", "- Ato")))
-    j = with_line_segments(j, code_table, "claims")
-    fee, charge = rules.admin_fee("cobbc", "taxaadminperccob")
-    j = j.withColumn("taxa_admin", fee).withColumn("valor_cobranca", charge)
-    rounded = {c: round_to_step(c, CENT, 2, 18) for c in AMOUNT_COLUMNS}
-    rounded.update({c: round_to_step(c, TENTH, 2, 18) for c in TAX_COLUMNS})
-    j = j.withColumns(rounded)
-    j = j.withColumns({
-        "competencia": month_key("scompetencia"),
-        "data_atendimento": F.to_date("atendimentoini"),
-        "hora_atendimento": F.date_format("atendimentoini", "HH:mm:ss"),
-        "data_realizacao": F.to_date("realizacao"),
-        "solicitante_credenciado": rules.flag(F.col("solicitante") == F.col("credenciado")),
-        "solicitante_executante": rules.flag(F.col("solicitante") == F.col("executante")),
-        "id_autorizacao": claim_surrogate_id("file_month", "numero", "credenciado"),
-    })
-    return j
-
-
 def claim_cost_by_provider_network(claim_line: DataFrame, entity: DataFrame) -> DataFrame:
     """Paid cost, denied amount and lines per file month and care network (own clinics,
     rehabilitation, network), the cost fact's network view."""

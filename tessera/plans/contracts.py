@@ -6,7 +6,9 @@ entities and events grow with the business and are joined by the planner.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import rules
@@ -19,6 +21,8 @@ SUSPENSION_EVENT_CLASS = -1895914655
 PROCEDURE_CLASS = -1895970001
 PERSON_CONTRACT_CLASS = -1895936043
 PROCEDURE_ACT_MARKERS = ("-Ato", "- Ato")
+# Fee rate of contracts without an employer row.
+DEFAULT_FEE_RATE = Decimal("0.2")
 
 
 # --- entities ---------------------------------------------------------------------------
@@ -181,3 +185,30 @@ def new_sale_sellers(contract: DataFrame, entity: DataFrame) -> DataFrame:
         .alias("tipo_pessoa"),
         F.col("vendedor").isNotNull().cast("int").alias("nova_venda"),
     )
+
+
+def contract_employer_group(contract: DataFrame, employers: DataFrame, tax_groups: DataFrame) -> DataFrame:
+    """Employer group, root group, fee rate and number of each contract, by its code and by its tax id.
+
+    ``employers`` has one row per contract code (codcontrato, grupo, raiz, taxa, numero);
+    ``tax_groups`` lists groups by tax id and code (cpfpessoa, codcontrato, grupo), of
+    which the first in text order holds. Contracts that a sheet lacks get its default.
+    """
+    default = F.lit(rules.DEFAULT_EMPLOYER_GROUP)
+    rows = contract.select("chavecontrato", "codcontrato", "cpfpessoa")
+    sheet = employers.select("codcontrato", F.struct("grupo", "raiz", "taxa", "numero").alias("_employer"))
+    rows = rows.join(sheet, "codcontrato", "left")
+    for key, name in (("cpfpessoa", "grupo_cnp"), ("codcontrato", "grupo_cnp_codigo")):
+        groups = tax_groups.where(F.col(key).isNotNull()).groupBy(key).agg(F.struct(F.min("grupo").alias("grupo")).alias(f"_{name}"))
+        rows = rows.join(groups, key, "left")
+
+    def of(sheet_row: str, column: str, otherwise: Column) -> Column:
+        return F.when(F.col(sheet_row).isNotNull(), F.col(f"{sheet_row}.{column}")).otherwise(otherwise)
+
+    group = of("_employer", "grupo", default)
+    return rows.select(
+        "chavecontrato", group.alias("grupo_empresa"), of("_employer", "raiz", default).alias("raiz_grupo"),
+        of("_employer", "taxa", F.lit(DEFAULT_FEE_RATE)).cast("decimal(18,6)").alias("taxa_empresa"),
+        of("_employer", "numero", F.col("codcontrato")).alias("numero_empresa"),
+        of("_grupo_cnp", "grupo", default).alias("grupo_cnp"), of("_grupo_cnp_codigo", "grupo", default).alias("grupo_cnp_codigo"),
+        F.when(rules.is_retiree_contract("codcontrato"), F.lit(rules.RETIREE_GROUP)).otherwise(group).alias("grupo_empresa_ajustado"))

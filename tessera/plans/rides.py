@@ -133,6 +133,39 @@ def top_riders_by_spend(trip: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("comp", "posicao", "id_funcionario", "valor", "viagens")
 
 
+OVERLAP_HOURS = 1
+
+
+def trip_overlap_audit(trip: DataFrame) -> DataFrame:
+    """Pairs of rides of one employee that took place at the same time.
+
+    Rides meet by employee and hour: the one that starts later in the hour of its start,
+    the other in every hour that it lasts. So each pair is found once, and an employee
+    who rides all the time is spread over the hours instead of pairing all their rides.
+    """
+    def moment(day: str, time: str):
+        return F.try_to_timestamp(F.concat_ws(" ", F.col(day).cast("string"), F.col(time)), F.lit("yyyy-MM-dd HH:mm:ss"))
+
+    def hour(t: str):
+        return F.floor(F.unix_timestamp(t) / (3600 * OVERLAP_HOURS))
+
+    rides = trip.where(F.col("tipo_transacao") == "VIAGEM").select(
+        "id_funcionario", "id_viagem", moment("data_solicitacao_local", "hora_solicitacao_local").alias("start"),
+        moment("data_chegada_local", "hora_chegada_local").alias("end")).where("start < end").distinct()
+    first = rides.select(
+        "id_funcionario", F.col("id_viagem").alias("viagem_1"), F.col("start").alias("inicio_1"), F.col("end").alias("_end_1"),
+        F.explode(F.sequence(hour("start"), hour("end"))).alias("_hour"))
+    second = rides.select(
+        "id_funcionario", F.col("id_viagem").alias("viagem_2"), F.col("start").alias("inicio_2"), F.col("end").alias("_end_2"),
+        hour("start").alias("_hour"))
+    starts_first = (F.col("inicio_1") < F.col("inicio_2")) | (
+        (F.col("inicio_1") == F.col("inicio_2")) & (F.col("viagem_1") < F.col("viagem_2")))
+    pairs = first.join(second, ["id_funcionario", "_hour"]).where(
+        starts_first & (F.col("viagem_1") != F.col("viagem_2")) & (F.col("inicio_2") < F.col("_end_1")))
+    both = F.unix_timestamp(F.least("_end_1", "_end_2")) - F.unix_timestamp("inicio_2")
+    return pairs.select("id_funcionario", "viagem_1", "inicio_1", "viagem_2", "inicio_2", both.cast("bigint").alias("segundos"))
+
+
 # --- access ---------------------------------------------------------------------------------
 
 ADMIN_ROLE = "ADMIN"
@@ -164,8 +197,11 @@ def entitlement_filter(rows: DataFrame, grants: DataFrame, user: str, scope_col:
 
     The user's grants (upper-cased match) decide: '*' gives every row, a scope
     value gives rows whose ``scope_col`` equals it, '0' or no grant gives none.
-    Grants are a small table; they are semi-joined after a broadcast.
+    Scopes are joined by equality, once each, and the wildcard is a single flag, so no
+    row is compared with every grant and the planner is free to choose the join.
     """
-    mine = grants.where(F.upper(F.col(user_col)) == user.upper()).select(F.col(grant_col).alias("_g"))
-    allowed = (F.col("_g") == WILDCARD) | (F.col(scope_col) == F.col("_g"))
-    return rows.join(F.broadcast(mine.where(F.col("_g") != NO_GRANT)), allowed, "left_semi")
+    mine = grants.where(F.upper(F.col(user_col)) == user.upper()).select(F.col(grant_col).alias("_scope"))
+    everything = mine.agg(F.coalesce(F.bool_or(F.col("_scope") == WILDCARD), F.lit(False))).scalar()
+    scopes = mine.where(~F.col("_scope").isin(WILDCARD, NO_GRANT)).distinct()
+    seen = rows.join(scopes, F.col(scope_col) == F.col("_scope"), "left")
+    return seen.where(everything | F.col("_scope").isNotNull()).drop("_scope")

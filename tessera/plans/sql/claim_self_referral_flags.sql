@@ -1,5 +1,7 @@
--- Requester equal to the billing or the performing provider.
-SELECT chave,
-    CAST(CASE WHEN solicitante = credenciado THEN 1 ELSE 0 END AS INTEGER) AS solicitante_credenciado,
-    CAST(CASE WHEN solicitante = executante THEN 1 ELSE 0 END AS INTEGER) AS solicitante_executante
-FROM (SELECT DISTINCT chave, solicitante, credenciado, executante FROM claim_line)
+SELECT DISTINCT l.chave,
+       coalesce(l.solicitante = l.credenciado, false)::INT AS solicitante_credenciado,
+       coalesce(l.solicitante = l.executante, false)::INT AS solicitante_executante,
+       EXISTS (SELECT 1 FROM provider_link p
+               WHERE p.credenciado = l.credenciado AND p.solicitante = l.solicitante
+                 AND p.competencia = year(l.scompetencia) * 100 + month(l.scompetencia))::INT AS solicitante_vinculado
+FROM claim_line l

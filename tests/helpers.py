@@ -7,7 +7,8 @@ import duckdb
 
 TABLES = (
     "code_table", "entity", "contract", "contract_event", "member", "enrolment", "exam_claim",
-    "care_registry", "claim_line", "bundle_item", "revenue_line", "trip",
+    "care_registry", "claim_line", "bundle_item", "revenue_line", "trip", "care_cost", "diagnosis",
+    "procedure_service", "provider_link",
 )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera import storage
 from tessera.jobs import finance, rides, screening, streams
+from tessera.plans import claim_fact
 from tessera.streaming.claims import monthly_contract_cost
 
 from .helpers import bag
@@ -86,7 +87,7 @@ def test_finance_reload_resumes_after_a_stop(spark, scratch, data_root):
     raw = spark.read.parquet(f"{tables}/claim_line.parquet").select("chave").distinct().count()
     assert lines.count() == raw
     assert lines.select("chave").distinct().count() == raw
-    whole = finance.claim_cost_fact_rows(finance.Tables(spark, tables))
+    whole = claim_fact.claim_cost_fact(finance.Tables(spark, tables))
     assert bag(done.select(*whole.columns).collect()) == bag(whole.collect())
 
 

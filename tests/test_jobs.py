@@ -1,11 +1,14 @@
 """Jobs without reference SQL: laws, brute force and reconciliation with the input."""
 
 import collections
+import datetime
+import decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.jobs import finance
+from tessera.plans import claims
 from tessera.plans.claims import claim_surrogate_id
 from tessera.functions import rules
 
@@ -163,6 +166,7 @@ def test_claim_fact_columns_agree_with_their_queries(spark, scratch, data_root,
         "pronto_socorro": finance.claim_emergency_sibling_flag(spark, tables),
         "tem_itens": finance.claim_bundle_flag(spark, tables).select("chave", "tem_itens"),
         "solicitante_nome": finance.claim_provider_roles(spark, tables).select("chave", "solicitante_nome"),
+        "solicitante_vinculado": finance.claim_self_referral_flags(spark, tables).select("chave", "solicitante_vinculado"),
         "taxa_admin": finance.claim_admin_fee(spark, tables).select("chave", "taxa_admin"),
         "total": finance.claim_amounts_rounded(spark, tables).select("chave", "total"),
     }
@@ -211,6 +215,40 @@ def test_claim_lines_name_their_cost_account_and_diagnosis(spark, scratch, data_
             assert r[value] == (table[r[key]][column] if r[key] in table else unknown)
 
 
+def test_cost_fact_has_service_classes_and_pricing_of_every_procedure(spark, scratch, data_root):
+    tables = f"{data_root}/odd"
+    codes = {r.chave: r.codigo for r in spark.read.parquet(f"{tables}/code_table.parquet").collect()}
+    services = {r.codigo: r for r in spark.read.parquet(f"{tables}/procedure_service.parquet").collect()}
+    rows = finance.claim_cost_fact(spark, tables).select(
+        "procedimento", "procedimento_codigo", "procedimento_classe", "procedimento_subclasse", "procedimento_especialidade",
+        "procedimento_pacote", "procedimento_precificacao").distinct().collect()
+    seen = set()
+    for r in rows:
+        key = str(r.procedimento)
+        code = codes.get(r.procedimento, key)
+        s = services.get(code) if r.procedimento in codes else None
+        seen.add((r.procedimento in codes, s is not None))
+        if s is None:
+            want = (code, code, code, code, None, key)
+        else:
+            want = (code, s.classe, s.subclasse, s.especialidade, s.pacote, "Pacotes Insumos" if s.precificacao == "30" else s.precificacao)
+        assert tuple(r)[1:] == want
+    assert {(True, True), (True, False)} <= seen
+    assert any(r.procedimento_precificacao == "Pacotes Insumos" for r in rows)
+
+
+def test_bundle_items_have_the_providers_and_members_of_their_keys(spark, scratch, tables):
+    items = finance.claim_cost_fact(spark, tables).where("origem = 'ITEM_PACOTE'").collect()
+    raw = {r.chave: r for r in spark.read.parquet(f"{tables}/bundle_item.parquet").collect()}
+    names = {t: {r.chave: r.nome for r in spark.read.parquet(f"{tables}/{t}.parquet").collect()} for t in ("entity", "member", "code_table")}
+    assert items
+    for r in items:
+        for column, table in (("credenciado", "entity"), ("solicitante", "entity"), ("executante", "entity"), ("dependente", "member"),
+                              ("procedimento", "code_table")):
+            key = raw[r.chave][column]
+            assert r[f"{column}_nome"] == (None if key is None else names[table].get(key, str(key)))
+
+
 def test_screening_options(spark, scratch, data_root):
     from tessera.plans import screening as plan
     from tessera.sources.tables import Tables
@@ -238,3 +276,38 @@ def test_cost_fact_segments_agree_with_the_segment_view(spark, tables, scratch):
     got = fact.groupBy("file_month", "tipo_empresa_detalhado").count().collect()
     want = finance.claim_cost_by_segment_month(spark, tables).select("file_month", "tipo_empresa_detalhado", "linhas").collect()
     assert sorted(map(str, map(tuple, got))) == sorted(map(str, map(tuple, want)))
+
+
+def test_coverage_periods_are_the_runs_of_covered_months(spark, scratch, tables):
+    person = {r.chave: r.pessoa_id for r in finance.member_identity_components(spark, tables).collect()}
+    months = collections.defaultdict(lambda: collections.defaultdict(set))
+    for e in spark.read.parquet(f"{tables}/enrolment.parquet").collect():
+        if e.chavebeneficiarioplanosaude in person and e.inicio_comp is not None and e.fim_comp is not None:
+            first, last = ((m // 100) * 12 + m % 100 - 1 for m in (e.inicio_comp, e.fim_comp))
+            for m in range(first, last + 1):
+                months[person[e.chavebeneficiarioplanosaude]][m].add(e.contratantechave)
+    want = set()
+    for who, covered in months.items():
+        before = None
+        for first in sorted(m for m in covered if m - 1 not in covered):
+            last = first
+            while last + 1 in covered:
+                last += 1
+            contracts = set().union(*(covered[m] for m in range(first, last + 1)))
+            key = [(m // 12) * 100 + m % 12 + 1 for m in (first, last)]
+            want.add((who, *key, last - first + 1, len(contracts), None if before is None else first - before - 1))
+            before = last
+    got = [tuple(r) for r in finance.person_coverage_periods(spark, tables).collect()]
+    assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_reserve_of_a_small_triangle(spark):
+    def line(key, care, filed, total):
+        return key, datetime.datetime(care // 100, care % 100, 3), filed, decimal.Decimal(total)
+
+    lines = [line(1, 202401, 202401, 100), line(2, 202401, 202402, 50), line(2, 202401, 202402, 50), line(3, 202401, 202403, 30),
+             line(4, 202402, 202402, 200), line(5, 202402, 202403, 100), line(6, 202403, 202403, 10), line(7, 202312, 202401, 999)]
+    df = spark.createDataFrame(lines, "chave long, atendimentoini timestamp, file_month int, total decimal(18,6)")
+    got = {r.mes_atendimento: r for r in claims.claim_reserve_estimate(df).collect()}
+    assert {m: (r.defasagem, round(r.fator, 9), round(r.reserva, 6)) for m, r in got.items()} == {
+        202401: (2, 1.0, 0.0), 202402: (1, 1.2, 60.0), 202403: (0, 1.8, 8.0)}

@@ -9,6 +9,7 @@ path on the small tables and compare with the reference SQL.
 import pytest
 
 from tessera.jobs import finance
+from tessera.plans import claim_fact
 from tessera.plans.reference import available, reference_sql
 
 from .helpers import assert_same, duck
@@ -45,6 +46,24 @@ def test_shuffle_joins_match_reference(shuffle_only, scratch, data_root, name):
     assert_same(df, columns, rows)
 
 
+def shuffled_widths(df):
+    """Number of columns of every shuffle in the plan."""
+    widths, nodes = [], [df._jdf.queryExecution().executedPlan().initialPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            widths.append(node.output().size())
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+    return widths
+
+
+def test_claim_facts_shuffle_their_wide_rows_once(shuffle_only, data_root):
+    t = finance.Tables(shuffle_only, f"{data_root}/odd")
+    for fact in (claim_fact.claim_lines(t), claim_fact.claim_cost_fact(t)):
+        widths = shuffled_widths(fact)
+        assert len(widths) > 5 and sum(width > 30 for width in widths) == 1, widths  # items alone have 20
+
+
 def test_claim_fact_on_shuffle_joins(shuffle_only, scratch, data_root):
     tables = f"{data_root}/odd"
     fact = finance.claim_lines(shuffle_only, tables)

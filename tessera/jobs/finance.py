@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import storage
-from ..operators.profile import profile_tables
+from ..operators.profile import profile_stored_tables
 from ..plans import claim_fact, claims, contracts, members, revenue
 from ..sources.sinks import (
     PublishedColumn,
@@ -204,7 +204,7 @@ def person_coverage_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return profile_tables({name: t[name] for name in OPERATIONAL_TABLES})
+    return profile_stored_tables(spark, {name: t.path(name) for name in OPERATIONAL_TABLES})
 
 
 # --- published tables ------------------------------------------------------------------------
@@ -266,7 +266,7 @@ def revenue_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the trailing 24 months of the revenue fact, one partition per month."""
     t = _t(spark, tables_dir)
     rows = revenue.revenue_fact(t["revenue_line"], t["entity"], t["contract"], t["code_table"], t["member"],
-                                AS_OF_MONTH)
+                                t["care_cost"], AS_OF_MONTH)
     path = storage.table_path(spark, tables_dir, "revenue_fact")
     monthly_partition_sink(rows, path, "competencia")
     stored = read_table(spark, path, rows.schema)

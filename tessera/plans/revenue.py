@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions import rules
 from ..functions.dates import month_key
 from ..functions.numbers import CENT, TENTH, amount_text, round_to_step
-from ..operators.lookups import code_names, key_text, lookup
+from ..operators.lookups import code_names, lookup, with_codes
 from ..sources.tables import trailing_months
 from .claims import TAX_COLUMNS, distinct_claims, money_sum, with_line_segments, with_role
 
@@ -76,38 +76,40 @@ def revenue_fact(
     contract: DataFrame,
     code_table: DataFrame,
     member: DataFrame,
+    care_cost: DataFrame,
     as_of_month: int = DEFAULT_AS_OF_MONTH,
     months: int = REVENUE_WINDOW_MONTHS,
 ) -> DataFrame:
     """The trailing-window revenue fact: decoded orders with rounded amounts and segments.
 
     One row per order of the window, with its accounting month key (the partition
-    column of the stored fact), order class, billed party and member decoded, contract
-    name and contractor from the contract dimension, amounts rounded to cents and
-    taxes to tenths, the billing discount and both segment labels.
+    column of the stored fact), order class, billed party and member decoded, contractor
+    and group code from the contract dimension, plan and service accounts, amounts
+    rounded to cents and taxes to tenths, the billing discount and both segment labels.
     """
     codes = code_names(code_table)
     o = revenue_line.where(in_trailing_months("scompetencia", as_of_month, months))
-    o = lookup(o, "classepedido", codes, "chave", {"nome": "_cp"}, broadcast=True)
-    o = o.withColumn("classe_pedido", F.when(F.col("_hit__cp"), F.col("_cp")).otherwise(key_text("classepedido")))
+    o = with_codes(o, "classepedido", codes, {"nome": "classe_pedido"})
+    o = with_codes(o, "chaverecurso", care_cost, {"codigo": "recurso_codigo", "nome": "recurso_nome"})
+    o = with_codes(o, "chaveplano", care_cost, {"codigo": "plano_codigo", "nome": "plano_nome"})
     people = entity.select("chave", "codigo", "nome", "cnp")
-    o = lookup(o, "pessoapedido", people, "chave", {"codigo": "pessoa_codigo", "nome": "pessoa_nome", "cnp": "_cnp"})
-    o = o.withColumn("tipo_pessoa", rules.party_type("_cnp"))
+    o = lookup(o, "pessoapedido", people, "chave", {"codigo": "pessoa_codigo", "nome": "pessoa_nome", "cnp": "pessoa_cnp"})
+    o = o.withColumn("tipo_pessoa", rules.party_type("pessoa_cnp"))
     o = with_role(o, "dependente", member, {
         "codigo": "dependente_codigo", "nome": "dependente_nome", "cnp": "dependente_cnp",
         "dtnascimento": "dependente_nascimento", "sexo": "dependente_sexo"}, row_key="chavepedido")
-    ctr = contract.select("chavecontrato", "nome")
-    o = lookup(o, "chavecontrato", ctr, "chavecontrato", {"nome": "contratante_nome"})
+    groups = with_codes(contract.select("chavecontrato", "nome", "sgrupocontrato"), "sgrupocontrato", code_table, {"codigo": "_group"})
+    o = lookup(o, "chavecontrato", groups, "chavecontrato", {"nome": "contratante_nome", "_group": "contrato_grupo_codigo"})
     o = with_revenue_segments(o, code_table)
     rounded = {c: round_to_step(c, CENT, 2, 18) for c in REVENUE_AMOUNTS}
     rounded.update({c: round_to_step(c, TENTH, 2, 18) for c in TAX_COLUMNS})
     o = o.withColumn(
         "desconto_cobranca", rules.billing_discount("classepedido", "liquido", "vlrdescontocobranca")
-    ).withColumns(rounded)
+    ).withColumn("vlrdescontocobranca", round_to_step("vlrdescontocobranca", CENT, 2, 18)).withColumns(rounded)
     o = o.withColumn("competencia", month_key("scompetencia")).withColumn(
         "data_emissao", F.to_date("emissaopedido")
     )
-    return o.drop("_cp", "_hit__cp", "_cnp", "_hit_pessoa_codigo", "_hit_dependente", "_hit_contratante_nome")
+    return o.drop("_hit_pessoa_codigo", "_hit_dependente", "_hit_contratante_nome")
 
 
 __all__ = [

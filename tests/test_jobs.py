@@ -8,9 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.jobs import finance
+from tessera.operators.profile import profile_tables
 from tessera.plans import claims
+from tessera.sources.tables import OPERATIONAL_TABLES
 from tessera.plans.claims import claim_surrogate_id
 from tessera.functions import rules
+from tessera.functions.text import tidy_name
 
 
 @pytest.fixture()
@@ -150,6 +153,14 @@ def test_table_profile_counts_rows(spark, small):
     assert rows["grup"].nao_nulos == trip.where(F.col("grup").isNotNull()).count()
 
 
+def test_table_profile_comes_from_the_file_footers(spark, tables):
+    prof = finance.table_profile(spark, tables)
+    plan = prof._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PushedAggregation: [COUNT(*)") == len(OPERATIONAL_TABLES)
+    scanned = profile_tables({name: spark.read.parquet(f"{tables}/{name}.parquet") for name in OPERATIONAL_TABLES})
+    assert sorted(map(tuple, prof.collect())) == sorted(map(tuple, scanned.collect()))
+
+
 def test_segment_variant_is_checked(spark):
     with pytest.raises(ValueError):
         rules.contract_segment("n", "k", "other")
@@ -311,3 +322,53 @@ def test_reserve_of_a_small_triangle(spark):
     got = {r.mes_atendimento: r for r in claims.claim_reserve_estimate(df).collect()}
     assert {m: (r.defasagem, round(r.fator, 9), round(r.reserva, 6)) for m, r in got.items()} == {
         202401: (2, 1.0, 0.0), 202402: (1, 1.2, 60.0), 202403: (0, 1.8, 8.0)}
+
+
+def by_key(spark, tables, name, key="chave"):
+    return {r[key]: r for r in spark.read.parquet(f"{tables}/{name}.parquet").collect()}
+
+
+def test_every_column_of_the_contract_dimension(spark, scratch, tables):
+    names = {k: r.nome for k, r in by_key(spark, tables, "code_table").items()}
+    tidy = {r.nome: r.nome_tidy for r in spark.read.parquet(f"{tables}/contract.parquet").select("nome", tidy_name("nome").alias("nome_tidy")).collect()}
+    suspended = {r.chavecontrato: r for r in finance.contract_latest_suspension(spark, tables).collect()}
+    segments = {r.chavecontrato: r[1] for r in finance.contract_segment(spark, tables).collect()}
+    details = {r.chavecontrato: r[1] for r in finance.contract_segment_detail(spark, tables).collect()}
+
+    def decode(key):
+        return None if key is None else names.get(key, str(key))
+
+    want = set()
+    for c in spark.read.parquet(f"{tables}/contract.parquet").distinct().collect():
+        code = c.codcontrato
+        want.add((
+            c.chavecontrato, code, c.nomecontrato, decode(c.classecontratochave), tidy[c.nome], decode(c.sgrupocontrato),
+            names.get(c.sgrupocontrato) or c.nomecontrato.split("/")[0],
+            suspended[c.chavecontrato].data_suspensao, suspended[c.chavecontrato].motivo_suspensao, decode(c.motcancelamento),
+            c.iniciocontrato.date(), c.fimcontrato and c.fimcontrato.date(), details[c.chavecontrato], segments[c.chavecontrato],
+            "APOSENTADOS/DEMITIDOS" if code and len(code) == 5 and code.startswith("80") else "DIVERSOS"))
+    got = [tuple(r) for r in finance.contract_dimension(spark, tables).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
+def test_decoded_columns_of_the_revenue_fact(spark, scratch, tables):
+    codes, accounts = by_key(spark, tables, "code_table"), by_key(spark, tables, "care_cost")
+    entities, contracts = by_key(spark, tables, "entity"), by_key(spark, tables, "contract", "chavecontrato")
+
+    def of(table, key, column):
+        return None if key is None else table[key][column] if key in table else str(key)
+
+    rows = finance.revenue_fact(spark, tables).collect()
+    assert any(r.chaveplano in accounts for r in rows) and any(r.chaverecurso not in accounts for r in rows)
+    for r in rows:
+        party, contract = entities.get(r.pessoapedido), contracts.get(r.chavecontrato)
+        digits = "".join(filter(str.isdigit, (party and party.cnp) or ""))
+        assert (r.classe_pedido, r.classe_contrato) == (
+            of(codes, r.classepedido, "nome"), codes[r.classecontrato].nome if r.classecontrato in codes else "*")
+        assert (r.recurso_codigo, r.recurso_nome) == (of(accounts, r.chaverecurso, "codigo"), of(accounts, r.chaverecurso, "nome"))
+        assert (r.plano_codigo, r.plano_nome) == (of(accounts, r.chaveplano, "codigo"), of(accounts, r.chaveplano, "nome"))
+        assert (r.pessoa_codigo, r.pessoa_nome, r.pessoa_cnp) == ((party.codigo, party.nome, party.cnp) if party else (None,) * 3)
+        assert r.tipo_pessoa == ("Fisica" if len(digits) == 11 else "Juridica")
+        assert (r.contratante_nome, r.contrato_grupo_codigo) == (
+            (contract.nome, of(codes, contract.sgrupocontrato, "codigo")) if contract else (None, None))
+        assert r.data_emissao == r.emissaopedido.date()

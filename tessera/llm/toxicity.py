@@ -7,8 +7,11 @@ of terms in the text, the product of their vectors. Pairs that are toxic only to
 such as an insult and a group's name, thus count without a weight for every pair.
 
 The model is fitted on a bounded sample of the labelled rows (``SAMPLE_ROWS`` of each
-class, chosen by a hash of the id). Only terms whose share differs clearly between the
-classes enter it, so chance words of mislabelled texts do not. Scoring reads all texts.
+class, chosen by a hash of the id). Terms enter it whose share differs clearly between
+the classes. Terms that are equally common in both may still tell them apart together, so
+pairs of terms are then looked for in the texts that the model does not explain, and it is
+fitted again with those found. Chance words of mislabelled texts stay out. Scoring reads
+all texts.
 """
 
 from __future__ import annotations
@@ -69,6 +72,40 @@ def _telling_terms(texts: list[np.ndarray], toxic: np.ndarray) -> list[int]:
     return found[order[z[order] > 4]].tolist()
 
 
+def _terms_telling_together(texts: list[np.ndarray], errors: np.ndarray, least_share: float = 0.01, block: int = 1000) -> list[int]:
+    """Terms with a partner such that the errors of the texts with both lie over eight standard errors from zero.
+
+    Such a pair is in 64 texts at least. Terms in less than ``least_share`` of the texts
+    are left out. Pairs are summed a block of terms at a time, which bounds memory.
+    """
+    if not texts:
+        return []
+    found, at = np.unique(np.concatenate(texts), return_inverse=True)
+    counts = np.bincount(at, minlength=len(found))
+    common = np.flatnonzero(counts >= max(64, least_share * len(texts)))
+    starts = np.cumsum(counts) - counts
+    holders = np.repeat(np.arange(len(texts)), [len(t) for t in texts])[np.argsort(at, kind="stable")]
+    errors = (errors / np.abs(errors).max()).astype(np.float32)[:, None]
+
+    def columns(first: int) -> np.ndarray:
+        held = np.zeros((len(texts), len(common[first:first + block])), np.float32)
+        for i, term in enumerate(common[first:first + block]):
+            held[holders[starts[term]:starts[term] + counts[term]], i] = 1
+        return held
+
+    telling = np.zeros(len(common), bool)
+    for first in range(0, len(common), block):
+        left = columns(first)
+        for second in range(first, len(common), block):
+            right = left if second == first else columns(second)
+            clear = np.abs((left * errors).T @ right) > 8 * np.sqrt((left * errors ** 2).T @ right) + 1e-6
+            if second == first:
+                np.fill_diagonal(clear, False)
+            telling[first:first + block] |= clear.any(axis=1)
+            telling[second:second + block] |= clear.any(axis=0)
+    return found[common[telling]].tolist()
+
+
 def _sums(values: np.ndarray, at: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The sum of ``values[at]`` over each stretch of ``at``, given where the stretches end."""
     starts = np.concatenate(([0], ends[:-1]))
@@ -79,13 +116,26 @@ def _sums(values: np.ndarray, at: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return out
 
 
-def fit(texts: list[np.ndarray], toxic: np.ndarray, toxic_share: float, steps: int = 300, rate: float = 0.05,
-        decay: float = 1e-3) -> FactorizationMachine:
-    """Fit by gradient steps on the whole sample; classes weigh as in all labelled rows."""
+def fit(texts: list[np.ndarray], toxic: np.ndarray, toxic_share: float, steps: int = 300) -> FactorizationMachine:
+    """Fit on the whole sample; classes weigh as in all labelled rows."""
     if not toxic.any() or toxic.all():
         share = min(max(toxic_share, 1e-6), 1 - 1e-6)
         return FactorizationMachine(bias=float(np.log(share / (1 - share))))
-    chosen = {t: i for i, t in enumerate(_telling_terms(texts, toxic))}
+    weight = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (1 - toxic.mean())) / len(texts)
+    alone = _telling_terms(texts, toxic)
+    model, missed = _fit_terms(texts, toxic, weight, alone, steps)
+    open_cases = np.flatnonzero(np.abs(missed) > 0.1)
+    together = _terms_telling_together([texts[i] for i in open_cases], (weight * missed)[open_cases])
+    if set(together) <= set(alone):
+        return model
+    return _fit_terms(texts, toxic, weight, list(dict.fromkeys(alone + together)), steps)[0]
+
+
+def _fit_terms(
+    texts: list[np.ndarray], toxic: np.ndarray, weight: np.ndarray, entering: list[int], steps: int, rate: float = 0.05, decay: float = 1e-3,
+) -> tuple[FactorizationMachine, np.ndarray]:
+    """The model over the entering terms, by gradient steps, and what its probabilities miss in each text."""
+    chosen = {t: i for i, t in enumerate(entering)}
     # Only the terms that a text has are stored, so their number needs no limit.
     held = [[chosen[t] for t in found.tolist() if t in chosen] for found in texts]
     lengths = np.array([len(found) for found in held])
@@ -100,7 +150,6 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, toxic_share: float, steps: i
     def of_terms(values: np.ndarray) -> np.ndarray:
         return _sums(values, rows, term_ends)
 
-    weight = np.where(toxic, toxic_share / toxic.mean(), (1 - toxic_share) / (1 - toxic.mean())) / len(texts)
     start = np.random.default_rng(0)
     p = [np.zeros(1), np.zeros(len(chosen)), start.normal(0, 0.01, (len(chosen), FACTORS))]
     m, s = [np.zeros_like(a) for a in p], [np.zeros_like(a) for a in p]
@@ -108,7 +157,8 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, toxic_share: float, steps: i
         bias, w, v = p
         sums = of_texts(v)
         margin = bias + of_texts(w) + 0.5 * ((sums ** 2).sum(axis=1) - of_texts((v ** 2).sum(axis=1)))
-        error = weight * (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic)
+        missed = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - toxic
+        error = weight * missed
         shared = of_terms(error)
         slopes = [error.sum(keepdims=True), shared + 1e-5 * w,
                   of_terms(error[:, None] * sums) - shared[:, None] * v + decay * v]
@@ -116,7 +166,7 @@ def fit(texts: list[np.ndarray], toxic: np.ndarray, toxic_share: float, steps: i
             m[i] = 0.9 * m[i] + 0.1 * slope
             s[i] = 0.99 * s[i] + 0.01 * slope ** 2
             p[i] = p[i] - rate * (m[i] / (1 - 0.9 ** step)) / (np.sqrt(s[i] / (1 - 0.99 ** step)) + 1e-8)
-    return FactorizationMachine(chosen, float(p[0][0]), p[1], p[2])
+    return FactorizationMachine(chosen, float(p[0][0]), p[1], p[2]), missed
 
 
 def held_out(key: Column) -> Column:

@@ -87,6 +87,18 @@ def test_pairs_of_terms_are_learned():
     assert model.score([a, b]) > 0.5 > max(model.score([a]), model.score([b]), model.score([]))
 
 
+def test_words_that_tell_only_together_are_learned():
+    # Made-up texts: words 5 and 9 are equally common in both classes; toxic ones have both or none of them.
+    pick = np.random.default_rng(3)
+    has = pick.random((4000, 2)) < 0.5
+    texts = [np.unique(np.concatenate(([t for t, h in zip((5, 9), row) if h], pick.integers(10, 300, 40)))).astype(np.int64) for row in has]
+    toxic = has[:, 0] == has[:, 1]
+    model = toxicity.fit(texts, toxic, toxic.mean())
+    assert {5, 9} <= model.terms.keys() and len(model.terms) < 20
+    a, b = model.terms[5], model.terms[9]
+    assert min(model.score([a, b]), model.score([])) > 0.5 > max(model.score([a]), model.score([b]))
+
+
 def test_toxicity_on_held_out_rows(spark, odd_docs, no_docs):
     # Made-up texts; "grumblewort" stands for an insult.
     rows = [(i, text(30) + (" Grumblewort!" if i % 3 == 0 else "")) for i in range(600)]

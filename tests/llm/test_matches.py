@@ -150,6 +150,14 @@ def test_licence_notices_over_several_lines(spark):
     assert got == [(1, 1, "cc-by"), (2, 1, "mit"), (3, 0, "apache"), (3, 2, "mit"), (3, 4, "gpl"), (4, 0, "apache"), (4, 0, "mit")]
 
 
+def test_two_notices_on_one_line_give_two_rows(spark):
+    # Made-up notices, the second pair behind a long text.
+    both = "Released under the MIT License. Licensed under the Apache License, Version 2.0."
+    docs = spark.createDataFrame([(1, both), (2, f"{text(3000)}. {both}")], "doc_id long, text string")
+    got = sorted((r.doc_id, r.line, r.family) for r in licences.find_licences(docs).collect())
+    assert got == [(1, 0, "apache"), (1, 0, "mit"), (2, 0, "apache"), (2, 0, "mit")]
+
+
 def test_licences_named_without_the_word(spark):
     # Made-up notices and sentences.
     texts = {

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .shared import slices, table
+from .shared import SLICE_BYTES, runs, slices, table
 from .unittable import UnitTable, ids_of_texts
 
 #: How the vocabulary splits a text before merging.
@@ -202,8 +202,9 @@ def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = encoder(ranks_path)
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
+            counts = batch.column(1).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            for start, stop in runs(counts, SLICE_BYTES):
+                part = batch.slice(start, stop - start)
                 yield pa.RecordBatch.from_arrays([*part.columns, bpe.decode_all(part.column(1))], names=["doc_id", "ids", "decoded"])
 
     rows = tokens.select("doc_id", "ids")

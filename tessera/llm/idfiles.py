@@ -107,6 +107,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        normalizer = self._tokenizer.normalizer
+        self._lowers = normalizer is not None and normalizer.normalize_str("Aa") == "aa"
         model = self._tokenizer.model
         self._letters = lru_cache(maxsize=400_000)(lambda word: [token.id for token in model.tokenize(word)])
         self._sign = lru_cache(maxsize=256)(self._whole)
@@ -116,9 +118,9 @@ class WordEncoder:
         ids: list[int] = []
         ends = [0]
         for word in words:
-            # Lower-case letters pass the tokenizer's own normalising and splitting unchanged,
-            # and one sign behind them is a word of its own.
-            plain = word.lower() if word.isascii() else ""
+            # ASCII letters pass the tokenizer's own normalising and splitting unchanged, but for
+            # their case, and one sign behind them is a word of its own.
+            plain = "" if not word.isascii() else word.lower() if self._lowers else word
             if plain.isalpha():
                 ids += self._letters(plain)
             elif plain[:-1].isalpha():

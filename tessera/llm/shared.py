@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from .. import storage
 from ..sources.tables import table_location
 
+#: Texts are turned into Python values in slices of at most this size; a longer text comes alone.
+SLICE_BYTES = 1_000_000
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_location(tables_dir, name))
@@ -44,20 +47,30 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def slices(column, max_rows: int = 256, max_bytes: int | None = None) -> Iterator[tuple[int, list]]:
-    """(first row, Python values) of an Arrow column, a few rows at a time to bound memory.
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
 
-    With ``max_bytes``, texts longer than that come alone and others in slices of at most that size.
-    """
+
+def runs(sizes, max_size: int, max_rows: int = 256) -> Iterator[tuple[int, int]]:
+    """(first row, row after the last) of consecutive runs of at most ``max_size`` in all; a larger row comes alone."""
     import numpy as np
-    import pyarrow.compute as pc
 
-    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), dtype=np.int64) if max_bytes else None
+    ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
-    while start < len(column):
-        stop = min(start + max_rows, len(column))
-        if max_bytes:
-            before = ends[start - 1] if start else 0
-            stop = min(stop, max(start + 1, int(np.searchsorted(ends, before + max_bytes, "right"))))
-        yield start, column.slice(start, stop - start).to_pylist()
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        stop = min(start + max_rows, max(start + 1, int(np.searchsorted(ends, before + max_size, "right"))))
+        yield start, stop
         start = stop
+
+
+def slices(column, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, list]]:
+    """(first row, Python values) of an Arrow column of texts, a few at a time to bound memory."""
+    import pyarrow.compute as pc
+
+    for start, stop in runs(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False), max_bytes):
+        yield start, column.slice(start, stop - start).to_pylist()

@@ -3,6 +3,8 @@
 Tokenizers never merge across a gap between words, so a word has the same ids wherever
 it stands and is encoded once. The table keeps the units met first, up to a limit; later
 ones are encoded for the call and forgotten, so memory is bounded and no text is skipped.
+Text without spaces makes long units that seldom come again: when the characters and ids
+of all units reach a limit of their own, the table starts afresh.
 """
 
 from __future__ import annotations
@@ -28,16 +30,23 @@ class _Rows(dict):
 class UnitTable:
     """``encode`` gives the ids of many units one after another, and the number of ids of each."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 600_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 600_000,
+                 max_size: int = 12_000_000) -> None:
         self._encode = encode
         self._limit = limit
+        self._max_size = max_size
+        self._clear()
+
+    def _clear(self) -> None:
         self._rows = _Rows()
+        self._chars = 0
         self._ends = np.zeros(1, np.int64)  # of each row's ids in the pool, after a leading 0
         self._ids = np.empty(0, np.int32)
 
     def _append_new(self) -> None:
         done = len(self._rows) - len(self._rows.new)
         added, counts = self._encode(self._rows.new)
+        self._chars += sum(map(len, self._rows.new))
         used = self._ends[done]
         ends = used + np.cumsum(counts, dtype=np.int64)
         self._rows.new = []
@@ -57,8 +66,10 @@ class UnitTable:
         counts = self._ends[rows + 1] - first
         at = np.repeat(first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
         ids = self._ids[at]
+        if self._chars + self._ends[len(self._rows)] > self._max_size:
+            self._clear()
         while len(self._rows) > self._limit:
-            self._rows.popitem()
+            self._chars -= len(self._rows.popitem()[0])
         return ids, counts
 
 

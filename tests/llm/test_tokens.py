@@ -9,7 +9,8 @@ import zlib
 import numpy as np
 import pyarrow as pa
 from tessera.llm import bytebpe, idfiles
-from tessera.llm.shared import work_dir
+from tessera.llm.shared import slices, work_dir
+from tessera.llm.unittable import UnitTable
 
 PIECES = [*"aab  \n\t\r!'sSt1 9é\x1c \u3000ß漢.,#", "the", "ing", "  ", "aaaa"]
 
@@ -46,6 +47,39 @@ def test_word_encoder_equals_the_library(tokenizer_dir):
         library.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def test_cased_vocabularies_keep_their_case(tmp_path):
+    from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
+
+    # A made-up vocabulary in which case matters.
+    vocabulary = {token: i for i, token in enumerate(["?", "a", "A", "b", "ab", "Ab", "."])}
+    for normalizer in (None, normalizers.Lowercase()):
+        library = Tokenizer(models.BPE(vocab=vocabulary, merges=[("a", "b"), ("A", "b")], unk_token="?"))
+        library.pre_tokenizer = pre_tokenizers.BertPreTokenizer()
+        if normalizer:
+            library.normalizer = normalizer
+        path = str(tmp_path / f"{normalizer is None}.json")
+        library.save(path)
+        texts = ["Ab ab", "AAb. aB", "B", "éAb A."]
+        assert split(*idfiles.WordEncoder(path).encode(texts)) == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_long_units_do_not_fill_memory():
+    table = UnitTable(lambda units: (np.array([ord(c) for u in units for c in u], np.int32), np.array([len(u) for u in units])), limit=100, max_size=5000)
+    pick = random.Random(2)
+    for _ in range(300):
+        units = ["".join(pick.choices("abc漢", k=pick.choice((2, 3, 400)))) for _ in range(9)]
+        ids, counts = table.ids(units)
+        assert "".join(map(chr, ids)) == "".join(units) and counts.tolist() == [len(u) for u in units]
+        assert len(table._rows) <= 100 and 2 * sum(map(len, table._rows)) <= 5000
+
+
+def test_slices_are_bounded_by_size():
+    texts = ["x" * n for n in (5, 5, 30, 1, 9, 0)] + [None] * 300
+    got = list(slices(pa.array(texts), max_bytes=10))
+    assert [t for _, part in got for t in part] == texts
+    assert [start for start, _ in got] == [0, 2, 3, 259]
+
+
 def test_id_file_gives_back_any_range():
     ids = np.random.default_rng(0).integers(0, 2**32, 3 * idfiles.CHUNK_IDS + 17).astype("<u4")
     out = io.BytesIO()

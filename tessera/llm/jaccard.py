@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from .shared import materialize, slices, table
+from .shared import free_name, materialize, slices, table
 
 NGRAM = 5
 #: Similarity 4/5, as whole numbers so that the comparison is exact.
@@ -275,11 +275,12 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     Each row is judged by its own text, so different texts under one doc_id all stay. A
     row without a doc_id stays only if no near copy has one.
     """
-    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col("_row").alias("row"))
+    number = free_name(docs, "_row")
+    rows = materialize(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.col(number).alias("row"))
     found = near_duplicates(rows.select(own.alias("doc_id"), "text")).where(F.col("n_links") > 0)
-    others = found.where(F.col("doc_id.row") != F.col("class_id.row")).select(F.col("doc_id.row").alias("_row"))
-    return rows.join(others.hint("merge"), "_row", "left_anti").select(*docs.columns)
+    others = found.where(F.col("doc_id.row") != F.col("class_id.row")).select(F.col("doc_id.row").alias(number))
+    return rows.join(others.hint("merge"), number, "left_anti").select(*docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,9 @@
 Patterns find candidates. A credential in use sits in the files of its owner; one from a
 tutorial turns up everywhere. So every candidate's value is hashed, and over the whole
 corpus the distinct repositories and owners of each hash are counted. Values with few
-owners look live, the rest are examples.
+owners look live, the rest are examples. Plain words ("the secret: practice") and the
+digests of commits and files are rare too, so neither of them counts as live: an assigned
+value needs a digit, and a hex number must not be introduced as a digest.
 
 Assignments, access keys and long hex numbers are always reported. Tokens with a
 provider's prefix and private key blocks are reported only where they look live.
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .shared import materialize, slices, table
+from .shared import free_name, materialize, slices, table
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
@@ -32,6 +34,11 @@ KEY_BLOCK = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:[^-]|-(?!----BEGIN
 #: What every candidate contains; texts without it need no closer look.
 TRACES = r"(?i)passw|secret|token|api_?key|AKIA|[0-9a-f]{24}|gh[oprsu]_|github_pat_|glpat-|sk_live_|xox[abprs]-|AIza|PRIVATE KEY"
 
+#: What stands right before a hex number that names content, such as a commit or a file.
+DIGEST_OF = re.compile(
+    r"(?:\b|_)(?:commit|revision|rev|merge|tree|blob|sha-?\d*|md5|hash|digest|checksum|etag|integrity)s?[^\w\n]{0,4}$", re.IGNORECASE | re.ASCII)
+DIGEST_OF_CHARS = 24
+
 #: In the order in which spans with one start are listed; the first three are always reported.
 KINDS = ("assign", "access", "hex", "prefixed", "key_block")
 BASE_KINDS = 3
@@ -41,22 +48,23 @@ MIN_ASSIGNED = 6
 WIDELY_COPIED = 4
 
 MASK = "[SECRET]"
-SPANS = "array<struct<start:bigint,kind:int,end:bigint,value:string>>"
+SPANS = "array<struct<start:bigint,kind:int,end:bigint,value:string,credible:boolean>>"
 
 
 def find_spans(text: str) -> list[dict]:
-    """Every candidate as start, kind number, end and a digest of its value."""
-    found = [(m.start(), 0, m.end(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
+    """Every candidate as start, kind number, end, a digest of its value, and whether that can be a credential."""
+    found = [(m.start(), 0, m.end(), m[2], any(map(str.isdigit, m[2]))) for m in ASSIGN.finditer(text) if len(m[2]) >= MIN_ASSIGNED]
     for kind, pattern in enumerate((ACCESS, HEX, PREFIXED, KEY_BLOCK), start=1):
-        found += [(m.start(), kind, m.end(), m[0]) for m in pattern.finditer(text)]
-    return [{"start": start, "kind": kind, "end": end, "value": hashlib.sha256(value.encode()).hexdigest()}
-            for start, kind, end, value in sorted(found)]
+        found += [(m.start(), kind, m.end(), m[0], kind != 2 or not DIGEST_OF.search(text[max(0, m.start() - DIGEST_OF_CHARS):m.start()]))
+                  for m in pattern.finditer(text)]
+    return [{"start": start, "kind": kind, "end": end, "value": hashlib.sha256(value.encode()).hexdigest(), "credible": credible}
+            for start, kind, end, value, credible in sorted(found)]
 
 
 def candidates(docs: DataFrame, columns: dict[str, Column], text: str = "text") -> DataFrame:
     """``columns`` of every row of ``docs`` and its candidates as ``found``; written once to shared storage."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("value", pa.string())]))
+        kind = pa.list_(pa.struct([("start", pa.int64()), ("kind", pa.int32()), ("end", pa.int64()), ("value", pa.string()), ("credible", pa.bool_())]))
         for batch in batches:
             last = batch.num_columns - 1
             found = [find_spans(value or "") for _, texts in slices(batch.column(last)) for value in texts]
@@ -85,7 +93,7 @@ def judged_spans(found: DataFrame, key: str) -> DataFrame:
     copied = copied_values(found).withColumn("copied", F.lit(True))
     return (
         found.select(key, F.explode("found").alias("s")).select(key, "s.*").join(copied, "value", "left")
-        .groupBy(key).agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", F.col("copied").isNull().alias("live")))).alias("spans"))
+        .groupBy(key).agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", (F.col("copied").isNull() & F.col("credible")).alias("live")))).alias("spans"))
     )
 
 
@@ -124,6 +132,7 @@ def mask_live(docs: DataFrame, text: str = "text", owner: str = "source", reposi
     need no key, and repeated rows are masked alike. Texts without a trace of a secret
     are passed through and take no part in the join.
     """
+    key, places = free_name(docs, "_digest"), free_name(docs, "_spans")
     digest = F.sha2(F.col(text), 256)
     traces = F.coalesce(F.col(text).rlike(TRACES), F.lit(False))
     suspects = docs.where(traces)
@@ -133,8 +142,8 @@ def mask_live(docs: DataFrame, text: str = "text", owner: str = "source", reposi
     one = found.groupBy("digest").agg(F.first("found").alias("found"))
     copied = copied_values(found).withColumn("copied", F.lit(True))
     live = (
-        one.select("digest", F.explode("found").alias("s")).select("digest", "s.*").join(copied, "value", "left_anti")
-        .groupBy("digest").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_spans"))
+        one.select(F.col("digest").alias(key), F.explode("found").alias("s")).select(key, "s.*").where("credible")
+        .join(copied, "value", "left_anti").groupBy(key).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(places))
     )
     live = materialize(live, "live-secrets")
 
@@ -144,11 +153,11 @@ def mask_live(docs: DataFrame, text: str = "text", owner: str = "source", reposi
         return F.when((F.size(done) > 0) & (s["start"] < F.get(done, F.size(done) - 1)["end"]),
                       F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(joined))).otherwise(F.concat(done, F.array(s)))
 
-    merged = F.aggregate("_spans", F.array().cast("array<struct<start:bigint,end:bigint>>"), merge)
+    merged = F.aggregate(places, F.array().cast("array<struct<start:bigint,end:bigint>>"), merge)
     masked = F.aggregate(F.reverse(merged), F.col(text), lambda t, s: F.concat(
         F.substring(t, F.lit(1), s["start"].cast("int")), F.lit(MASK), F.substring(t, s["end"].cast("int") + 1, F.length(t))))
-    masked_docs = suspects.withColumn("_digest", digest).join(live.withColumnRenamed("digest", "_digest"), "_digest", "left").withColumn(
-        text, F.when(F.col("_spans").isNotNull(), masked).otherwise(F.col(text))).select(*docs.columns)
+    masked_docs = suspects.withColumn(key, digest).join(live, key, "left").withColumn(
+        text, F.when(F.col(places).isNotNull(), masked).otherwise(F.col(text))).select(*docs.columns)
     return docs.where(~traces).unionByName(masked_docs)
 
 

@@ -76,6 +76,37 @@ def test_benchmark_items_with_edits_are_found(spark, odd_docs, no_docs):
     assert decontaminate.find_leaks(no_docs, items).count() == 0 and decontaminate.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_short_items_are_no_evidence(spark):
+    # Made-up items and texts.
+    docs = spark.createDataFrame(
+        [(1, "My eyes hurt in 1942 for a day"), (2, "They sell redwood chairs."), (3, "We saw RED wood\nchair, once"), (4, "今天我们去公园散步看花吃饭")],
+        "doc_id long, text string")
+    items = spark.createDataFrame(
+        [(1, "yes"), (2, "A"), (3, " 42 "), (4, None), (5, "red wood chair"), (6, "我们去公园散步看花吃饭"), (7, "今天我们去公园散步看花吃"), (8, "a" + " " * 20), (9, "ell redwood ch")],
+        "item_id long, text string")
+    assert sorted(tuple(r) for r in decontaminate.find_leaks(docs, items).collect()) == [(3, 5, 0), (4, 7, 0)]
+    assert sorted(r.item_id for r in decontaminate.too_short(items).collect()) == [1, 2, 3, 4, 6, 8]
+    assert sorted(r.doc_id for r in decontaminate.drop_leaks(docs, items).collect()) == [1, 2]
+
+
+def test_search_equals_brute_force():
+    # Items cut out of made-up texts, then edited at random: found exactly where the distance is within the budget.
+    texts = [text(40) for _ in range(30)]
+    items = {}
+    for i in range(120):
+        source = PICK.choice(texts)
+        start = PICK.randrange(len(source) - 90)
+        item = list(source[start:start + PICK.randint(24, 90)])
+        for _ in range(PICK.randrange(9)):
+            item[PICK.randrange(len(item))] = PICK.choice(["", "x", "yz"])
+        items[i] = "".join(item).strip()
+    finder = decontaminate.Finder(items)
+    for t in texts:
+        want = {(i, d) for i, item in items.items()
+                if (d := edit_distance_inside(decontaminate.normal(item), t)) <= decontaminate.Pattern(decontaminate.normal(item)).budget}
+        assert set(finder.leaks(t)) == want
+
+
 def test_pairs_of_terms_are_learned():
     # Toxic only if both words are there: no sum of single weights with this bias tells them apart as well.
     pick = np.random.default_rng(2)
@@ -191,6 +222,11 @@ def test_every_telling_term_enters_the_model():
     assert all(model.score([row]) > model.score([]) for row in model.terms.values())
 
 
+def test_near_copies_keep_columns_with_clashing_names(spark):
+    docs = spark.createDataFrame([(1, "a b c d e f", "x"), (2, "a b c d e f", "y")], "doc_id long, text string, _row string")
+    assert [tuple(r) for r in jaccard.one_of_each(docs).collect()] == [(1, "a b c d e f", "x")]
+
+
 def test_near_copies_are_removed_row_by_row(spark):
     x, y, z = text(60), text(60), text(60)
     docs = spark.createDataFrame([(3, x), (5, x), (5, y), (None, z), (None, z), (None, y)], "doc_id long, text string")

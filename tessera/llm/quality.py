@@ -156,17 +156,22 @@ def quality_report(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
             F.size(x).alias("n_lines"), (F.size(x) - F.size(F.array_distinct(x))).alias("n_dup_lines"),
         )).alias("l"),
         COUNTS["n_symbols"](t).alias("n_symbols"),
-        COUNTS["n_capitals"](t).alias("n_capitals"),
+        t.alias("text"),
     )
-    flat = counted.select("doc_id", "w.*", "l.*", "n_symbols", "n_capitals")
+    flat = counted.select("doc_id", "w.*", "l.*", "n_symbols", "text")
     more = cascade_order(docs, text, MORE_RULES)
+
+    def count(name: str) -> Column:
+        """A count of the report, or one taken from the text only where the rules before it pass."""
+        return F.col(name) if name in flat.columns else COUNTS[name](F.col("text"))
+
     base_failed = rejected(BASE_RULES, F.col)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     return flat.select(
         "doc_id",
         *[F.col(c).cast("long").alias(c) for c in counts],
         base_failed.alias("base_failed"),
-        (~base_failed & ~rejected(more, F.col)).alias("kept"),
+        (~base_failed & ~rejected(more, count)).alias("kept"),
     )
 
 

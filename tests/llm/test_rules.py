@@ -1,6 +1,9 @@
 """Quality rules, URL rules and secrets against plain versions."""
 
+import hashlib
+import random
 import re
+import string
 from collections import Counter
 
 from tessera.llm import quality, secrets, urls
@@ -25,6 +28,7 @@ def test_quality_counts_and_verdict(spark, odd_docs, no_docs):
     got = sorted((r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in rows)
     assert got == sorted(counts(r.text) for r in docs.collect())
     assert {r.doc_id for r in rows if r.kept} == {5, 10}
+    assert {r.doc_id for r in rows if not r.base_failed} == {5, 10, 13}
     assert {r.doc_id for r in quality.keep_good(docs).collect()} == {5, 10}
     assert quality.quality_report(no_docs).count() == 0 and quality.keep_good(no_docs).count() == 0
 
@@ -75,3 +79,71 @@ def test_key_blocks_with_header_lines(spark):
     spans = {r.doc_id: r.live_spans for r in secrets.secret_report(docs).collect()}
     assert spans == {1: f"key_block:2:{2 + len(key)}", 2: f"key_block:{len(cut)}:{len(cut + key)}"}
     assert {r.doc_id: r.text for r in secrets.mask_live(docs).collect()} == {1: "a [SECRET] b", 2: f"{cut}[SECRET]"}
+
+
+def test_plain_words_and_digests_are_no_live_secrets(spark):
+    # Made-up sentences and numbers; only the last two hold something like a credential.
+    number = "9f" * 20
+    texts = ["The secret: practice every day.", f"Fixed in commit {number}.", f"sha256: {number}", f"Merge {number} into main", 'token = getToken()',
+             f"see https://git.example.org/x/commit/{number}", f"key {number} end", "password: hunter2024 ok"]
+    docs = spark.createDataFrame([(i, t, "s", "x", "y", "z") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, source string, _digest string, _spans string, digest string")
+    masked = {r.doc_id: r for r in secrets.mask_live(docs).collect()}
+    assert [masked[i].text for i in range(8)] == [*texts[:6], "key [SECRET] end", "[SECRET] ok"]
+    assert {(r._digest, r._spans, r.digest) for r in masked.values()} == {("x", "y", "z")}
+
+
+def test_base_spans_equal_a_scan_by_hand(spark):
+    # Made-up pieces of code and of credentials, strung together at random.
+    pick = random.Random(6)
+    parts = ["password", "Api_Key", "token", '"', "'", " ", " ", ":", "=", "=", "ab", "é", "\n", "AKIA" + "Q7" * 8, "AKIA" + "Q" * 15, "0f" * 12, "c" * 23, "x-1", "SECRET"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 40))) for _ in range(400)]
+
+    def run_of(text, at, letters):
+        end = at
+        while end < len(text) and text[end] in letters:
+            end += 1
+        return end
+
+    def skip(text, at, letters, most):
+        return next((at + n for n in range(most) if text[at + n:at + n + 1] not in letters or at + n >= len(text)), at + most)
+
+    upper, digits = string.ascii_uppercase, string.digits
+    value = string.ascii_letters + digits + "+/_.=-"
+
+    def assigned(text, at):
+        name = next((n for n in ("password", "passwd", "secret", "token", "api_key", "apikey") if text[at:at + len(n)].lower() == n), None)
+        if name is None:
+            return None
+        at = skip(text, at + len(name), "\"'", 1)
+        at = skip(text, at, " ", len(text))
+        if text[at:at + 1] not in (":", "="):
+            return None
+        at = skip(text, skip(text, at + 1, " ", len(text)), "\"'", 1)
+        end = run_of(text, at, value)
+        return (end, end - at >= 6) if end > at else None
+
+    def access(text, at):
+        end = run_of(text, at + 4, upper + digits)
+        return (end, end - at >= 20) if text.startswith("AKIA", at) and end > at + 4 else None
+
+    def number(text, at):
+        end = run_of(text, at, digits + "abcdef")
+        return (end, end - at >= 24) if end > at else None
+
+    def listed(text):
+        found = []
+        for order, (kind, match) in enumerate((("assign", assigned), ("access", access), ("hex", number))):
+            at = 0
+            while at < len(text):
+                hit = match(text, at)
+                if hit and hit[1]:
+                    found.append((at, order, f"{kind}:{at}:{hit[0]}"))
+                at = hit[0] if hit else at + 1
+        return ",".join(name for _, _, name in sorted(found))
+
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r.doc_id: r.base_sha256 for r in secrets.secret_report(docs).collect()}
+    want = {i: listed(t) for i, t in enumerate(texts)}
+    assert sum(map(bool, want.values())) > 100
+    assert got == {i: hashlib.sha256(spans.encode()).hexdigest() for i, spans in want.items()}

@@ -43,6 +43,14 @@ UNKNOWN_CODE = "-1"
 UNKNOWN_DATE = dt.date(1900, 1, 1)
 
 
+def growing(table: DataFrame) -> DataFrame:
+    """A join side that grows with the members: sorted and merged, never copied whole to the driver and every executor.
+
+    The planner judges size by compressed files, which hold many times their bytes in rows.
+    """
+    return table.hint("merge")
+
+
 # --- enrolment months ------------------------------------------------------------------
 
 
@@ -127,7 +135,7 @@ def _eligible_member_months(
         "inicio_comp",
         "fim_comp",
     )
-    joined = e.join(m, "chavebeneficiarioplanosaude", "inner")
+    joined = e.join(growing(m), "chavebeneficiarioplanosaude", "inner")
     months = enrolment_months(joined, first_month, last_month)
     age = age_years("dtnascimento", last_day_of_month("compreferencia"))
     company_ok = ~F.col("tipo_empresa").isin(*rules.SCREENING_EXCLUDED_COMPANY_TYPES)
@@ -173,7 +181,7 @@ def cohort_snapshot(
         F.col("chave").alias("chavebeneficiarioplanosaude"),
         *SNAPSHOT_MEMBER_COLUMNS, "cnp", "grupo_contrato_codigo",
     )
-    rows = keys.join(attrs, "chavebeneficiarioplanosaude")
+    rows = keys.join(growing(attrs), "chavebeneficiarioplanosaude")
     return rows.select(
         "chavebeneficiarioplanosaude",
         "codigo",
@@ -276,7 +284,7 @@ def _registry_status_rows(registry: DataFrame) -> DataFrame:
     """
     top = registry.groupBy("codigo_paciente").agg(F.max("benf_carteirinha").alias("_max_card"))
     return (
-        registry.join(top, "codigo_paciente")
+        registry.join(growing(top), "codigo_paciente")
         .where(F.col("benf_carteirinha") == F.col("_max_card"))
         .select(clean_tax_id("benf_cpf").alias("cpf"), F.col("benf_status").alias("benf_status"))
         .where(F.col("cpf").isNotNull())
@@ -314,8 +322,8 @@ def cohort_care_team(history: DataFrame, registry: DataFrame) -> DataFrame:
     # Both sides are reduced to distinct values first: the pairs they form per tax id
     # are then exactly the distinct output rows, never repeated copies.
     status = _registry_status_rows(registry).distinct()
-    team = reg.join(status, "cpf", "left").withColumnRenamed("cpf", "_person")
-    matched = cohort.join(team, "_person", "left")
+    team = reg.join(growing(status), "cpf", "left").withColumnRenamed("cpf", "_person")
+    matched = cohort.join(growing(team), "_person", "left")
     return matched.select(
         "chavebeneficiarioplanosaude",
         "carteirinha",
@@ -347,39 +355,24 @@ def exam_extract(exam_claim: DataFrame) -> DataFrame:
 # --- status ---------------------------------------------------------------------------------
 
 
-def _exam_gaps_by_month(
-    exam_claim: DataFrame, first_month: int, last_month: int
-) -> DataFrame:
-    """Per (tax id, cohort month): the smallest exam gap, and the smallest gap >= 1.
+def _exam_months(exam_claim: DataFrame, first_month: int, last_month: int) -> DataFrame:
+    """Per tax id (``_person``): the months with an exam that some cohort month of the range looks back to.
 
-    Exams are reduced to distinct (tax id, performed month); each then covers the
-    31 cohort months 0..30 after it. The result has one row per (tax id, month), so
-    the cohort join below is many-to-one whatever the exam history length.
+    One row per tax id with at most one entry a month of the range and the 30 months before
+    it, so the cohort join is many-to-one and as small as the persons with exams.
     """
     lo_idx = (first_month // 100) * 12 + first_month % 100 - 1
     hi_idx = (last_month // 100) * 12 + last_month % 100 - 1
-    exams = (
+    return (
         exam_claim.where(F.col("data_realizacao").isNotNull())
         .select(
-            strip_chars("cpf_beneficiario", ".-").alias("cpf"),
+            strip_chars("cpf_beneficiario", ".-").alias("_person"),
             month_index_of_date("data_realizacao").alias("exam_idx"),
         )
-        .where(F.col("cpf").isNotNull())
+        .where(F.col("_person").isNotNull())
         .where(F.col("exam_idx").between(lo_idx - rules.OVERDUE_MAX_GAP, hi_idx))
-        .distinct()
-    )
-    covered = exams.select(
-        "cpf",
-        F.explode(F.sequence(F.lit(0), F.lit(rules.OVERDUE_MAX_GAP))).alias("gap"),
-        "exam_idx",
-    ).withColumn("month_idx", F.col("exam_idx") + F.col("gap"))
-    return (
-        covered.where(F.col("month_idx").between(lo_idx, hi_idx))
-        .groupBy("cpf", "month_idx")
-        .agg(
-            F.min("gap").alias("gap_from_0"),
-            F.min(F.when(F.col("gap") >= 1, F.col("gap"))).alias("gap_from_1"),
-        )
+        .groupBy("_person")
+        .agg(F.collect_set("exam_idx").alias("exam_months"))
     )
 
 
@@ -414,14 +407,16 @@ def screening_status(
             cohort.groupBy("carteirinha")
             .agg(F.max((F.col("compreferencia") != as_of_month).cast("int")).alias("_other"))
         )
-        with_lo = cohort.join(other_month, "carteirinha").withColumn(
+        with_lo = cohort.join(growing(other_month), "carteirinha").withColumn(
             "lo", F.when(F.col("_other") == 1, F.lit(0)).otherwise(F.lit(1))
         )
-    gaps = _exam_gaps_by_month(exam_claim, first_month, last_month)
-    joined = with_lo.withColumn("month_idx", month_index("compreferencia")).join(
-        gaps, ["cpf", "month_idx"], "left"
+    exams = _exam_months(exam_claim, first_month, last_month)
+    joined = with_lo.withColumns({"month_idx": month_index("compreferencia"), "_person": _person_id()}).join(
+        growing(exams), "_person", "left"
     )
-    gap = F.when(F.col("lo") == 0, F.col("gap_from_0")).otherwise(F.col("gap_from_1"))
+    month = F.col("month_idx")
+    gap = month - F.array_max(F.filter(
+        "exam_months", lambda exam: exam.between(month - rules.OVERDUE_MAX_GAP, month - F.col("lo"))))
     nearest = joined.groupBy("chavebeneficiarioplanosaude", "carteirinha", "compreferencia").agg(
         F.min(gap).alias("gap")
     )
@@ -502,7 +497,7 @@ def coverage_by_clinic(status: DataFrame, care_team: DataFrame) -> DataFrame:
     clinics = care_team.select(
         "chavebeneficiarioplanosaude", "carteirinha", "compreferencia", "ds_multi_empresa"
     ).distinct()
-    j = status.join(clinics, ["chavebeneficiarioplanosaude", "carteirinha", "compreferencia"])
+    j = status.join(growing(clinics), ["chavebeneficiarioplanosaude", "carteirinha", "compreferencia"])
     agg = j.groupBy("ds_multi_empresa", "compreferencia").agg(
         F.count(F.lit(1)).alias("members"),
         F.sum("em_dia").cast("bigint").alias("em_dia"),

@@ -59,3 +59,7 @@ def test_no_python_rows_and_no_pairwise_joins(spark, data_root, name):
     plan = plan_of(job(name)(spark, f"{data_root}/sf0.001"))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in plan, bad
+
+
+def test_clinic_coverage_copies_no_members_to_the_driver(spark, data_root):
+    assert "Broadcast" not in plan_of(screening.screening_coverage_by_clinic(spark, f"{data_root}/sf0.001"))

@@ -543,7 +543,7 @@ def screening_recall_list(
         .groupBy(strip_chars("cpf_beneficiario", ".-").alias("_person"))
         .agg(F.max("data_realizacao").alias("ultimo_exame"))
     )
-    women = due.join(contacts, key).withColumn("_person", _person_id()).join(last_exams, "_person", "left")
-    return women.join(teams, key).select(
+    women = due.join(growing(contacts), key).withColumn("_person", _person_id()).join(growing(last_exams), "_person", "left")
+    return women.join(growing(teams), key).select(
         key, "ds_multi_empresa", "medico_familia", "nome", "celular", "telefone", "email", "situacao", "ultimo_exame"
     )

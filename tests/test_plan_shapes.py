@@ -63,3 +63,7 @@ def test_no_python_rows_and_no_pairwise_joins(spark, data_root, name):
 
 def test_clinic_coverage_copies_no_members_to_the_driver(spark, data_root):
     assert "Broadcast" not in plan_of(screening.screening_coverage_by_clinic(spark, f"{data_root}/sf0.001"))
+
+
+def test_recall_list_copies_no_members_to_the_driver(spark, data_root):
+    assert "Broadcast" not in plan_of(screening.screening_recall_list(spark, f"{data_root}/sf0.001"))

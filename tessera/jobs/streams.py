@@ -19,13 +19,15 @@ from ..streaming import rides as ride_stream
 from ..streaming import screening as screening_stream
 from ..streaming.upsert import run_to_completion
 
-FILES_PER_TRIGGER = 1
+#: A micro-batch takes new files up to about this size. Its fixed cost (state commits, a folder
+#: of changes) is then paid once for much data, not once for each small file.
+BATCH_BYTES = 1 << 30
 
 
-def read_stream(spark: SparkSession, path: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+def read_stream(spark: SparkSession, path: str) -> DataFrame:
     """A file stream over a Parquet path with the schema of what is there now."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     if is_file(spark, path):
         # A single-file table: watch its folder for that file name only.
         folder, name = path.rstrip("/").rsplit("/", 1)

@@ -15,6 +15,11 @@ from tessera.sources import versions
 from tessera.streaming import upsert
 
 
+@pytest.fixture(autouse=True)
+def a_batch_for_each_file(monkeypatch):
+    monkeypatch.setattr(streams, "BATCH_BYTES", 1)
+
+
 def _split(spark, tables, table, folder, parts=4):
     """Write the table as two batches of several files each (rows at random, seed fixed)."""
     df = spark.read.parquet(f"{tables}/{table}.parquet")

@@ -7,7 +7,8 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.jobs import finance
+from tessera import storage
+from tessera.jobs import finance, streams
 from tessera.operators.profile import profile_tables
 from tessera.plans import claims
 from tessera.sources.tables import OPERATIONAL_TABLES
@@ -372,3 +373,10 @@ def test_decoded_columns_of_the_revenue_fact(spark, scratch, tables):
         assert (r.contratante_nome, r.contrato_grupo_codigo) == (
             (contract.nome, of(codes, contract.sgrupocontrato, "codigo")) if contract else (None, None))
         assert r.data_emissao == r.emissaopedido.date()
+
+
+def test_small_claim_files_share_a_batch(spark, scratch, small):
+    src = f"{scratch}/claims"
+    spark.read.parquet(f"{small}/claim_line.parquet").repartition(9).write.parquet(src)
+    assert streams.maintain_claim_cost(spark, src, f"{scratch}/costs").count() > 0
+    assert storage.child_names(spark, f"{scratch}/costs/checkpoint/commits") == ["0"]

@@ -25,6 +25,7 @@ from .. import storage
 from ..functions import rules
 from ..functions.dates import month_index, month_index_of_date
 from ..functions.text import strip_chars
+from ..plans.screening import growing
 from ..sources.versions import VERSION, is_published, read_changes, read_table, write_version
 from .upsert import upsert
 
@@ -51,7 +52,7 @@ def cohort_with_lower_bound(history: DataFrame, as_of_month: int) -> DataFrame:
     other = cohort.groupBy("carteirinha").agg(
         F.max((F.col("compreferencia") != as_of_month).cast("int")).alias("_other")
     )
-    return cohort.join(other, "carteirinha").select(
+    return cohort.join(growing(other), "carteirinha").select(
         "chavebeneficiarioplanosaude", "carteirinha", "cpf", "compreferencia",
         F.when(F.col("_other") == 1, F.lit(0)).otherwise(F.lit(1)).alias("lo"),
         month_index("compreferencia").alias("month_idx"),
@@ -76,7 +77,7 @@ def candidate_gaps(cohort: DataFrame, exams: DataFrame) -> DataFrame:
     """Smallest qualifying gap per cohort row from the given exams."""
     gap = F.col("month_idx") - F.col("exam_idx")
     return (
-        cohort.join(exams.select("cpf", "exam_idx"), "cpf").withColumn("gap", gap.cast("int"))
+        cohort.join(growing(exams.select("cpf", "exam_idx")), "cpf").withColumn("gap", gap.cast("int"))
         .where(F.col("gap").between(F.col("lo"), F.lit(rules.OVERDUE_MAX_GAP)))
         .groupBy(*COHORT_ROW).agg(F.min("gap").alias("gap"))
     )
@@ -135,7 +136,8 @@ def start(exam_stream: DataFrame, work_dir: str, trigger_available_now: bool = T
 def read_status(spark: SparkSession, work_dir: str) -> DataFrame:
     """The published status columns of the stored cohort."""
     cohort = read_table(spark, f"{work_dir}/cohort")
-    nearest = cohort.join(stored_gaps(spark, work_dir), list(COHORT_ROW), "left").groupBy(*STATUS_KEYS).agg(F.min("gap").alias("gap"))
+    nearest = cohort.join(growing(stored_gaps(spark, work_dir)), list(COHORT_ROW), "left").groupBy(
+        *STATUS_KEYS).agg(F.min("gap").alias("gap"))
     flags = rules.exclusive_flags("gap")
     return nearest.select(
         F.col("chavebeneficiarioplanosaude").cast("bigint").alias("chavebeneficiarioplanosaude"),

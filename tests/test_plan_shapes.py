@@ -4,7 +4,10 @@ row-at-a-time Python and no pairwise joins."""
 import pytest
 
 from tessera.jobs import finance, rides, screening
+from tessera.plans import screening as plan
 from tessera.plans.reference import available
+from tessera.sources.tables import Tables
+from tessera.streaming import screening as stream
 
 from .test_reference_sql import job
 
@@ -67,3 +70,9 @@ def test_clinic_coverage_copies_no_members_to_the_driver(spark, data_root):
 
 def test_recall_list_copies_no_members_to_the_driver(spark, data_root):
     assert "Broadcast" not in plan_of(screening.screening_recall_list(spark, f"{data_root}/sf0.001"))
+
+
+def test_kept_screening_status_copies_no_members_to_the_driver(spark, data_root):
+    tables = Tables(spark, f"{data_root}/sf0.001")
+    cohort = stream.cohort_with_lower_bound(plan.cohort_snapshot(tables["enrolment"], tables["member"]), 202412)
+    assert "Broadcast" not in plan_of(stream.candidate_gaps(cohort, stream.exam_months(tables["exam_claim"])))

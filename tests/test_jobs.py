@@ -380,3 +380,10 @@ def test_small_claim_files_share_a_batch(spark, scratch, small):
     spark.read.parquet(f"{small}/claim_line.parquet").repartition(9).write.parquet(src)
     assert streams.maintain_claim_cost(spark, src, f"{scratch}/costs").count() > 0
     assert storage.child_names(spark, f"{scratch}/costs/checkpoint/commits") == ["0"]
+
+
+def test_small_ride_files_share_a_batch(spark, scratch, small):
+    src = f"{scratch}/rides"
+    spark.read.parquet(f"{small}/trip.parquet").repartition(9).write.parquet(src)
+    assert streams.maintain_route_counts(spark, src, f"{scratch}/routes").count() > 0
+    assert storage.child_names(spark, f"{scratch}/routes/checkpoint/commits") == ["0"]

@@ -9,6 +9,7 @@ a grouping key, never a separate load.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -473,13 +474,15 @@ def claim_cost_by_segment_month(claim_line: DataFrame, code_table: DataFrame) ->
 
 
 def members_served_by_provider_approx(claim_line: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Distinct members per provider and file month, estimated with HyperLogLog++.
+    """Distinct members per provider and file month, estimated with HyperLogLog sketches.
 
-    The sketch is a fixed-size partial aggregate, so a provider that serves a third
-    of all members costs the same shuffle as any other.
+    A sketch grows with the members it has seen up to a fixed size. So the many providers
+    with few members cost little memory, and one that serves a third of all members costs
+    the same shuffle as any other.
     """
+    size = math.ceil(2 * math.log2(1.04 / relative_sd))  # log2 of the registers; their error is 1.04 / sqrt(registers)
     return claim_line.groupBy("file_month", "credenciado").agg(
-        F.approx_count_distinct("dependente", relative_sd).alias("membros")
+        F.hll_sketch_estimate(F.hll_sketch_agg("dependente", size)).alias("membros")
     )
 
 

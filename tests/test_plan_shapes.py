@@ -76,3 +76,8 @@ def test_kept_screening_status_copies_no_members_to_the_driver(spark, data_root)
     tables = Tables(spark, f"{data_root}/sf0.001")
     cohort = stream.cohort_with_lower_bound(plan.cohort_snapshot(tables["enrolment"], tables["member"]), 202412)
     assert "Broadcast" not in plan_of(stream.candidate_gaps(cohort, stream.exam_months(tables["exam_claim"])))
+
+
+def test_few_members_need_a_small_sketch(spark, data_root):
+    plan = plan_of(finance.members_served_by_provider_approx(spark, f"{data_root}/sf0.001"))
+    assert "hll_sketch_agg(dependente" in plan  # starts as a short list, not with all registers

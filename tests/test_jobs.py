@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tessera import storage
 from tessera.jobs import finance, streams
 from tessera.operators.profile import profile_tables
-from tessera.plans import claims
+from tessera.plans import claims, screening
 from tessera.sources.tables import OPERATIONAL_TABLES
 from tessera.plans.claims import claim_surrogate_id
 from tessera.functions import rules
@@ -387,3 +387,11 @@ def test_small_ride_files_share_a_batch(spark, scratch, small):
     spark.read.parquet(f"{small}/trip.parquet").repartition(9).write.parquet(src)
     assert streams.maintain_route_counts(spark, src, f"{scratch}/routes").count() > 0
     assert storage.child_names(spark, f"{scratch}/routes/checkpoint/commits") == ["0"]
+
+
+def test_exams_of_a_person_are_one_row(spark):
+    # Made-up exams: one in every month of 2023, some of them twice.
+    exams = spark.createDataFrame(
+        [("111.222.333-44", datetime.date(2023, m, d)) for m in range(1, 13) for d in (1, m)], "cpf_beneficiario string, data_realizacao date")
+    (row,) = screening._exam_months(exams, 202301, 202412).collect()
+    assert row._person == "11122233344" and len(row.exam_months) == 12

@@ -72,3 +72,8 @@ def test_claim_fact_on_shuffle_joins(shuffle_only, scratch, data_root):
     roles = finance.claim_provider_roles(shuffle_only, tables).select("chave", "executante_nome")
     assert fact.select("chave", "executante_nome").exceptAll(roles).count() == 0
     assert fact.count() == shuffle_only.read.parquet(f"{tables}/claim_line.parquet").select("chave").distinct().count()
+
+
+def test_cost_fact_shuffles_no_more_than_the_columns_of_its_rows(shuffle_only, data_root):
+    t = finance.Tables(shuffle_only, f"{data_root}/odd")
+    assert max(shuffled_widths(claim_fact.claim_cost_fact(t))) < 50  # a partial aggregate has two columns for each

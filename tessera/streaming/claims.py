@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.claims import money_sum
-from .upsert import latest, upsert
+from .upsert import latest, start_stateful, upsert
 
 RESULT_KEYS = ("file_month", "contratante")
 RESULT = "file_month int, contratante long, linhas long, custo decimal(28,6)"
@@ -44,4 +44,4 @@ def start(lines_stream: DataFrame, result_path: str, checkpoint: str, trigger_av
     writer = agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     if trigger_available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_stateful(writer, lines_stream.sparkSession)

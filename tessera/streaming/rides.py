@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import concat_text, upper_text
-from .upsert import latest, upsert
+from .upsert import latest, start_stateful, upsert
 
 ROUTE_KEYS = ("agrupamento", "bairropartida", "bairrodestino")
 RESULT = "agrupamento string, bairropartida string, bairrodestino string, rota string, viagens long"
@@ -43,4 +43,4 @@ def start(trip_stream: DataFrame, result_path: str, checkpoint: str, trigger_ava
     writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(sink)
     if trigger_available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_stateful(writer, trip_stream.sparkSession)

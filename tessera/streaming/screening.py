@@ -27,7 +27,7 @@ from ..functions.dates import month_index, month_index_of_date
 from ..functions.text import strip_chars
 from ..plans.screening import growing
 from ..sources.versions import VERSION, is_published, read_changes, read_table, write_version
-from .upsert import upsert
+from .upsert import start_stateful, upsert
 
 STATUS_KEYS = ("chavebeneficiarioplanosaude", "carteirinha", "compreferencia")
 COHORT_ROW = (*STATUS_KEYS, "cpf", "lo")
@@ -130,7 +130,7 @@ def start(exam_stream: DataFrame, work_dir: str, trigger_available_now: bool = T
         "checkpointLocation", f"{work_dir}/checkpoint").foreachBatch(sink)
     if trigger_available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_stateful(writer, spark)
 
 
 def read_status(spark: SparkSession, work_dir: str) -> DataFrame:

@@ -14,11 +14,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ..sources.versions import VERSION, add_changes, change_count, read_changes, write_version
 
 MAX_CHANGES = 100
 
+#: The state of a stream lies in at most this many partitions. In every batch the task of each one
+#: reports on all of them to the driver, so these reports grow with the square of their number.
+STATE_PARTITIONS = 64
+
 
 def latest(spark: SparkSession, path: str, keys: Sequence[str], schema: T.StructType | str) -> DataFrame:
     """The newest row of each key."""
@@ -36,6 +41,21 @@ def upsert(changed: DataFrame, path: str, read: Callable[[], DataFrame]) -> str:
     return folder
 
 
+def start_stateful(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a stream with at most ``STATE_PARTITIONS`` partitions of state.
+
+    A stream takes this number from the session when it first starts and keeps it in its
+    checkpoint; the session's own setting is as before afterwards.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), STATE_PARTITIONS)))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(setting, before)
+
+
 def run_to_completion(writer_factory: Callable[[], object]) -> None:
     """Start a stream with an available-now trigger and wait until it has read everything."""
     query = writer_factory()

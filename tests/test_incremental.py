@@ -136,3 +136,13 @@ def test_backfill_of_one_month_keeps_the_other_months(spark, scratch, data_root)
     screening.run_screening_backfill(spark, tables, 202410, 202410)
     assert all(before.values())
     assert {name: stored(name) for name in names} == before
+
+
+def test_stream_state_has_few_partitions_whatever_the_session_shuffles_to(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tessera.streaming.upsert.STATE_PARTITIONS", 3)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.createDataFrame([("A", "x", "y"), ("a", "x", "y")], "grup string, bairropartida string, bairrodestino string").write.parquet(f"{tmp_path}/trips")
+    rows = streams.maintain_route_counts(spark, f"{tmp_path}/trips", f"{tmp_path}/work").collect()
+    assert [r.viagens for r in rows] == [2]
+    assert {d.name for d in (tmp_path / "work/checkpoint/state/0").iterdir() if d.name.isdigit()} == {"0", "1", "2"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before

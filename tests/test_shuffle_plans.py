@@ -77,3 +77,8 @@ def test_claim_fact_on_shuffle_joins(shuffle_only, scratch, data_root):
 def test_cost_fact_shuffles_no_more_than_the_columns_of_its_rows(shuffle_only, data_root):
     t = finance.Tables(shuffle_only, f"{data_root}/odd")
     assert max(shuffled_widths(claim_fact.claim_cost_fact(t))) < 50  # a partial aggregate has two columns for each
+
+
+def test_cost_fact_is_dealt_to_its_months_before_it_is_decoded(shuffle_only, data_root):
+    fact = claim_fact.claim_cost_fact(finance.Tables(shuffle_only, f"{data_root}/odd"), partition_col="file_month")
+    assert max(shuffled_widths(fact)) < 65 < len(fact.columns)

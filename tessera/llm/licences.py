@@ -2,10 +2,11 @@
 
 A logistic regression over hashed one- and two-word n-grams tells licence families and
 an ``unknown`` class apart. It learns from the notice templates below, from sentences
-that use the same words otherwise, and from lines of the corpus. The probability a
-family needs is calibrated on paragraphs not used for fitting that have such words but
-resemble no template, so that at most one in a hundred of them passes. A predicted family counts only if the paragraph also
-shares most words with one of the family's templates.
+that use the same words otherwise, and from the whole corpus: from every paragraph that
+has such words but resembles no template, and from how often each n-gram occurs in all
+other paragraphs. The probability a family needs is calibrated on a quarter of the former,
+which is not used for fitting, so that at most one in a hundred of them passes. A predicted
+family counts only if the paragraph also shares most words with one of the family's templates.
 
 A paragraph is a sentence of a line, together with the next ones where a line break splits a
 template's wording, such as "Creative / Commons". A notice speaks of a licence or
@@ -18,8 +19,9 @@ from __future__ import annotations
 import re
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import HashingTF, OneHotEncoder
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,22 +83,22 @@ UNKNOWN = "unknown"
 FAMILIES = (UNKNOWN, *TEMPLATES)
 BUCKETS = 1 << 14
 
-#: About this many lines of the corpus serve as unknown paragraphs.
-SAMPLE_LINES = 2000
+#: Unknown paragraphs and n-grams of the corpus weigh at most this much in all, however many there are.
+CORPUS_WEIGHT = 2000
+#: Rows of the training table in one task.
+TASK_ROWS = 50_000
 MIN_SHARED_WORDS = 0.6
 
 
 def notice_words(paragraph: Column) -> Column:
     """Lower-case words; the name MIT is kept apart from the German word "mit"."""
-    named = F.regexp_replace(paragraph, r"\bMIT\b|(?i)\bmit(?=\W{1,4}licen[cs]e\b)|(?<=\blicen[cs]e\W{1,4})mit\b", "mitlicence")
+    named = F.regexp_replace(paragraph, r"(?=[Mm])(?:\bMIT\b|(?i)\bmit\b(?:(?=\W{1,4}licen[cs]e\b)|(?<=\blicen[cs]e\W{1,4}mit)))", "mitlicence")
     return F.array_remove(F.split(F.lower(named), r"[^\p{L}\p{N}]+"), "")
 
 
 def _ngrams(paragraph: Column) -> Column:
-    w = notice_words(paragraph)
-    pairs = F.transform(F.arrays_zip(w.alias("a"), F.slice(w, F.lit(2), F.greatest(F.size(w), F.lit(1))).alias("b")),
-                        lambda p: F.concat(p["a"], F.lit(" "), F.coalesce(p["b"], F.lit("."))))
-    return F.concat(w, pairs)
+    return let(notice_words(paragraph), lambda w: F.concat(
+        w, F.transform(w, lambda word, i: F.concat(word, F.lit(" "), F.coalesce(F.get(w, i + 1), F.lit("."))))))
 
 
 def _features(rows: DataFrame) -> DataFrame:
@@ -123,7 +125,7 @@ def paragraphs(docs: DataFrame) -> DataFrame:
     pairs = _neighbours()
 
     def goes_on(line: Column, after: Column) -> Column:
-        last = F.regexp_extract(line, r"([\p{L}\p{N}]+)[^\p{L}\p{N}.!?]*$", 1)
+        last = F.regexp_extract(line, r"(?<![\p{L}\p{N}])([\p{L}\p{N}]++)[^\p{L}\p{N}.!?]*+$", 1)
         first = F.regexp_extract(after, r"^[^\p{L}\p{N}]*([\p{L}\p{N}]+)", 1)
         return F.coalesce(F.lower(F.concat(last, F.lit(" "), first)).isin(pairs), F.lit(False))
 
@@ -135,7 +137,7 @@ def paragraphs(docs: DataFrame) -> DataFrame:
 
     found = docs.where(F.col("text").isNotNull()).select("doc_id", F.inline(let(F.split("text", "\n"), joined)))
     # An initial before a name ends no sentence.
-    sentences = F.split("paragraph", r"(?<=[\p{L}\p{N}.)]{2}[.!?])[ \t]+(?=\p{Lu})")
+    sentences = F.split("paragraph", r"(?=[ \t])(?<=[\p{L}\p{N}.)]{2}[.!?])[ \t]+(?=\p{Lu})")
     return found.select("doc_id", "line", F.explode(sentences).alias("paragraph"))
 
 
@@ -156,33 +158,45 @@ def _likeness(w: Column, family: str) -> Column:
     return F.greatest(named, *map(shared, TEMPLATES[family]))
 
 
+def ngram_counts(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """(bucket, n): in how many paragraphs of ``docs`` that are not in ``marked`` each hashed n-gram occurs."""
+    both = paragraphs(docs).select("paragraph", F.lit(1).alias("sign")).unionByName(marked.select("paragraph", F.lit(-1).alias("sign")))
+    found = _features(both).groupBy("sign").agg(Summarizer.numNonZeros(F.col("_features")).alias("n"))
+    each = found.select("sign", F.posexplode(vector_to_array("n")).alias("bucket", "n"))
+    return each.groupBy("bucket").agg(F.sum(F.col("sign") * F.col("n")).cast("long").alias("n")).where("n > 0")
+
+
 def train(docs: DataFrame, marked: DataFrame) -> tuple[LogisticRegressionModel, float]:
     """The classifier and the probability from which a family is believed; ``marked`` are the paragraphs to judge."""
     spark = docs.sparkSession
-    total = docs.count()
-
-    def unknown(rows: DataFrame) -> DataFrame:
-        return rows.select(F.lit(UNKNOWN).alias("family"), "paragraph")
-
-    lines = unknown(paragraphs(docs.sample(min(1.0, SAMPLE_LINES / 10 / max(total, 1)), seed=5)).where(~F.col("paragraph").rlike(f"(?s){MARKS}")))
     words = notice_words(F.col("paragraph"))
     unlike = F.greatest(*[_likeness(words, family) for family in TEMPLATES]) < MIN_SHARED_WORDS
-    others = unknown(marked.where(unlike).select("paragraph").distinct().orderBy(F.xxhash64("paragraph")).limit(SAMPLE_LINES)).persist()
+    others = marked.where(unlike).select(F.lit(UNKNOWN).alias("family"), "paragraph").distinct().persist()
+    counts = ngram_counts(docs, marked).persist()
     held = F.pmod(F.xxhash64("paragraph", F.lit(1)), F.lit(4)) == 0
     known = _templates(spark)
     # Each notice also within other text, so that surrounding words do not matter.
     inside = known.crossJoin(spark.range(1).select(F.explode(F.array(F.lit("This file is part of the project. "), F.lit("Notice: "))).alias("before"))).select(
         "family", F.concat("before", "paragraph").alias("paragraph"))
     numbers = F.create_map(*[F.lit(x) for i, family in enumerate(FAMILIES) for x in (family, float(i))])
-    weight = F.when(F.col("family") == UNKNOWN, 1.0).otherwise(20.0)
-    rows = known.unionByName(inside).unionByName(lines).unionByName(others.where(~held)).withColumn(
-        "label", numbers[F.col("family")]).withColumn("weight", weight)
+    n_others, n_ngrams = others.count(), counts.agg(F.sum("n")).first()[0] or 0
+
+    def of_corpus(n: int) -> float:
+        return min(1.0, CORPUS_WEIGHT / max(n, 1))
+
+    examples = known.unionByName(inside).withColumn("weight", F.when(F.col("family") == UNKNOWN, 1.0).otherwise(20.0)).unionByName(
+        others.where(~held).withColumn("weight", F.lit(of_corpus(n_others))))
+    # An n-gram of the other paragraphs is an unknown paragraph of its own, as heavy as it is frequent.
+    single = OneHotEncoder(inputCol="bucket", outputCol="_features", dropLast=False).fit(spark.range(BUCKETS).select(F.col("id").alias("bucket")))
+    rows = _features(examples).select("_features", numbers[F.col("family")].alias("label"), "weight").unionByName(
+        single.transform(counts).select("_features", F.lit(0.0).alias("label"), (F.col("n") * of_corpus(n_ngrams)).alias("weight")))
     fitted = LogisticRegression(
         featuresCol="_features", labelCol="label", weightCol="weight", family="multinomial", maxIter=40, regParam=1e-3,
-        elasticNetParam=0.5, standardization=False).fit(_features(rows).select("_features", "label", "weight").coalesce(1).persist())
+        elasticNetParam=0.5, standardization=False).fit(rows.coalesce(1 + n_others // TASK_ROWS))
     passed = fitted.transform(_features(others.where(held))).select(
         F.array_max(F.slice(vector_to_array("probability"), 2, len(TEMPLATES))).alias("p")).agg(F.percentile_approx("p", 0.99)).first()[0]
     others.unpersist()
+    counts.unpersist()
     return fitted, max(0.5, passed or 0.0)
 
 

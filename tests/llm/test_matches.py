@@ -1,5 +1,6 @@
 """Near copies, benchmark passages, toxicity, archives and licences."""
 
+import collections
 import itertools
 import random
 
@@ -232,3 +233,15 @@ def test_near_copies_are_removed_row_by_row(spark):
     docs = spark.createDataFrame([(3, x), (5, x), (5, y), (None, z), (None, z), (None, y)], "doc_id long, text string")
     kept = [tuple(r) for r in jaccard.one_of_each(docs).collect()]
     assert len(kept) == 3 and set(kept) == {(3, x), (5, y), (None, z)}
+
+
+def test_licence_classifier_learns_from_every_paragraph(spark):
+    # Made-up texts; each has a word of its own.
+    docs = spark.createDataFrame([(i, f"Rare{i} words.\nSome licence of number{i}.") for i in range(5000)], "doc_id long, text string")
+    every = licences.paragraphs(docs).persist()
+    marked = every.where("line = 1")
+    counts = {r.bucket: r.n for r in licences.ngram_counts(docs, marked).collect()}
+    wanted = collections.Counter(i for r in licences._features(every.where("line = 0")).collect() for i in r._features.indices.tolist())
+    assert counts == wanted and sum(counts.values()) > 15_000
+    model, _ = licences.train(docs, marked)
+    assert model.summary.predictions.count() > len(wanted) + 3500

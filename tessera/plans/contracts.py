@@ -78,11 +78,11 @@ def contract_segments(
 ) -> DataFrame:
     """Detailed and coarse segment of every contract row."""
     j = _with_class_name(contract, "classecontratochave", code_table)
-    code = rules.contract_code_number("codcontrato")
+    j = j.withColumn("_code", rules.contract_code_number("codcontrato"))  # once a row: the rules compare it many times
     return j.select(
         "chavecontrato",
-        rules.contract_segment_detail(code, "_classe", variant).alias("tipo_empresa_detalhado"),
-        rules.contract_segment(code, "_classe", variant).alias("tipo_empresa"),
+        rules.contract_segment_detail("_code", "_classe", variant).alias("tipo_empresa_detalhado"),
+        rules.contract_segment("_code", "_classe", variant).alias("tipo_empresa"),
     )
 
 
@@ -93,10 +93,10 @@ def contract_segment_detail(
     exchange_prepaid_label: str = rules.EXCHANGE_PREPAID_DETAIL_LABEL,
 ) -> DataFrame:
     j = _with_class_name(contract, "classecontratochave", code_table)
-    code = rules.contract_code_number("codcontrato")
+    j = j.withColumn("_code", rules.contract_code_number("codcontrato"))  # once a row: the rules compare it many times
     return j.select(
         "chavecontrato",
-        rules.contract_segment_detail(code, "_classe", variant, exchange_prepaid_label).alias(
+        rules.contract_segment_detail("_code", "_classe", variant, exchange_prepaid_label).alias(
             "tipo_empresa_detalhado"
         ),
     )
@@ -104,8 +104,8 @@ def contract_segment_detail(
 
 def contract_segment(contract: DataFrame, code_table: DataFrame, variant: str = "contracts") -> DataFrame:
     j = _with_class_name(contract, "classecontratochave", code_table)
-    code = rules.contract_code_number("codcontrato")
-    return j.select("chavecontrato", rules.contract_segment(code, "_classe", variant).alias("tipo_empresa"))
+    j = j.withColumn("_code", rules.contract_code_number("codcontrato"))  # once a row: the rules compare it many times
+    return j.select("chavecontrato", rules.contract_segment("_code", "_classe", variant).alias("tipo_empresa"))
 
 
 def latest_suspension_per_contract(events: DataFrame, code_table: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def contract_dimension(contract: DataFrame, events: DataFrame, code_table: DataF
     c = _with_class_name(c, "classecontratochave", codes)
     latest = latest_suspension_per_contract(events, code_table)
     c = c.join(latest, F.col("chavecontrato") == F.col("contrato"), "left")
-    code = rules.contract_code_number("codcontrato")
+    c = c.withColumn("_code", rules.contract_code_number("codcontrato"))  # once a row: the rules compare it many times
     return c.select(
         "chavecontrato",
         "codcontrato",
@@ -167,8 +167,8 @@ def contract_dimension(contract: DataFrame, events: DataFrame, code_table: DataF
         "motivo_cancelamento",
         date_part("iniciocontrato").alias("inicio_vigencia"),
         date_part("fimcontrato").alias("fim_vigencia"),
-        rules.contract_segment_detail(code, "_classe", "contracts").alias("tipo_empresa_detalhado"),
-        rules.contract_segment(code, "_classe", "contracts").alias("tipo_empresa"),
+        rules.contract_segment_detail("_code", "_classe", "contracts").alias("tipo_empresa_detalhado"),
+        rules.contract_segment("_code", "_classe", "contracts").alias("tipo_empresa"),
         rules.employer_group_second("codcontrato").alias("grupoempresa2"),
     )
 

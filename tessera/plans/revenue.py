@@ -49,10 +49,11 @@ def with_revenue_segments(orders: DataFrame, code_table: DataFrame) -> DataFrame
     unknown class is '*', which no class rule matches."""
     j = lookup(orders, "classecontrato", code_names(code_table), "chave", {"nome": "_classe"}, broadcast=True)
     klass = F.when(F.col("_hit__classe"), F.col("_classe")).otherwise(F.lit(UNKNOWN_CLASS))
-    code = rules.contract_code_number("codcontrato")
-    return j.withColumn("classe_contrato", klass).withColumn(
-        "tipo_empresa_detalhado", rules.contract_segment_detail(code, klass, "revenue")
-    ).withColumn("tipo_empresa", rules.contract_segment(code, klass, "revenue")).drop("_classe", "_hit__classe")
+    # The number is read once a row, in a step of its own: the rules compare it many times.
+    return j.withColumns({"classe_contrato": klass, "_code": rules.contract_code_number("codcontrato")}).withColumns({
+        "tipo_empresa_detalhado": rules.contract_segment_detail("_code", "classe_contrato", "revenue"),
+        "tipo_empresa": rules.contract_segment("_code", "classe_contrato", "revenue"),
+    }).drop("_code", "_classe", "_hit__classe")
 
 
 def revenue_by_segment_month(

@@ -46,12 +46,12 @@ def test_shuffle_joins_match_reference(shuffle_only, scratch, data_root, name):
     assert_same(df, columns, rows)
 
 
-def shuffled_widths(df):
-    """Number of columns of every shuffle in the plan."""
+def shuffled_widths(df, step="Exchange"):
+    """Number of columns of every shuffle, or of every other such step, in the plan."""
     widths, nodes = [], [df._jdf.queryExecution().executedPlan().initialPlan()]
     while nodes:
         node = nodes.pop()
-        if node.nodeName() == "Exchange":
+        if node.nodeName() == step:
             widths.append(node.output().size())
         nodes += [node.children().apply(i) for i in range(node.children().size())]
     return widths
@@ -82,3 +82,18 @@ def test_cost_fact_shuffles_no_more_than_the_columns_of_its_rows(shuffle_only, d
 def test_cost_fact_is_dealt_to_its_months_before_it_is_decoded(shuffle_only, data_root):
     fact = claim_fact.claim_cost_fact(finance.Tables(shuffle_only, f"{data_root}/odd"), partition_col="file_month")
     assert max(shuffled_widths(fact)) < 65 < len(fact.columns)
+
+
+def test_cost_fact_looks_codes_up_with_its_row_as_one_column(shuffle_only, data_root):
+    fact = claim_fact.claim_cost_fact(finance.Tables(shuffle_only, f"{data_root}/odd"), partition_col="file_month")
+    widths = shuffled_widths(fact, "BroadcastHashJoin")
+    assert len(widths) >= 7 and max(widths) < 50, widths  # each join copies its rows, field by field
+
+
+@pytest.mark.parametrize("name", ["claim_cost_by_segment_month", "revenue_by_segment_month", "contract_segment", "claim_lines"])
+def test_segments_read_the_contract_code_once_a_row(spark, data_root, name):
+    old = spark.conf.get("spark.sql.debug.maxToStringFields")
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    plan = job(name)(spark, f"{data_root}/odd")._jdf.queryExecution().optimizedPlan().toString()
+    spark.conf.set("spark.sql.debug.maxToStringFields", old)
+    assert plan.count("RLIKE") == 1
